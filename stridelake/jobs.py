@@ -210,3 +210,83 @@ def ingest_summary(spark, tables_dir):
     return store.ingest_summary(_t(spark, tables_dir, "fit_files"), _t(spark, tables_dir, "fit_messages"),
                                 _t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sleep_files"),
                                 _t(spark, tables_dir, "sleep_store"))
+
+
+# Checks
+
+def late_arrivals(spark, tables_dir, late_after_hours=72.0):
+    from stridelake.operators import quality
+    msgs = af.distinct_messages(_t(spark, tables_dir, "fit_messages"))
+    return quality.late_arrivals(_t(spark, tables_dir, "fit_files"), af.activity_headers(msgs), late_after_hours)
+
+
+def activity_totals_check(spark, tables_dir):
+    from stridelake.operators import quality
+    return quality.activity_totals_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
+
+
+def orphan_samples_check(spark, tables_dir):
+    from stridelake.operators import quality
+    return quality.orphan_samples_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
+
+
+def sample_rate_check(spark, tables_dir):
+    from stridelake.operators import quality
+    return quality.sample_rate_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
+
+
+# Recovery
+
+def _daily(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    return load.daily_stress(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), lo, hi)
+
+
+def load_vs_recovery(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    from stridelake.operators import recovery
+    return recovery.load_vs_recovery(_daily(spark, tables_dir, lo, hi), _t(spark, tables_dir, "sleep_store"))
+
+
+def weekly_recovery(spark, tables_dir):
+    from stridelake.operators import recovery
+    return recovery.weekly_recovery(_t(spark, tables_dir, "sleep_store"))
+
+
+def load_recovery_correlation(spark, tables_dir):
+    from stridelake.operators import recovery
+    return recovery.load_recovery_correlation(load_vs_recovery(spark, tables_dir))
+
+
+def fitness_fatigue(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    from stridelake.operators import recovery
+    return recovery.fitness_fatigue(_daily(spark, tables_dir, lo, hi), hi)
+
+
+# Personal zones
+
+def athlete_zones(spark, tables_dir):
+    from stridelake.operators import personal
+    return personal.athlete_zones(_t(spark, tables_dir, "athletes"))
+
+
+def personal_time_in_zones(spark, tables_dir):
+    from stridelake.operators import personal
+    return personal.personal_time_in_zones(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
+                                           _t(spark, tables_dir, "sample_store"))
+
+
+def personal_daily_stress(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    from stridelake.operators import personal
+    return personal.personal_daily_stress(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
+                                          _t(spark, tables_dir, "sample_store"), lo, hi)
+
+
+def personal_weekly_zone_volume(spark, tables_dir, as_of=volume.DEFAULT_AS_OF):
+    from stridelake.operators import personal
+    return personal.personal_weekly_zone_volume(_t(spark, tables_dir, "athletes"),
+                                                _t(spark, tables_dir, "activity_store"),
+                                                _t(spark, tables_dir, "sample_store"), as_of)
+
+
+def rpe_rescaled_multipliers(spark, tables_dir):
+    from stridelake.operators import personal
+    return personal.rpe_rescaled_multipliers(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"))
