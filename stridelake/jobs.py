@@ -290,3 +290,28 @@ def personal_weekly_zone_volume(spark, tables_dir, as_of=volume.DEFAULT_AS_OF):
 def rpe_rescaled_multipliers(spark, tables_dir):
     from stridelake.operators import personal
     return personal.rpe_rescaled_multipliers(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"))
+
+
+# Distributions
+
+def activity_hr_percentiles(spark, tables_dir):
+    from stridelake.operators import distribution
+    return distribution.activity_hr_percentiles(_t(spark, tables_dir, "activity_store"),
+                                                _t(spark, tables_dir, "sample_store"))
+
+
+def athlete_hr_profile(spark, tables_dir):
+    from stridelake.operators import distribution
+    return distribution.athlete_hr_profile(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
+
+
+def recovery_model(spark, tables_dir, split="2025-09-01"):
+    from stridelake.operators import forecast
+    return forecast.recovery_model(_t(spark, tables_dir, "sleep_store"), _daily(spark, tables_dir, load.DEFAULT_LO, None),
+                                   split)
+
+
+def dashboard_refresh(spark, tables_dir, preset="this_month", as_of=reports.DEFAULT_AS_OF):
+    from stridelake.plans.dashboard import dashboard_refresh as refresh
+    return refresh(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), preset,
+                   as_of).as_long_table()

@@ -22,12 +22,16 @@ DEFAULT_LO = "2025-01-01"
 DEFAULT_HI = "2025-12-31"
 
 
-def start_in_range(start: Column, lo: str | dt.date, hi: str | dt.date) -> Column:
-    """The start's date lies in [lo, hi]. Written as a range on the raw
-    timestamp so that it reaches the Parquet scan as a pushed filter."""
+def start_in_range(start: Column, lo: str | dt.date, hi: str | dt.date | None) -> Column:
+    """The start's date lies in [lo, hi] (no upper bound when ``hi`` is None).
+    Written as a range on the raw timestamp so that it reaches the Parquet
+    scan as a pushed filter."""
     lo_ts = dt.datetime.combine(as_date(lo), dt.time())
-    hi_ts = dt.datetime.combine(as_date(hi) + dt.timedelta(days=1), dt.time())
-    return (start >= F.lit(lo_ts).cast("timestamp_ntz")) & (start < F.lit(hi_ts).cast("timestamp_ntz"))
+    cond = start >= F.lit(lo_ts).cast("timestamp_ntz")
+    if hi is not None:
+        hi_ts = dt.datetime.combine(as_date(hi) + dt.timedelta(days=1), dt.time())
+        cond = cond & (start < F.lit(hi_ts).cast("timestamp_ntz"))
+    return cond
 
 
 def hr_zones(samples: DataFrame, include_lowest: bool = True,

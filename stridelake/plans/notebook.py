@@ -1,0 +1,12 @@
+"""The notebook load report: heart-rate samples to each athlete's latest
+activities with zTRIMP and minutes per zone, as one plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stridelake.operators import load
+
+
+def notebook_load_report(activities: DataFrame, samples: DataFrame, k: int = 10) -> DataFrame:
+    return load.notebook_load_report(activities, samples, k)
