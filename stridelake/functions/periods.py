@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 PRESETS = ("this_week", "last_week", "this_month", "last_month", "year_to_date")
@@ -45,5 +46,6 @@ PERIODS_SCHEMA = StructType([
 def periods_frame(spark: SparkSession, as_of: str | dt.date,
                   presets: tuple[str, ...] = PRESETS) -> DataFrame:
     """One row per preset: a parameter table of five rows."""
-    rows = [(p, *period_bounds(p, as_of)) for p in presets]
-    return spark.createDataFrame(rows, PERIODS_SCHEMA)
+    rows = [F.struct(F.lit(p).alias("preset"), F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
+            for p in presets for start, end in [period_bounds(p, as_of)]]
+    return spark.range(1).select(F.inline(F.array(*rows)))

@@ -148,7 +148,7 @@ def discover_activity_files(spark, tables_dir):
 
 
 def activity_headers(spark, tables_dir):
-    return af.activity_headers(af.distinct_messages(_t(spark, tables_dir, "fit_messages"))).drop("_has_error")
+    return af.activity_headers(_t(spark, tables_dir, "fit_messages")).drop("_has_error")
 
 
 def validate_activity_files(spark, tables_dir):
@@ -216,8 +216,8 @@ def ingest_summary(spark, tables_dir):
 
 def late_arrivals(spark, tables_dir, late_after_hours=72.0):
     from stridelake.operators import quality
-    msgs = af.distinct_messages(_t(spark, tables_dir, "fit_messages"))
-    return quality.late_arrivals(_t(spark, tables_dir, "fit_files"), af.activity_headers(msgs), late_after_hours)
+    headers = af.activity_headers(_t(spark, tables_dir, "fit_messages"))
+    return quality.late_arrivals(_t(spark, tables_dir, "fit_files"), headers, late_after_hours)
 
 
 def activity_totals_check(spark, tables_dir):

@@ -1,10 +1,18 @@
 """From decoded activity-file messages to accepted files and normalised rows.
 
-Every step here is per file. The message table is hash-partitioned by
-``path`` once (``distinct_messages``); de-duplication, the header merge,
-numbering windows and validation all reuse that partitioning, so the large
-message table is shuffled a single time. A file is bounded in size, so no
-per-file group can grow with the data.
+Every step here is per file, and a file is bounded in size, so no group can
+grow with the data. A file decoded twice repeats all its rows; the steps are
+written so that such copies change nothing without a de-duplication pass
+over the whole message table:
+
+* file statistics (smallest athlete id, decode error) are min/max
+  aggregates, combined map-side before the shuffle;
+* the header merge reads only session and lap messages, a small fraction
+  of the table, and picks values by message position;
+* a repeated timestamp is two *different* positions with one timestamp
+  (min != max), which copies cannot fake;
+* only the laps and records being numbered are de-duplicated, inside the
+  same per-file window that numbers them.
 """
 
 from __future__ import annotations
@@ -22,8 +30,8 @@ KEPT_RECORD_FIELDS = ("timestamp", "heart_rate", "cadence", "distance", "power",
 
 
 def file_name(path: Column) -> Column:
-    """The part of a path after its last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    """The part of a path after its last '/' (linear time, no regular expression)."""
+    return F.substring_index(path, "/", -1)
 
 
 def discover_activity_files(fit_files: DataFrame) -> DataFrame:
@@ -35,11 +43,6 @@ def discover_activity_files(fit_files: DataFrame) -> DataFrame:
     return fit_files.where(picked).select("path", "athlete_id", "size_bytes", "landed_at")
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (path, msg_seq): a file decoded twice repeats all its rows."""
-    return messages.repartition("path").dropDuplicates(["path", "msg_seq"])
-
-
 def activity_headers(msgs: DataFrame) -> DataFrame:
     """One header per file: each session field from the last session message
     that carries it (even when its value is NULL), the activity id from the
@@ -50,10 +53,12 @@ def activity_headers(msgs: DataFrame) -> DataFrame:
         carried_at = F.when(is_session & F.array_contains("present", name), F.col("msg_seq"))
         merged.append(F.max_by(F.col(name), carried_at).alias(name))
     first_lap_start = F.min_by(F.col("start_time"), F.when(F.col("kind") == "lap", F.col("msg_seq")))
-    agg = msgs.groupBy("path").agg(
-        F.min("athlete_id").alias("athlete_id"), *merged,
-        first_lap_start.alias("_lap_start"),
+    stats = msgs.groupBy("path").agg(
+        F.min("athlete_id").alias("athlete_id"),
         F.max(F.col("error").isNotNull()).alias("_has_error"))
+    sessions = (msgs.where(F.col("kind").isin("session", "lap"))
+                .groupBy("path").agg(*merged, first_lap_start.alias("_lap_start")))
+    agg = stats.join(sessions, "path", "left")
     session_id = activity_id_of(F.col("start_time"))
     lap_id = activity_id_of(F.col("_lap_start"))
     return agg.select(
@@ -67,8 +72,9 @@ def activity_headers(msgs: DataFrame) -> DataFrame:
 def repeated_timestamp_files(msgs: DataFrame) -> DataFrame:
     """Paths where two distinct record messages carry the same timestamp."""
     records = msgs.where((F.col("kind") == "record") & F.col("timestamp").isNotNull())
-    return (records.groupBy("path", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select("path").distinct())
+    return (records.groupBy("path", "timestamp")
+            .agg(F.min("msg_seq").alias("_lo"), F.max("msg_seq").alias("_hi"))
+            .where(F.col("_lo") < F.col("_hi")).select("path").distinct())
 
 
 def validate_activity_files(msgs: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -106,9 +112,15 @@ def normalize_activities(headers: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _numbered(msgs: DataFrame, files: DataFrame, kind_filter: Column, number_col: str) -> DataFrame:
+    """Messages of the given files, one per position, numbered from 1 in
+    file order. Copies of a message share its position; the first is kept.
+    Both windows share one partitioning and sort."""
     w = Window.partitionBy("path").orderBy("msg_seq")
     picked = msgs.where(kind_filter).drop("athlete_id").join(files, "path", "inner")
-    return picked.withColumn(number_col, F.row_number().over(w))
+    prev = F.lag("msg_seq").over(w)
+    firsts = picked.withColumn("_prev", prev).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("msg_seq"))).drop("_prev")
+    return firsts.withColumn(number_col, F.row_number().over(w))
 
 
 def normalize_laps(msgs: DataFrame, verdicts: DataFrame) -> DataFrame:

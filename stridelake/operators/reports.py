@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridelake import schemas
-from stridelake.functions.periods import PRESETS, period_bounds
+from stridelake.functions.periods import PRESETS, period_bounds, periods_frame
 from stridelake.operators.load import start_in_range
 
 DEFAULT_AS_OF = "2025-09-24"
@@ -89,5 +89,4 @@ def report_labels(activities: DataFrame, preset: str = "this_month",
 
 
 def period_bounds_frame(spark: SparkSession, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    rows = [(p, *period_bounds(p, as_of)) for p in PRESETS]
-    return spark.createDataFrame(rows, "preset string, start_date date, end_date date")
+    return periods_frame(spark, as_of)

@@ -47,9 +47,8 @@ class ActivityBatch:
 
     @classmethod
     def of(cls, messages: DataFrame) -> "ActivityBatch":
-        msgs = af.distinct_messages(messages)
-        headers = af.activity_headers(msgs)
-        return cls(msgs, headers, af.validate_activity_files(msgs, headers))
+        headers = af.activity_headers(messages)
+        return cls(messages, headers, af.validate_activity_files(messages, headers))
 
 
 def imported_activities(batch: ActivityBatch, stored_activities: DataFrame) -> DataFrame:
@@ -155,12 +154,14 @@ def ingest_summary(fit_files: DataFrame, messages: DataFrame, stored_activities:
              .select(F.lit("sleep").alias("source"), "path",
                      F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                       .when(F.col("_won"), F.lit("imported")).otherwise(F.lit("duplicate")).alias("status")))
-    outcomes = activity.unionByName(sleep)
+    # One marker row per source keeps a source with no file in the result.
+    markers = (activity.sparkSession.range(1)
+               .select(F.explode(F.array(F.lit("activity"), F.lit("sleep"))).alias("source"),
+                       F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("status")))
+    outcomes = activity.unionByName(sleep).unionByName(markers)
     statuses = ("imported", "duplicate", "rejected")
     counts = outcomes.groupBy("source").agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in statuses])
-    sources = outcomes.sparkSession.createDataFrame([("activity",), ("sleep",)], "source string")
-    grid = sources.join(counts, "source", "left")
-    cells = F.array(*[F.struct(F.lit(s).alias("status"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("files"))
+    cells = F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).cast("long").alias("files"))
                       for s in statuses])
-    return grid.select("source", F.inline(cells))
+    return counts.select("source", F.inline(cells))

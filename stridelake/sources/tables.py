@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake import schemas
 
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned entirely in the JVM."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
@@ -56,7 +62,7 @@ class TrainingStore:
         schema = schemas.TABLES[name]
         paths = self._paths(spark, name)
         if not paths:
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(*paths)
 
     def read_appended(self, spark: SparkSession, name: str) -> DataFrame:
@@ -64,7 +70,7 @@ class TrainingStore:
         own = os.path.join(self.root, name)
         schema = schemas.TABLES[name]
         if not path_exists(spark, own):
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(own)
 
     def append(self, df: DataFrame, name: str) -> None:
