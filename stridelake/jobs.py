@@ -315,3 +315,38 @@ def dashboard_refresh(spark, tables_dir, preset="this_month", as_of=reports.DEFA
     from stridelake.plans.dashboard import dashboard_refresh as refresh
     return refresh(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), preset,
                    as_of).as_long_table()
+
+
+# Streaming
+
+def _state(spark, state_dir, label):
+    return state_dir or scratch_path(spark, label)
+
+
+def streaming_daily_stress(spark, tables_dir, state_dir=None, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    """Reads sample_store as a stream; the state folder makes later calls incremental."""
+    from stridelake.streaming import stress
+    return stress.streaming_daily_stress(spark, f"{tables_dir}/sample_store.parquet",
+                                         _t(spark, tables_dir, "activity_store"),
+                                         _state(spark, state_dir, "stream-stress"), lo, hi)
+
+
+def streaming_weekly_zone_volume(spark, tables_dir, state_dir=None, as_of=volume.DEFAULT_AS_OF):
+    from stridelake.streaming import volume as svolume
+    return svolume.streaming_weekly_zone_volume(spark, f"{tables_dir}/sample_store.parquet",
+                                                _t(spark, tables_dir, "activity_store"),
+                                                _state(spark, state_dir, "stream-volume"), as_of)
+
+
+def streaming_file_validation(spark, tables_dir, state_dir=None):
+    from stridelake.streaming import validation
+    return validation.streaming_file_validation(spark, f"{tables_dir}/fit_messages.parquet",
+                                                _state(spark, state_dir, "stream-validation"))
+
+
+def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):
+    from stridelake.streaming import ingest
+    target = _store(spark, tables_dir, store_root)
+    return ingest.incremental_ingest(spark, f"{tables_dir}/fit_files.parquet", f"{tables_dir}/fit_messages.parquet",
+                                     f"{tables_dir}/sleep_files.parquet", target,
+                                     _state(spark, state_dir, "stream-ingest"))
