@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from stridelake import jobs
@@ -49,6 +50,8 @@ def test_recovery_model_is_no_worse_than_athlete_means(spark, data_root, folder)
         FROM '{sleep}' s LEFT JOIN t USING (athlete_id), g
         WHERE s.sleep_id >= DATE '2025-09-01' AND s.avg_overnight_hrv IS NOT NULL""").df()
     assert len(pred) == len(test)
+    test["sleep_id"] = pd.to_datetime(test["sleep_id"]).dt.date
+    pred["sleep_id"] = pd.to_datetime(pred["sleep_id"]).dt.date
     merged = test.merge(pred, on=["athlete_id", "sleep_id"])
     model_mae = (merged["predicted_hrv"] - merged["avg_overnight_hrv_x"]).abs().mean()
     base_mae = (merged["base"] - merged["avg_overnight_hrv_x"]).abs().mean()
