@@ -1,0 +1,208 @@
+"""Decode landed FIT activity files into one row per message, on the executors.
+
+Files are listed by Spark's ``binaryFile`` source (names ending in '.fit';
+Spark already skips names starting with '_' or '.') and decoded by
+``mapInPandas``: Spark packs files into partitions of about
+``spark.sql.files.maxPartitionBytes`` and each task decodes its files one
+at a time, yielding one Arrow batch per file. The decoder follows the public
+FIT protocol: normal and compressed-timestamp record headers, both byte
+orders, developer fields (skipped), invalid-value markers, scale and offset,
+and the file CRC. A file that cannot be read to its end yields the messages
+before the fault and then one row carrying the error; a file whose header is
+not a FIT header yields only the error row.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import struct
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stridelake import schemas
+from stridelake.sources import fit_profile as fp
+
+COLUMNS = [f.name for f in schemas.FIT_MESSAGES.fields]
+_EPOCH = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=fp.FIT_EPOCH_UNIX)
+
+
+class _Definition:
+    __slots__ = ("kind", "unpack", "size", "fields")
+
+    def __init__(self, kind, endian, field_defs, dev_size):
+        self.kind = kind
+        codes, fields = [], []
+        known = fp.FIELDS.get(kind, {}) if kind else {}
+        for number, size, base in field_defs:
+            spec = known.get(number)
+            base_info = fp.BASE_TYPES.get(base)
+            if spec and base_info and base_info[1] == size:
+                codes.append(base_info[0])
+                fields.append((number, spec, base_info))
+            else:
+                codes.append(f"{size}x")
+        if dev_size:
+            codes.append(f"{dev_size}x")
+        packed = struct.Struct(endian + "".join(codes))
+        self.unpack = packed.unpack_from
+        self.size = packed.size
+        self.fields = fields
+
+
+class _Truncated(Exception):
+    pass
+
+
+def _value(raw, spec, base_info):
+    name, _, scale, offset, how = spec
+    invalid = base_info[2]
+    if invalid is None:
+        if isinstance(raw, float) and math.isnan(raw):
+            return None
+    elif raw == invalid:
+        return None
+    if how == "time":
+        return _EPOCH + dt.timedelta(seconds=raw)
+    if how == "sport":
+        return fp.SPORTS.get(raw, str(raw))
+    if how == "lap_trigger":
+        return fp.LAP_TRIGGERS.get(raw, str(raw))
+    if how == "int":
+        return int(raw)
+    return raw / scale - offset if (scale != 1 or offset) else float(raw)
+
+
+def decode_fit(data: bytes) -> Iterator[dict]:
+    """Messages of the kinds the ingest names, in file order, as dicts with
+    msg_seq, kind, present and the decoded fields; a final dict with
+    ``error`` when the file is damaged."""
+    if len(data) < 12 or data[0] not in (12, 14) or data[8:12] != b".FIT" or len(data) < data[0]:
+        yield {"msg_seq": None, "kind": None, "present": [], "error": "invalid FIT header"}
+        return
+    header_size = data[0]
+    data_size = struct.unpack_from("<I", data, 4)[0]
+    end = header_size + data_size
+    available = min(end, len(data))
+    definitions: dict[int, _Definition] = {}
+    pos, seq, last_ts = header_size, 0, None
+    try:
+        while pos < end:
+            if pos + 1 > available:
+                raise _Truncated(pos)
+            head = data[pos]
+            pos += 1
+            if head & 0x80:
+                local, offset = (head >> 5) & 0x03, head & 0x1F
+                if last_ts is None:
+                    raise ValueError("compressed timestamp before any timestamp")
+                ts = (last_ts & ~0x1F) + offset + (0x20 if offset < (last_ts & 0x1F) else 0)
+                last_ts = ts
+                compressed = ts
+            elif head & 0x40:
+                if pos + 5 > available:
+                    raise _Truncated(pos)
+                endian = ">" if data[pos + 1] else "<"
+                number = struct.unpack_from(endian + "H", data, pos + 2)[0]
+                count = data[pos + 4]
+                pos += 5
+                if pos + 3 * count > available:
+                    raise _Truncated(pos)
+                field_defs = [tuple(data[pos + 3 * i: pos + 3 * i + 3]) for i in range(count)]
+                pos += 3 * count
+                dev_size = 0
+                if head & 0x20:
+                    if pos + 1 > available:
+                        raise _Truncated(pos)
+                    n_dev = data[pos]
+                    pos += 1
+                    if pos + 3 * n_dev > available:
+                        raise _Truncated(pos)
+                    dev_size = sum(data[pos + 3 * i + 1] for i in range(n_dev))
+                    pos += 3 * n_dev
+                definitions[head & 0x0F] = _Definition(fp.MESSAGE_KINDS.get(number), endian, field_defs, dev_size)
+                continue
+            else:
+                local, compressed = head & 0x0F, None
+            definition = definitions.get(local)
+            if definition is None:
+                raise ValueError(f"data message of undefined local type {local}")
+            if pos + definition.size > available:
+                raise _Truncated(pos)
+            raw = definition.unpack(data, pos)
+            pos += definition.size
+            row = {}
+            for (number, spec, base_info), value in zip(definition.fields, raw):
+                if number == fp.TIMESTAMP_FIELD and value != base_info[2]:
+                    last_ts = value
+                row[spec[0]] = _value(value, spec, base_info)
+            if compressed is not None and "timestamp" in {s[0] for s in fp.FIELDS.get(definition.kind, {}).values()}:
+                row["timestamp"] = _EPOCH + dt.timedelta(seconds=compressed)
+            if definition.kind is not None:
+                row.update(msg_seq=seq, kind=definition.kind, present=sorted(k for k in row), error=None)
+                yield row
+            seq += 1
+    except _Truncated as cut:
+        yield {"msg_seq": seq, "kind": None, "present": [],
+               "error": f"truncated file: unexpected end of data at byte {cut.args[0]}"}
+        return
+    except (ValueError, struct.error) as bad:
+        yield {"msg_seq": seq, "kind": None, "present": [], "error": f"corrupt file: {bad}"}
+        return
+    if len(data) < end + 2:
+        yield {"msg_seq": seq, "kind": None, "present": [], "error": "truncated file: missing CRC"}
+    elif fp.crc16(data[:end]) != struct.unpack_from("<H", data, end)[0]:
+        yield {"msg_seq": seq, "kind": None, "present": [], "error": "file CRC mismatch"}
+
+
+_PANDAS_TYPES = {"long": "Int64", "int": "Int32", "double": "float64", "timestamp_ntz": "datetime64[us]"}
+
+
+def _typed(rows: list[dict], path: str, athlete_id) -> pd.DataFrame:
+    """The decoded rows of one file as a frame with one typed column per field."""
+    out = {}
+    n = len(rows)
+    for field in schemas.FIT_MESSAGES.fields:
+        name, kind = field.name, field.dataType.simpleString()
+        if name == "path":
+            out[name] = pd.Series([path] * n, dtype=object)
+        elif name == "athlete_id":
+            out[name] = pd.Series([athlete_id] * n, dtype="Int64")
+        elif kind in _PANDAS_TYPES:
+            out[name] = pd.Series([r.get(name) for r in rows], dtype=_PANDAS_TYPES[kind])
+        else:
+            out[name] = pd.Series([r.get(name) for r in rows], dtype=object)
+    return pd.DataFrame(out)
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, athlete_id, content in zip(batch["path"], batch["athlete_id"], batch["content"]):
+            rows = list(decode_fit(bytes(content)))
+            if rows:
+                yield _typed(rows, path, None if pd.isna(athlete_id) else int(athlete_id))
+
+
+def landed_fit_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Non-empty files named '*.fit' under ``landing_dir``, with the athlete
+    taken from an ``athlete_id=N`` folder and the path relative to the folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    prefix = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    prefix = prefix.rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.fit")
+             .option("recursiveFileLookup", "true").load(landing_dir).where(F.col("length") > 0))
+    relative = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(
+        F.col("path"))
+    return files.select(
+        relative.alias("path"),
+        F.regexp_extract("path", r"athlete_id=([0-9]+)", 1).cast("long").alias("athlete_id"),
+        "content")
+
+
+def decode_fit_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per message of every landed activity file (fit_messages schema)."""
+    return landed_fit_files(spark, landing_dir).mapInPandas(_decode_batches, schemas.FIT_MESSAGES)

@@ -1,0 +1,114 @@
+"""The part of the public FIT protocol profile that the activity ingest reads.
+
+Values here must agree with the FIT profile: global message numbers, field
+numbers, base types, scales and offsets, and the names of the enum values
+stored. Only the fields kept by the ingest are listed; every other field is
+skipped by its declared size.
+"""
+
+from __future__ import annotations
+
+# FIT epoch: 1989-12-31T00:00:00Z, as seconds after the Unix epoch.
+FIT_EPOCH_UNIX = 631065600
+
+# Global message numbers of the message kinds the decoder names.
+MESSAGE_KINDS = {0: "file_id", 18: "session", 19: "lap", 20: "record", 21: "event", 23: "device_info",
+                 34: "activity"}
+
+# Base type number -> (struct code, size in bytes, invalid value).
+BASE_TYPES = {
+    0x00: ("B", 1, 0xFF),          # enum
+    0x01: ("b", 1, 0x7F),          # sint8
+    0x02: ("B", 1, 0xFF),          # uint8
+    0x83: ("h", 2, 0x7FFF),        # sint16
+    0x84: ("H", 2, 0xFFFF),        # uint16
+    0x85: ("i", 4, 0x7FFFFFFF),    # sint32
+    0x86: ("I", 4, 0xFFFFFFFF),    # uint32
+    0x88: ("f", 4, None),          # float32, invalid when all bits are set
+    0x89: ("d", 8, None),          # float64, invalid when all bits are set
+    0x0A: ("B", 1, 0x00),          # uint8z
+    0x8B: ("H", 2, 0x0000),        # uint16z
+    0x8C: ("I", 4, 0x00000000),    # uint32z
+    0x0D: ("B", 1, 0xFF),          # byte
+    0x8E: ("q", 8, 0x7FFFFFFFFFFFFFFF),  # sint64
+    0x8F: ("Q", 8, 0xFFFFFFFFFFFFFFFF),  # uint64
+    0x90: ("Q", 8, 0x0000000000000000),  # uint64z
+}
+
+TIMESTAMP_FIELD = 253
+
+# Kept fields per message kind: field number -> (column, base type, scale, offset, kind of value).
+# Value kinds: "time" (seconds since the FIT epoch), "int", "float", "sport", "lap_trigger".
+FIELDS = {
+    "session": {
+        2: ("start_time", 0x86, 1, 0, "time"),
+        5: ("sport", 0x00, 1, 0, "sport"),
+        7: ("total_elapsed_time", 0x86, 1000, 0, "float"),
+        8: ("total_timer_time", 0x86, 1000, 0, "float"),
+        9: ("total_distance", 0x86, 100, 0, "float"),
+        11: ("total_calories", 0x84, 1, 0, "float"),
+        16: ("avg_heart_rate", 0x02, 1, 0, "float"),
+        17: ("max_heart_rate", 0x02, 1, 0, "float"),
+        18: ("avg_running_cadence", 0x02, 1, 0, "float"),
+        22: ("total_ascent", 0x84, 1, 0, "float"),
+        23: ("total_descent", 0x84, 1, 0, "float"),
+        26: ("num_laps", 0x84, 1, 0, "int"),
+        192: ("unknown_192", 0x02, 1, 0, "int"),
+        193: ("unknown_193", 0x02, 1, 0, "int"),
+    },
+    "lap": {
+        2: ("start_time", 0x86, 1, 0, "time"),
+        7: ("total_elapsed_time", 0x86, 1000, 0, "float"),
+        8: ("total_timer_time", 0x86, 1000, 0, "float"),
+        9: ("total_distance", 0x86, 100, 0, "float"),
+        11: ("total_calories", 0x84, 1, 0, "float"),
+        15: ("avg_heart_rate", 0x02, 1, 0, "float"),
+        16: ("max_heart_rate", 0x02, 1, 0, "float"),
+        17: ("avg_running_cadence", 0x02, 1, 0, "float"),
+        24: ("lap_trigger", 0x00, 1, 0, "lap_trigger"),
+    },
+    "record": {
+        253: ("timestamp", 0x86, 1, 0, "time"),
+        3: ("heart_rate", 0x02, 1, 0, "int"),
+        4: ("cadence", 0x02, 1, 0, "int"),
+        5: ("distance", 0x86, 100, 0, "float"),
+        7: ("power", 0x84, 1, 0, "int"),
+        73: ("enhanced_speed", 0x86, 1000, 0, "float"),
+        78: ("enhanced_altitude", 0x86, 5, 500, "float"),
+    },
+    "event": {253: ("timestamp", 0x86, 1, 0, "time")},
+    "device_info": {253: ("timestamp", 0x86, 1, 0, "time")},
+    "activity": {253: ("timestamp", 0x86, 1, 0, "time")},
+    "file_id": {},
+}
+
+# FIT 'sport' enum values by number, as stored in the activities table.
+SPORTS = {0: "generic", 1: "running", 2: "cycling", 3: "transition", 4: "fitness_equipment", 5: "swimming",
+          6: "basketball", 7: "soccer", 8: "tennis", 9: "american_football", 10: "training", 11: "walking",
+          12: "cross_country_skiing", 13: "alpine_skiing", 14: "snowboarding", 15: "rowing", 16: "mountaineering",
+          17: "hiking", 18: "multisport", 19: "paddling"}
+
+# FIT 'lap_trigger' enum values by number.
+LAP_TRIGGERS = {0: "manual", 1: "time", 2: "distance", 3: "position_start", 4: "position_lap",
+                5: "position_waypoint", 6: "position_marked", 7: "session_end", 8: "fitness_equipment"}
+
+
+def crc16(data: bytes, crc: int = 0) -> int:
+    """CRC-16 of the FIT protocol (reflected polynomial 0xA001), byte-wise from a generated table."""
+    table = _CRC_TABLE
+    for byte in data:
+        crc = (crc >> 8) ^ table[(crc ^ byte) & 0xFF]
+    return crc
+
+
+def _crc_table() -> list[int]:
+    out = []
+    for i in range(256):
+        c = i
+        for _ in range(8):
+            c = (c >> 1) ^ 0xA001 if c & 1 else c >> 1
+        out.append(c)
+    return out
+
+
+_CRC_TABLE = _crc_table()

@@ -1,0 +1,79 @@
+"""The FIT decoder on byte strings assembled here (made up for the test):
+both byte orders, compressed timestamps, developer fields, invalid values,
+a damaged CRC, truncation and a header that is not FIT."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import struct
+import tempfile
+
+from stridelake.sources import fit_profile as fp
+from stridelake.sources.fit import decode_fit, decode_fit_files
+
+T0 = 1_000_000_000  # seconds after the FIT epoch
+
+
+def definition(local, number, fields, big=False, dev=()):
+    head = 0x40 | local | (0x20 if dev else 0)
+    out = bytes([head, 0, 1 if big else 0]) + struct.pack(">H" if big else "<H", number) + bytes([len(fields)])
+    for num, size, base in fields:
+        out += bytes([num, size, base])
+    if dev:
+        out += bytes([len(dev)]) + b"".join(bytes([n, size, 0]) for n, size in dev)
+    return out
+
+
+def fit_file(body: bytes, crc_ok=True) -> bytes:
+    header = struct.pack("<BBHI4s", 14, 0x10, 2100, len(body), b".FIT")
+    header += struct.pack("<H", fp.crc16(header))
+    data = header + body
+    crc = fp.crc16(data) if crc_ok else fp.crc16(data) ^ 0xFFFF
+    return data + struct.pack("<H", crc)
+
+
+def sample_body():
+    body = definition(0, 20, [(253, 4, 0x86), (3, 1, 0x02), (5, 4, 0x86), (99, 2, 0x84)], dev=[(0, 3)])
+    body += bytes([0x00]) + struct.pack("<IBIH", T0, 150, 1234, 7) + b"\x01\x02\x03"
+    body += bytes([0x00]) + struct.pack("<IBIH", T0 + 1, 0xFF, 0xFFFFFFFF, 7) + b"\x01\x02\x03"
+    body += bytes([0x80 | 2]) + struct.pack("<IBIH", 0, 151, 1300, 0) + b"\x00\x00\x00"  # compressed, local 0
+    body += definition(1, 18, [(2, 4, 0x86), (5, 1, 0x00), (9, 4, 0x86), (193, 1, 0x02)], big=True)
+    body += bytes([0x01]) + struct.pack(">IBIB", T0, 1, 1000050, 7)
+    return body
+
+
+def test_decodes_fields_markers_and_compressed_times():
+    rows = list(decode_fit(fit_file(sample_body())))
+    assert [r["kind"] for r in rows] == ["record", "record", "record", "session"]
+    assert [r["msg_seq"] for r in rows] == [0, 1, 2, 3]
+    epoch = dt.datetime(1989, 12, 31)
+    first, second, third, session = rows
+    assert first["timestamp"] == epoch + dt.timedelta(seconds=T0) and first["heart_rate"] == 150
+    assert first["distance"] == 12.34 and first["present"] == ["distance", "heart_rate", "timestamp"]
+    assert second["heart_rate"] is None and second["distance"] is None and "heart_rate" in second["present"]
+    assert third["timestamp"] == epoch + dt.timedelta(seconds=T0 + 2)
+    assert session["sport"] == "running" and session["total_distance"] == 10000.5 and session["unknown_193"] == 7
+    assert all(r.get("error") is None for r in rows)
+
+
+def test_damage_is_reported_after_the_good_messages():
+    assert list(decode_fit(fit_file(sample_body(), crc_ok=False)))[-1]["error"] == "file CRC mismatch"
+    cut = fit_file(sample_body())[:40]
+    rows = list(decode_fit(cut))
+    assert rows[-1]["error"].startswith("truncated file") and rows[-1]["msg_seq"] == len(rows) - 1
+    bad = list(decode_fit(b"\x0e\x10\x00\x00\x10\x00\x00\x00.FIX\x00\x00"))
+    assert bad == [{"msg_seq": None, "kind": None, "present": [], "error": "invalid FIT header"}]
+
+
+def test_spark_job_reads_landing_folder(spark):
+    root = tempfile.mkdtemp(prefix="fit-landing-")
+    folder = os.path.join(root, "landing", "fit", "athlete_id=42", "2025", "03")
+    os.makedirs(folder)
+    for name, data in [("1_ACTIVITY.fit", fit_file(sample_body())), ("2_ACTIVITY.FIT", fit_file(sample_body())),
+                       ("._3_ACTIVITY.fit", b"junk"), ("4_ACTIVITY.fit", b"")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    rows = decode_fit_files(spark, root).collect()
+    assert {r["path"] for r in rows} == {"landing/fit/athlete_id=42/2025/03/1_ACTIVITY.fit"}
+    assert len(rows) == 4 and {r["athlete_id"] for r in rows} == {42}
