@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,16 @@ def start_of_activity_id(activity_id: Column) -> Column:
         (a / 10_000_000_000).cast("int"), (a / 100_000_000 % 100).cast("int"),
         (a / 1_000_000 % 100).cast("int"), (a / 10_000 % 100).cast("int"),
         (a / 100 % 100).cast("int"), (a % 100).cast("int"))
+
+
+def activity_id_between(activity_id: Column, lo: dt.date | None, hi: dt.date | None) -> Column:
+    """The id range of activities started on days lo to hi (either end open
+    when None). An id is its start as yyyyMMddHHmmss, so a start-date range
+    is an id range; applied to samples it lets the Parquet reader skip row
+    groups by their min/max statistics."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (activity_id >= F.lit(int(lo.strftime("%Y%m%d")) * 1_000_000))
+    if hi is not None:
+        cond = cond & (activity_id <= F.lit(int(hi.strftime("%Y%m%d")) * 1_000_000 + 235959))
+    return cond

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridelake.functions import effort
+from stridelake.functions.ids import activity_id_between
 from stridelake.functions.periods import as_date
 from stridelake.functions.zones import HR_EDGES, ZONE_WEIGHTS, ZONES, hr_zone, zone_count
 
@@ -34,6 +35,12 @@ def start_in_range(start: Column, lo: str | dt.date, hi: str | dt.date | None) -
     return cond
 
 
+def samples_started_in(samples: DataFrame, lo: str | dt.date | None, hi: str | dt.date | None) -> DataFrame:
+    """Samples of activities whose id says they started in [lo, hi]; a
+    pushed-down pre-filter, exact for every activity with a stored start."""
+    return samples.where(activity_id_between(F.col("activity_id"), lo and as_date(lo), hi and as_date(hi)))
+
+
 def hr_zones(samples: DataFrame, include_lowest: bool = True,
              edges=HR_EDGES) -> DataFrame:
     """Every sample with its heart-rate zone (NULL when unzoned)."""
@@ -98,7 +105,7 @@ def activity_stress(activities: DataFrame, samples: DataFrame,
     or a streaming state); by default they come from the default edges.
     """
     if counts is None:
-        counts = zone_counts(samples, include_lowest=False)
+        counts = zone_counts(samples_started_in(samples, lo, hi), include_lowest=False)
     in_range = activities.where(start_in_range(F.col("start_time_gmt"), lo, hi)).select(
         *KEY, F.to_date("start_time_gmt").alias("activity_date"),
         effort.total_multiplier(F.col("workout_rpe"), F.col("workout_feel")).alias("total_multiplier"))

@@ -62,7 +62,8 @@ def _edge_cols(kind: str) -> list[Column]:
 
 
 def _with_edges(df: DataFrame, athletes: DataFrame, kind: str, defaults) -> DataFrame:
-    """Attach an athlete's edges (defaults for an unknown athlete)."""
+    """Attach an athlete's edges (defaults for an unknown athlete). Used on
+    activity-level rows, so no sample-level join is keyed by athlete alone."""
     e = athlete_edges(athletes).select("athlete_id", f"{kind}_edges", f"{kind}_personal")
     fallback = F.array(*[F.lit(float(x)) for x in defaults])
     return (df.join(e, "athlete_id", "left")
@@ -70,15 +71,18 @@ def _with_edges(df: DataFrame, athletes: DataFrame, kind: str, defaults) -> Data
             .withColumn(f"{kind}_personal", F.coalesce(F.col(f"{kind}_personal"), F.lit(False))))
 
 
-def personal_zone_counts(athletes: DataFrame, samples: DataFrame, include_lowest: bool) -> DataFrame:
-    """Per activity: n_hr, n1..n5 with the athlete's own edges, and ``personal``.
+def personal_zone_counts(athletes: DataFrame, activities: DataFrame, samples: DataFrame,
+                         include_lowest: bool) -> DataFrame:
+    """Per stored activity: n_hr, n1..n5 with the athlete's own edges, and ``personal``.
 
     Samples are first reduced to a heart-rate histogram per activity (a few
-    hundred rows at most), so the per-athlete join sees histograms, not samples.
+    hundred rows at most); the edges are attached to the activities, and the
+    histogram joins them on the activity key.
     """
     hist = (samples.where(F.col("heart_rate").isNotNull())
             .groupBy(*KEY, "heart_rate").agg(F.count(F.lit(1)).alias("n")))
-    zoned = _with_edges(hist, athletes, "hr", HR_EDGES)
+    edged = _with_edges(activities.select(*KEY), athletes, "hr", HR_EDGES)
+    zoned = hist.join(edged, KEY, "inner")
     z = hr_zone(F.col("heart_rate"), _edge_cols("hr"), include_lowest)
     return (zoned.withColumn("_z", z).groupBy(*KEY, F.col("hr_personal").alias("personal")).agg(
         F.sum("n").alias("n_hr"),
@@ -86,21 +90,22 @@ def personal_zone_counts(athletes: DataFrame, samples: DataFrame, include_lowest
 
 
 def personal_time_in_zones(athletes: DataFrame, activities: DataFrame, samples: DataFrame) -> DataFrame:
-    counts = personal_zone_counts(athletes, samples, include_lowest=True).join(
-        activities.select(*KEY), KEY, "left_semi")
+    counts = personal_zone_counts(athletes, activities, samples, include_lowest=True)
     return counts.select(*KEY, "personal", *load.minutes_of_counts(), load.ztrimp_of_counts().alias("ztrimp"))
 
 
 def personal_daily_stress(athletes: DataFrame, activities: DataFrame, samples: DataFrame,
                           lo: str | dt.date = load.DEFAULT_LO, hi: str | dt.date = load.DEFAULT_HI) -> DataFrame:
-    counts = personal_zone_counts(athletes, samples, include_lowest=False)
+    in_range = activities.where(load.start_in_range(F.col("start_time_gmt"), lo, hi))
+    counts = personal_zone_counts(athletes, in_range, load.samples_started_in(samples, lo, hi), include_lowest=False)
     return load.daily_stress_of(load.activity_stress(activities, samples, lo, hi, counts=counts))
 
 
 def personal_weekly_zone_volume(athletes: DataFrame, activities: DataFrame, samples: DataFrame,
                                 as_of: str | dt.date = volume.DEFAULT_AS_OF, weeks: int = 10) -> DataFrame:
-    eligible = volume.running_activities(activities, volume.lookback_cutoff(as_of))
-    deltas = _with_edges(volume.deltas_of(samples, eligible), athletes, "speed", SPEED_EDGES)
+    cutoff = volume.lookback_cutoff(as_of)
+    eligible = _with_edges(volume.running_activities(activities, cutoff), athletes, "speed", SPEED_EDGES)
+    deltas = volume.deltas_of(samples, eligible, cutoff)
     zone = speed_zone(F.col("speed_kmh"), _edge_cols("speed"))
     return volume.zone_rows(volume.keep_weeks(volume.weekly_zone_sums(deltas, zone), weeks))
 

@@ -55,12 +55,34 @@ def period_kpis_all_presets(activities: DataFrame, as_of: str | dt.date = DEFAUL
             .agg(*_kpi_aggregates()))
 
 
+def newest_first_positions(df: DataFrame) -> DataFrame:
+    """``position`` of each row within its athlete, by start descending, ties
+    by activity id descending, without ranking an athlete in one task.
+
+    Rows are bucketed by start hour: each bucket is ranked on its own, and a
+    bucket's offset is the number of the athlete's rows in later buckets,
+    from a running sum over per-hour counts. Every window then holds at most
+    one hour of one athlete's activities, or one row per hour of the period.
+    """
+    hour = F.date_trunc("hour", F.col("start_time_gmt"))
+    bucketed = df.withColumn("_hour", hour)
+    later = (Window.partitionBy("athlete_id").orderBy(F.col("_hour").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (bucketed.groupBy("athlete_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(later), F.lit(0))).drop("_n"))
+    within = Window.partitionBy("athlete_id", "_hour").orderBy(
+        F.col("start_time_gmt").desc(), F.col("activity_id").desc())
+    return (bucketed.withColumn("_r", F.row_number().over(within))
+            .join(offsets, ["athlete_id", "_hour"], "inner")
+            .withColumn("position", (F.col("_offset") + F.col("_r")).cast("int"))
+            .drop("_hour", "_r", "_offset"))
+
+
 def activity_detail(activities: DataFrame, lo: str | dt.date = DEFAULT_LO,
                     hi: str | dt.date = DEFAULT_HI) -> DataFrame:
     """The period's activity list, newest first per athlete."""
-    w = Window.partitionBy("athlete_id").orderBy(F.col("start_time_gmt").desc(), F.col("activity_id").desc())
-    return (activities_in_period(activities, lo, hi)
-            .select("athlete_id", "activity_id", F.row_number().over(w).alias("position"),
+    return (newest_first_positions(activities_in_period(activities, lo, hi))
+            .select("athlete_id", "activity_id", "position",
                     "start_time_gmt", "sport",
                     (F.col("distance_m") / F.lit(1000.0)).alias("distance_km"),
                     (F.col("total_timer_time_s") / F.lit(60.0)).alias("timer_minutes"),

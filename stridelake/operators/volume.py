@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stridelake.functions.ids import activity_id_between
 from stridelake.functions.periods import as_date
 from stridelake.functions.zones import SPEED_EDGES, ZONES, speed_kmh, speed_zone, speed_zone_label
 
@@ -40,16 +41,19 @@ def lookback_cutoff(as_of: str | dt.date) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=LOOKBACK_DAYS)
 
 
-def deltas_of(samples: DataFrame, eligible: DataFrame) -> DataFrame:
+def deltas_of(samples: DataFrame, eligible: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
     """Per-sample distance step within each eligible activity, ordered by time
     then record number: 0 for the first sample and next to a NULL distance;
     negative steps are kept. The window is partitioned by activity, which the
-    semi join has already hash-partitioned, so it adds no shuffle."""
-    timed = samples.where(F.col("timestamp").isNotNull()).join(eligible, KEY, "left_semi")
+    join has already hash-partitioned, so it adds no shuffle. Columns of
+    ``eligible`` beyond the key are carried along (per-activity parameters)."""
+    timed = samples.where(F.col("timestamp").isNotNull() & activity_id_between(F.col("activity_id"), cutoff, None))
+    extra = [c for c in eligible.columns if c not in KEY]
+    timed = timed.join(eligible, KEY, "inner" if extra else "left_semi")
     w = Window.partitionBy(*KEY).orderBy("timestamp", "record_number")
     step = F.col("distance") - F.lag("distance").over(w)
     return timed.select(
-        *KEY, "record_number", "timestamp", "speed",
+        *KEY, "record_number", "timestamp", "speed", *extra,
         F.coalesce(step, F.lit(0.0)).alias("distance_delta"),
         speed_kmh(F.col("speed")).alias("speed_kmh"),
         F.trunc(F.to_date("timestamp"), "week").alias("week_start"))
@@ -57,8 +61,8 @@ def deltas_of(samples: DataFrame, eligible: DataFrame) -> DataFrame:
 
 def distance_deltas(activities: DataFrame, samples: DataFrame,
                     as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    eligible = running_activities(activities, lookback_cutoff(as_of))
-    return deltas_of(samples, eligible).select(
+    cutoff = lookback_cutoff(as_of)
+    return deltas_of(samples, running_activities(activities, cutoff), cutoff).select(
         *KEY, "record_number", "timestamp", "distance_delta", "speed_kmh",
         speed_zone(F.col("speed_kmh")).alias("speed_zone"), "week_start")
 
@@ -105,7 +109,7 @@ def weekly_totals_of(weekly: DataFrame) -> DataFrame:
 
 def _weekly(activities: DataFrame, samples: DataFrame, cutoff: dt.date | None,
             latest: int | None, edges=SPEED_EDGES) -> DataFrame:
-    deltas = deltas_of(samples, running_activities(activities, cutoff))
+    deltas = deltas_of(samples, running_activities(activities, cutoff), cutoff)
     return keep_weeks(weekly_zone_sums(deltas, speed_zone(F.col("speed_kmh"), edges)), latest)
 
 
