@@ -51,10 +51,18 @@ class ActivityBatch:
         return cls(messages, headers, af.validate_activity_files(messages, headers))
 
 
-def imported_activities(batch: ActivityBatch, stored_activities: DataFrame) -> DataFrame:
-    decisions = af.dedupe_activity_batch(batch.verdicts, stored_activities)
-    imported = decisions.where(F.col("status") == "imported").select(F.col("path").alias("source_path"))
-    return af.normalize_activities(batch.headers, batch.verdicts).join(imported, "source_path", "left_semi")
+def file_outcomes(batch: ActivityBatch, stored_activities: DataFrame) -> DataFrame:
+    """One row per file of the batch: 'imported', 'duplicate' or 'rejected' (with its reason)."""
+    decisions = af.dedupe_activity_batch(batch.verdicts, stored_activities).select("path", "status")
+    return (batch.verdicts.select("path", "athlete_id", "activity_id", "reason")
+            .join(decisions, "path", "left")
+            .select("path", "athlete_id", "activity_id",
+                    F.coalesce(F.col("status"), F.lit("rejected")).alias("status"), "reason"))
+
+
+def _log(store: TrainingStore, outcomes: DataFrame, source: str, now: dt.datetime) -> None:
+    store.append(outcomes.select(F.lit(source).alias("source"), "path", "athlete_id", "status", "reason",
+                                 _ts(now).alias("run_at")), "ingest_log")
 
 
 def _quarantine(store: TrainingStore, spark: SparkSession, rejected: DataFrame, now: dt.datetime) -> None:
@@ -67,17 +75,23 @@ def _quarantine(store: TrainingStore, spark: SparkSession, rejected: DataFrame,
 def append_new_activities(spark: SparkSession, messages: DataFrame, store: TrainingStore,
                           now: dt.datetime | None = None) -> DataFrame:
     """Append the batch's new activities with their laps and samples; return
-    the appended activity rows (normalised columns)."""
+    the appended activity rows (normalised columns). Every file's outcome is
+    logged in ``ingest_log`` and rejected files are quarantined."""
     now = now or run_timestamp()
     shared_dir(spark)
     batch = ActivityBatch.of(messages)
-    rejected = batch.verdicts.where(F.col("status") == "rejected").select(
+    # One row per file, materialised: the decisions must not change while the store grows.
+    outcomes = file_outcomes(batch, store.read(spark, "activity_store")).checkpoint(eager=True)
+    _log(store, outcomes, "activity", now)
+    rejected = outcomes.where(F.col("status") == "rejected").select(
         F.lit("activity").alias("source"), "path", "athlete_id", "reason")
     _quarantine(store, spark, rejected, now)
 
-    new = imported_activities(batch, store.read(spark, "activity_store")).checkpoint(eager=True)
-    files = new.select(F.col("source_path").alias("path"))
-    imported_verdicts = batch.verdicts.join(files, "path", "left_semi")
+    imported = outcomes.where(F.col("status") == "imported").select("path")
+    new = (af.normalize_activities(batch.headers, batch.verdicts)
+           .join(imported.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
+           .checkpoint(eager=True))
+    imported_verdicts = batch.verdicts.join(imported, "path", "left_semi")
 
     laps = af.normalize_laps(batch.messages, imported_verdicts)
     lap_keys = store.read(spark, "lap_store").select(*ACTIVITY_KEY, "lap_number")
@@ -85,11 +99,16 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
                  .withColumn("ingested_at", _ts(now)), "lap_store")
 
     records = af.normalize_records(batch.messages, imported_verdicts)
-    # Only samples of the activities being imported can collide; restricting
-    # the stored keys to them keeps the anti join small.
-    sample_keys = (store.read(spark, "sample_store").select(*ACTIVITY_KEY, "record_number")
-                   .join(new.select(*ACTIVITY_KEY), ACTIVITY_KEY, "left_semi"))
-    store.append(records.join(sample_keys, ACTIVITY_KEY + ["record_number"], "left_anti"), "sample_store")
+    # Only samples of the activities being imported can collide. Their id
+    # range (two numbers from the small materialised batch) is pushed into
+    # the sample scan, and the semi join keeps the anti join small.
+    low, high = new.agg(F.min("activity_id"), F.max("activity_id")).first()
+    if low is not None:
+        sample_keys = (store.read(spark, "sample_store")
+                       .where(F.col("activity_id").between(low, high))
+                       .select(*ACTIVITY_KEY, "record_number")
+                       .join(new.select(*ACTIVITY_KEY), ACTIVITY_KEY, "left_semi"))
+        store.append(records.join(sample_keys, ACTIVITY_KEY + ["record_number"], "left_anti"), "sample_store")
 
     stored_now = store.read(spark, "activity_store").select(*ACTIVITY_KEY)
     commit = new.join(stored_now, ACTIVITY_KEY, "left_anti").withColumn("ingested_at", _ts(now))
@@ -97,11 +116,28 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     return new.select(*NORMALIZED_ACTIVITY_COLUMNS)
 
 
+def run_summary(spark: SparkSession, store: TrainingStore, run_at: dt.datetime | None = None) -> DataFrame:
+    """Files per (source, status) of the run logged at ``run_at`` (the latest run when None)."""
+    log = store.read(spark, "ingest_log")
+    if run_at is None:
+        latest = log.agg(F.max("run_at").alias("run_at"))
+        log = log.join(latest, "run_at", "left_semi")
+    else:
+        log = log.where(F.col("run_at") == _ts(run_at))
+    return log.groupBy("source", "status").agg(F.count_distinct("path").alias("files"))
+
+
 def ingest_activity_files(spark: SparkSession, fit_files: DataFrame, messages: DataFrame,
                           store: TrainingStore, now: dt.datetime | None = None) -> DataFrame:
-    """Whole activity ingest of the picked files; returns the stored activities after the run."""
-    picked = af.discover_activity_files(fit_files).select("path")
-    append_new_activities(spark, messages.join(picked, "path", "left_semi"), store, now)
+    """Whole activity ingest of the picked files; returns the stored activities
+    after the run. The run's outcome per file is in ``ingest_log`` (see
+    ``run_summary``); a picked file without any decoded message is rejected."""
+    now = now or run_timestamp()
+    picked = af.discover_activity_files(fit_files).select("path", "athlete_id")
+    append_new_activities(spark, messages.join(picked.select("path"), "path", "left_semi"), store, now)
+    silent = (picked.join(messages.select("path"), "path", "left_anti")
+              .select("path", "athlete_id", F.lit("rejected").alias("status"), F.lit("no_messages").alias("reason")))
+    _log(store, silent, "activity", now)
     return store.read(spark, "activity_store")
 
 
@@ -122,6 +158,11 @@ def append_new_sleep(spark: SparkSession, sleep_files: DataFrame, store: Trainin
         F.lit("sleep").alias("source"), "path", "athlete_id", "reason")
     _quarantine(store, spark, rejected, now)
     new = new_nights(checked, store.read(spark, "sleep_store")).checkpoint(eager=True)
+    won = new.select(F.col("source_path").alias("path"), F.lit(True).alias("_won"))
+    outcomes = (checked.select("path", "athlete_id", "reason").join(won, "path", "left")
+                .withColumn("status", F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+                            .when(F.col("_won"), F.lit("imported")).otherwise(F.lit("duplicate"))))
+    _log(store, outcomes, "sleep", now)
     store.append(new.withColumn("ingested_at", _ts(now)), "sleep_store")
     return new
 

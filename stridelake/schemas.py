@@ -133,6 +133,11 @@ QUARANTINE = _struct(
     ("reason", StringType()), ("quarantined_at", TimestampNTZType()),
 )
 
+INGEST_LOG = _struct(
+    ("source", StringType()), ("path", StringType()), ("athlete_id", LongType()),
+    ("status", StringType()), ("reason", StringType()), ("run_at", TimestampNTZType()),
+)
+
 TABLES = {
     "athletes": ATHLETES,
     "fit_files": FIT_FILES,
@@ -143,5 +148,6 @@ TABLES = {
     "sleep_store": SLEEP_STORE,
     "lap_store": LAP_STORE,
     "quarantine": QUARANTINE,
+    "ingest_log": INGEST_LOG,
 }
 

@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+SORT_KEYS = {
+    "sample_store": ["athlete_id", "activity_id", "record_number"],
+    "lap_store": ["athlete_id", "activity_id", "lap_number"],
+}
+
+
 @dataclass(frozen=True)
 class TrainingStore:
     """The stored activities, laps, samples and nights.
@@ -74,6 +80,10 @@ class TrainingStore:
         return spark.read.schema(schema).parquet(own)
 
     def append(self, df: DataFrame, name: str) -> None:
+        """Append rows; samples and laps are sorted by key within each file so
+        that Parquet min/max statistics let key-range filters skip row groups."""
         schema = schemas.TABLES[name]
-        df.select([c.name for c in schema.fields]).write.mode("append").parquet(
-            os.path.join(self.root, name))
+        out = df.select([c.name for c in schema.fields])
+        if name in SORT_KEYS:
+            out = out.sortWithinPartitions(*SORT_KEYS[name])
+        out.write.mode("append").parquet(os.path.join(self.root, name))

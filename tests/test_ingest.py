@@ -102,6 +102,8 @@ def test_append_is_insert_if_absent_and_idempotent(spark):
     root = tempfile.mkdtemp(prefix="store-")
     st = TrainingStore(root)
     first = {r["source_path"]: r for r in store.append_new_activities(spark, msgs, st).collect()}
+    counts = {(r["source"], r["status"]): r["files"] for r in store.run_summary(spark, st).collect()}
+    assert counts == {("activity", "imported"): 4, ("activity", "duplicate"): 1, ("activity", "rejected"): 4}
     # the re-export sorts before the original (' ' < '.') and wins
     assert "l/7/2025/03/1_ACTIVITY (1).fit" in first and "l/7/2025/03/1_ACTIVITY.fit" not in first
     assert first["l/7/2025/03/5_ACTIVITY.fit"]["start_time_gmt"] is None
@@ -115,6 +117,8 @@ def test_append_is_insert_if_absent_and_idempotent(spark):
     assert st.read(spark, "sample_store").count() == samples.count()
     rejected = {r["path"].split("/")[-1] for r in st.read(spark, "quarantine").collect()}
     assert rejected == {"3_ACTIVITY.fit", "4_ACTIVITY.fit", "6_ACTIVITY.fit", "7_ACTIVITY.fit"}
+    summary = {(r["source"], r["status"]): r["files"] for r in store.run_summary(spark, st).collect()}
+    assert summary == {("activity", "duplicate"): 5, ("activity", "rejected"): 4}
 
 
 def test_broken_commit_is_completed_without_duplicates(spark):
