@@ -35,3 +35,13 @@ def activity_id_between(activity_id: Column, lo: dt.date | None, hi: dt.date | N
     if hi is not None:
         cond = cond & (activity_id <= F.lit(int(hi.strftime("%Y%m%d")) * 1_000_000 + 235959))
     return cond
+
+
+def month_between(month: Column, lo: dt.date | None, hi: dt.date | None) -> Column:
+    """The yyyyMM partition values of start days lo to hi (either end open when None)."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (month >= F.lit(lo.year * 100 + lo.month))
+    if hi is not None:
+        cond = cond & (month <= F.lit(hi.year * 100 + hi.month))
+    return cond

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridelake.functions import effort
-from stridelake.functions.ids import activity_id_between
+from stridelake.functions.ids import activity_id_between, month_between
 from stridelake.functions.periods import as_date
 from stridelake.functions.zones import HR_EDGES, ZONE_WEIGHTS, ZONES, hr_zone, zone_count
 
@@ -37,8 +37,13 @@ def start_in_range(start: Column, lo: str | dt.date, hi: str | dt.date | None) -
 
 def samples_started_in(samples: DataFrame, lo: str | dt.date | None, hi: str | dt.date | None) -> DataFrame:
     """Samples of activities whose id says they started in [lo, hi]; a
-    pushed-down pre-filter, exact for every activity with a stored start."""
-    return samples.where(activity_id_between(F.col("activity_id"), lo and as_date(lo), hi and as_date(hi)))
+    pushed-down pre-filter, exact for every activity with a stored start.
+    A month-partitioned sample table is also pruned by folder."""
+    lo_d, hi_d = lo and as_date(lo), hi and as_date(hi)
+    cond = activity_id_between(F.col("activity_id"), lo_d, hi_d)
+    if "activity_month" in samples.columns:
+        cond = cond & month_between(F.col("activity_month"), lo_d, hi_d)
+    return samples.where(cond)
 
 
 def hr_zones(samples: DataFrame, include_lowest: bool = True,

@@ -104,8 +104,9 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     # the sample scan, and the semi join keeps the anti join small.
     low, high = new.agg(F.min("activity_id"), F.max("activity_id")).first()
     if low is not None:
-        sample_keys = (store.read(spark, "sample_store")
-                       .where(F.col("activity_id").between(low, high))
+        sample_keys = (store.read(spark, "sample_store", with_month=True)
+                       .where(F.col("activity_month").between(low // 100_000_000, high // 100_000_000)
+                              & F.col("activity_id").between(low, high))
                        .select(*ACTIVITY_KEY, "record_number")
                        .join(new.select(*ACTIVITY_KEY), ACTIVITY_KEY, "left_semi"))
         store.append(records.join(sample_keys, ACTIVITY_KEY + ["record_number"], "left_anti"), "sample_store")

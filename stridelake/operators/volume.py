@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stridelake.functions.ids import activity_id_between
+from stridelake.functions.ids import activity_id_between, month_between
 from stridelake.functions.periods import as_date
 from stridelake.functions.zones import SPEED_EDGES, ZONES, speed_kmh, speed_zone, speed_zone_label
 
@@ -47,7 +47,10 @@ def deltas_of(samples: DataFrame, eligible: DataFrame, cutoff: dt.date | None =
     negative steps are kept. The window is partitioned by activity, which the
     join has already hash-partitioned, so it adds no shuffle. Columns of
     ``eligible`` beyond the key are carried along (per-activity parameters)."""
-    timed = samples.where(F.col("timestamp").isNotNull() & activity_id_between(F.col("activity_id"), cutoff, None))
+    started = activity_id_between(F.col("activity_id"), cutoff, None)
+    if "activity_month" in samples.columns:
+        started = started & month_between(F.col("activity_month"), cutoff, None)
+    timed = samples.where(F.col("timestamp").isNotNull() & started)
     extra = [c for c in eligible.columns if c not in KEY]
     timed = timed.join(eligible, KEY, "inner" if extra else "left_semi")
     w = Window.partitionBy(*KEY).orderBy("timestamp", "record_number")

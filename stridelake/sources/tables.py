@@ -37,6 +37,14 @@ SORT_KEYS = {
     "sample_store": ["athlete_id", "activity_id", "record_number"],
     "lap_store": ["athlete_id", "activity_id", "lap_number"],
 }
+# Tables the store partitions by the activity's start month, yyyyMM, which
+# is the activity id (yyyyMMddHHmmss) divided by 10^8.
+MONTH_PARTITIONED = ("activity_store", "sample_store", "lap_store")
+MONTH = "activity_month"
+
+
+def activity_month(activity_id):
+    return (activity_id / F.lit(100_000_000)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -47,29 +55,36 @@ class TrainingStore:
     ``<seed_dir>/<name>.parquet``, which is only read, and the parts this
     store appended under ``<root>/<name>/``. Appends are plain Parquet
     appends, so a table only ever grows; the activities table is written
-    last by an ingest and acts as its commit mark.
+    last by an ingest and acts as its commit mark. Activities, samples and
+    laps are appended in folders by start month (``activity_month``), so a
+    filter on that column prunes whole folders.
     """
 
     root: str
     seed_dir: str | None = None
 
-    def _paths(self, spark: SparkSession, name: str) -> list[str]:
-        paths = []
+    def read(self, spark: SparkSession, name: str, with_month: bool = False) -> DataFrame:
+        """The table with its declared columns, plus ``activity_month`` when asked."""
+        schema = schemas.TABLES[name]
+        columns = [f.name for f in schema.fields]
+        parts = []
         if self.seed_dir:
             seed = os.path.join(self.seed_dir, f"{name}.parquet")
             if path_exists(spark, seed):
-                paths.append(seed)
+                parts.append(spark.read.schema(schema).parquet(seed))
         own = os.path.join(self.root, name)
         if path_exists(spark, own):
-            paths.append(own)
-        return paths
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        schema = schemas.TABLES[name]
-        paths = self._paths(spark, name)
-        if not paths:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*paths)
+            parts.append(spark.read.schema(schema).parquet(own))
+        if not parts:
+            parts.append(empty_frame(spark, schema))
+        keep_month = with_month and name in MONTH_PARTITIONED
+        out = None
+        for part in parts:
+            if keep_month and MONTH not in part.columns:
+                part = part.withColumn(MONTH, activity_month(F.col("activity_id")))
+            part = part.select(*columns, *([MONTH] if keep_month else []))
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def read_appended(self, spark: SparkSession, name: str) -> DataFrame:
         """Only the rows this store appended, without the earlier snapshot."""
@@ -77,13 +92,17 @@ class TrainingStore:
         schema = schemas.TABLES[name]
         if not path_exists(spark, own):
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(own)
+        return spark.read.schema(schema).parquet(own).select([f.name for f in schema.fields])
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows; samples and laps are sorted by key within each file so
         that Parquet min/max statistics let key-range filters skip row groups."""
         schema = schemas.TABLES[name]
         out = df.select([c.name for c in schema.fields])
+        writer_cols = []
+        if name in MONTH_PARTITIONED:
+            out = out.withColumn(MONTH, activity_month(F.col("activity_id")))
+            writer_cols = [MONTH]
         if name in SORT_KEYS:
-            out = out.sortWithinPartitions(*SORT_KEYS[name])
-        out.write.mode("append").parquet(os.path.join(self.root, name))
+            out = out.sortWithinPartitions(*writer_cols, *SORT_KEYS[name])
+        out.write.mode("append").partitionBy(*writer_cols).parquet(os.path.join(self.root, name))

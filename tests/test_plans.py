@@ -69,3 +69,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_month_partitioned_samples_are_pruned(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from stridelake.sources.tables import activity_month, read_table
+    tables = str(tmp_path)
+    for name in ("activity_store", "athletes"):
+        read_table(spark, sf001, name).write.parquet(f"{tables}/{name}.parquet")
+    (read_table(spark, sf001, "sample_store").withColumn("activity_month", activity_month(F.col("activity_id")))
+     .write.partitionBy("activity_month").parquet(f"{tables}/sample_store.parquet"))
+    for name, args in [("daily_stress", ("2025-09-01", "2025-09-30")), ("distance_deltas", ())]:
+        partitioned = getattr(jobs, name)(spark, tables, *args)
+        assert "PartitionFilters: [isnotnull(activity_month" in plan_of(partitioned)
+        flat = getattr(jobs, name)(spark, sf001, *args)
+        assert sorted(map(tuple, partitioned.collect())) == sorted(map(tuple, flat.collect()))
