@@ -52,21 +52,85 @@ def run_available(df: DataFrame, sink, checkpoint: str, output_mode: str = "upda
     query.awaitTermination()
 
 
+def _list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The N of every ``<prefix>N`` subfolder of ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _snapshots(log_dir: str) -> str:
+    return log_dir.rstrip("/") + "_snapshots"
+
+
+def _log_rows(spark: SparkSession, log_dir: str, schema) -> DataFrame | None:
+    """Rows of the newest snapshot plus the epochs written after it, with ``epoch``."""
+    epochs = _list_numbers(spark, log_dir, "epoch=")
+    snaps = _list_numbers(spark, _snapshots(log_dir), "upto=")
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(os.path.join(_snapshots(log_dir), f"upto={upto}")))
+    if any(e > upto for e in epochs):
+        parts.append(spark.read.parquet(log_dir).where(F.col("epoch") > upto))
+    if not parts:
+        return None
+    columns = [f.name for f in schema.fields] + ["epoch"]
+    out = parts[0].select(*columns)
+    for part in parts[1:]:
+        out = out.unionByName(part.select(*columns))
+    return out
+
+
+def _latest(rows: DataFrame, key: list[str], schema) -> DataFrame:
+    value_cols = [f.name for f in schema.fields if f.name not in key] + ["epoch"]
+    latest = F.max_by(F.struct(*value_cols), F.col("epoch"))
+    return rows.groupBy(*key).agg(latest.alias("_v")).select(*key, "_v.*")
+
+
+def _latest_of_owner(rows: DataFrame, owner: list[str]) -> DataFrame:
+    last = rows.groupBy(*owner).agg(F.max("epoch").alias("epoch"))
+    return rows.join(last, owner + ["epoch"], "left_semi")
+
+
 def latest_per_key(spark: SparkSession, log_dir: str, key: list[str], schema) -> DataFrame:
     """The current row of every key in an epoch log."""
-    if not path_exists(spark, log_dir):
+    rows = _log_rows(spark, log_dir, schema)
+    if rows is None:
         return empty_frame(spark, schema)
-    log = spark.read.parquet(log_dir)
-    value_cols = [f.name for f in schema.fields if f.name not in key]
-    latest = F.max_by(F.struct(*value_cols), F.col("epoch"))
-    return log.groupBy(*key).agg(latest.alias("_v")).select(*key, "_v.*")
+    return _latest(rows, key, schema).select(*[f.name for f in schema.fields])
 
 
 def latest_epoch_rows(spark: SparkSession, log_dir: str, owner: list[str], schema) -> DataFrame:
     """All rows that an owner key (e.g. an activity) emitted in its latest
     epoch: for outputs where one owner emits several rows at a time."""
-    if not path_exists(spark, log_dir):
+    rows = _log_rows(spark, log_dir, schema)
+    if rows is None:
         return empty_frame(spark, schema)
-    log = spark.read.parquet(log_dir)
-    last = log.groupBy(*owner).agg(F.max("epoch").alias("epoch"))
-    return log.join(last, owner + ["epoch"], "left_semi").select(*[f.name for f in schema.fields])
+    return _latest_of_owner(rows, owner).select(*[f.name for f in schema.fields])
+
+
+def compact(spark: SparkSession, log_dir: str, key: list[str], schema, owner: bool = False,
+            min_new_epochs: int = 1) -> bool:
+    """Write the current rows as a snapshot ``<log>_snapshots/upto=<epoch>``
+    once at least ``min_new_epochs`` epochs were logged after the newest
+    snapshot; read-outs then read that snapshot plus later epochs only.
+    Nothing is deleted: older epochs and snapshots are simply no longer read."""
+    epochs = _list_numbers(spark, log_dir, "epoch=")
+    snaps = _list_numbers(spark, _snapshots(log_dir), "upto=")
+    upto = snaps[-1] if snaps else -1
+    newer = [e for e in epochs if e > upto]
+    if len(newer) < min_new_epochs:
+        return False
+    rows = _log_rows(spark, log_dir, schema)
+    current = _latest_of_owner(rows, key) if owner else _latest(rows, key, schema)
+    current.write.mode("overwrite").parquet(os.path.join(_snapshots(log_dir), f"upto={newer[-1]}"))
+    return True

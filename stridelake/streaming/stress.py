@@ -17,18 +17,21 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stridelake import schemas
 from stridelake.functions.zones import ZONES
 from stridelake.operators import load
-from stridelake.streaming.common import epoch_log_sink, latest_per_key, read_stream, run_available
+from stridelake.streaming.common import compact, epoch_log_sink, latest_per_key, read_stream, run_available
 
 COUNTS = StructType([StructField(n, LongType(), True)
                      for n in ["athlete_id", "activity_id", "n_hr"] + [f"n{i}" for i in ZONES]])
 
 
 def update_zone_counts(spark: SparkSession, samples_path: str, state_dir: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Fold all newly arrived sample files into the per-activity zone counts."""
+                       max_files_per_trigger: int | None = None, compact_after: int = 20) -> None:
+    """Fold all newly arrived sample files into the per-activity zone counts;
+    compact the output log once ``compact_after`` epochs have accumulated."""
     stream = read_stream(spark, samples_path, schemas.SAMPLE_STORE, max_files_per_trigger)
     counts = load.zone_counts(stream, include_lowest=False)
-    run_available(counts, epoch_log_sink(os.path.join(state_dir, "log")), os.path.join(state_dir, "checkpoint"))
+    log_dir = os.path.join(state_dir, "log")
+    run_available(counts, epoch_log_sink(log_dir), os.path.join(state_dir, "checkpoint"))
+    compact(spark, log_dir, ["athlete_id", "activity_id"], COUNTS, min_new_epochs=compact_after)
 
 
 def current_daily_stress(spark: SparkSession, activities: DataFrame, state_dir: str,

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from stridelake import schemas
 from stridelake.functions.ids import activity_id_of
-from stridelake.streaming.common import epoch_log_sink, latest_per_key, read_stream, run_available
+from stridelake.streaming.common import compact, epoch_log_sink, latest_per_key, read_stream, run_available
 
 FILE_STATE = StructType([
     StructField("path", StringType()), StructField("athlete_id", LongType()),
@@ -31,7 +31,7 @@ STAMP_STATE = StructType([
 
 
 def update_file_state(spark: SparkSession, messages_path: str, state_dir: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, compact_after: int = 20) -> None:
     stream = read_stream(spark, messages_path, schemas.FIT_MESSAGES, max_files_per_trigger)
     carried = (F.col("kind") == "session") & F.array_contains("present", "start_time")
     files = stream.groupBy("path").agg(
@@ -45,6 +45,9 @@ def update_file_state(spark: SparkSession, messages_path: str, state_dir: str,
               .groupBy("path", "timestamp").agg(F.min("msg_seq").alias("lo"), F.max("msg_seq").alias("hi")))
     run_available(stamps, epoch_log_sink(os.path.join(state_dir, "stamps", "log")),
                   os.path.join(state_dir, "stamps", "checkpoint"))
+    compact(spark, os.path.join(state_dir, "files", "log"), ["path"], FILE_STATE, min_new_epochs=compact_after)
+    compact(spark, os.path.join(state_dir, "stamps", "log"), ["path", "timestamp"], STAMP_STATE,
+            min_new_epochs=compact_after)
 
 
 def current_verdicts(spark: SparkSession, state_dir: str) -> DataFrame:

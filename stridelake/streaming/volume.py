@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 from stridelake import schemas
 from stridelake.functions.zones import ZONES, speed_zone
 from stridelake.operators import volume
-from stridelake.streaming.common import latest_epoch_rows, read_stream, run_available
+from stridelake.streaming.common import compact, latest_epoch_rows, read_stream, run_available
 
 KEY = ["athlete_id", "activity_id"]
 WEEKLY = StructType([StructField("athlete_id", LongType()), StructField("activity_id", LongType()),
@@ -41,7 +41,7 @@ def _activity_weeks(batch: DataFrame, log_dir: str, epoch_id: int) -> None:
 
 def update_activity_weeks(spark: SparkSession, samples_path: str, activities: DataFrame, state_dir: str,
                           as_of: str | dt.date = volume.DEFAULT_AS_OF,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None, compact_after: int = 20) -> None:
     eligible = volume.running_activities(activities, volume.lookback_cutoff(as_of))
     stream = (read_stream(spark, samples_path, schemas.SAMPLE_STORE, max_files_per_trigger)
               .where(F.col("timestamp").isNotNull()).join(eligible, KEY, "left_semi"))
@@ -49,6 +49,7 @@ def update_activity_weeks(spark: SparkSession, samples_path: str, activities: Da
         F.struct("timestamp", "record_number", "distance", "speed")).alias("samples"))
     log_dir = os.path.join(state_dir, "log")
     run_available(state, lambda b, e: _activity_weeks(b, log_dir, e), os.path.join(state_dir, "checkpoint"))
+    compact(spark, log_dir, KEY, WEEKLY, owner=True, min_new_epochs=compact_after)
 
 
 def current_weekly_zone_volume(spark: SparkSession, state_dir: str, weeks: int = 10) -> DataFrame:

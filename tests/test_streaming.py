@@ -55,7 +55,8 @@ def test_daily_stress_stream_restarts_and_replay(spark, sf001):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     files = land_in_parts(samples, landing, 6, seed=3)
     move(files[:2], landing)
-    stress.update_zone_counts(spark, landing, state, max_files_per_trigger=1)
+    stress.update_zone_counts(spark, landing, state, max_files_per_trigger=1, compact_after=1)
+    assert os.path.isdir(os.path.join(state, "log_snapshots", "upto=1"))
     move(files[2:], landing)
     stress.update_zone_counts(spark, landing, state, max_files_per_trigger=1)
     drop_last_commit(os.path.join(state, "checkpoint"))
@@ -69,7 +70,7 @@ def test_weekly_volume_stream_orders_samples_across_batches(spark, sf001):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     files = land_in_parts(samples, landing, 5, seed=7)
     move(files[:3], landing)
-    svolume.update_activity_weeks(spark, landing, activities, state, max_files_per_trigger=2)
+    svolume.update_activity_weeks(spark, landing, activities, state, max_files_per_trigger=2, compact_after=1)
     move(files[3:], landing)
     got = svolume.streaming_weekly_zone_volume(spark, landing, activities, state, max_files_per_trigger=1)
     assert _rows(got) == _rows(volume.weekly_zone_volume(activities, samples))
@@ -81,7 +82,7 @@ def test_file_validation_stream_with_split_files_and_copies(spark, sf001):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     files = land_in_parts(copies, landing, 4, seed=11)
     move(files[:1], landing)
-    validation.update_file_state(spark, landing, state, max_files_per_trigger=1)
+    validation.update_file_state(spark, landing, state, max_files_per_trigger=1, compact_after=1)
     move(files[1:], landing)
     got = validation.streaming_file_validation(spark, landing, state, max_files_per_trigger=1)
     assert _rows(got) == _rows(af.validate_activity_files(messages))
