@@ -350,3 +350,8 @@ def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):
     return ingest.incremental_ingest(spark, f"{tables_dir}/fit_files.parquet", f"{tables_dir}/fit_messages.parquet",
                                      f"{tables_dir}/sleep_files.parquet", target,
                                      _state(spark, state_dir, "stream-ingest"))
+
+
+def lap_splits(spark, tables_dir):
+    from stridelake.operators import laps
+    return laps.lap_splits_of_messages(_t(spark, tables_dir, "fit_messages"))
