@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 PRESETS = ("this_week", "last_week", "this_month", "last_month", "year_to_date")
 
@@ -36,13 +35,6 @@ def period_bounds(preset: str, as_of: str | dt.date) -> tuple[dt.date, dt.date]:
     raise ValueError(f"unknown period preset {preset!r}")
 
 
-PERIODS_SCHEMA = StructType([
-    StructField("preset", StringType(), False),
-    StructField("start_date", DateType(), False),
-    StructField("end_date", DateType(), False),
-])
-
-
 def periods_frame(spark: SparkSession, as_of: str | dt.date,
                   presets: tuple[str, ...] = PRESETS) -> DataFrame:
     """One row per preset: a parameter table of five rows."""

@@ -61,11 +61,3 @@ def speed_zone_label(zone: Column) -> Column:
 def zone_count(zone: Column, number: int) -> Column:
     """1 when ``zone`` is ``number``, else 0: summed, the samples in that zone."""
     return F.when(zone == number, F.lit(1)).otherwise(F.lit(0))
-
-
-def zone_weight(zone: Column) -> Column:
-    """zTRIMP weight of a zone; 0 for an unzoned sample."""
-    expr = F.when(zone.isNull(), F.lit(0))
-    for number, weight in zip(ZONES, ZONE_WEIGHTS):
-        expr = expr.when(zone == number, F.lit(weight))
-    return expr.otherwise(F.lit(0))

@@ -101,7 +101,8 @@ def choose_weight(features: DataFrame, split: dt.date, validation_days: int = 31
 def recovery_model(sleep: DataFrame, daily: DataFrame, split: str | dt.date = "2025-09-01") -> DataFrame:
     """Predicted HRV for every night on or after ``split`` that has an HRV label."""
     split = as_date(split)
-    features = night_features(sleep, daily).cache()
+    # Materialised once in the shared folder: the model is fitted twice on it.
+    features = night_features(sleep, daily).checkpoint(eager=True)
     weight = choose_weight(features, split)
     train = features.where(F.col("sleep_id") < F.lit(split))
     test = features.where(F.col("sleep_id") >= F.lit(split))

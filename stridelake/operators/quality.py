@@ -17,8 +17,8 @@ def late_arrivals(fit_files: DataFrame, headers: DataFrame, late_after_hours: fl
     picked = af.discover_activity_files(fit_files).select("path", "athlete_id", "landed_at")
     ids = headers.where(F.col("activity_id").isNotNull()).select("path", "activity_id")
     start = start_of_activity_id(F.col("activity_id"))
-    lag_seconds = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-                   - F.unix_micros(F.col("activity_start").cast("timestamp"))) / F.lit(1_000_000.0)
+    # Wall-clock difference of two TIMESTAMP_NTZ values, free of any session time zone.
+    lag_seconds = F.expr("timestampdiff(MICROSECOND, activity_start, landed_at)") / F.lit(1_000_000.0)
     return (picked.join(ids, "path", "inner")
             .withColumn("activity_start", start)
             .withColumn("lag_hours", lag_seconds / F.lit(3600.0))
@@ -55,8 +55,7 @@ def orphan_samples_check(activities: DataFrame, samples: DataFrame) -> DataFrame
 def sample_rate_check(activities: DataFrame, samples: DataFrame) -> DataFrame:
     """Samples against timer time: zone jobs count one sample as one second."""
     summary = _sample_summary(samples)
-    span = (F.unix_seconds(F.col("last_timestamp").cast("timestamp"))
-            - F.unix_seconds(F.col("first_timestamp").cast("timestamp")))
+    span = F.expr("timestampdiff(SECOND, first_timestamp, last_timestamp)")
     timer = F.col("total_timer_time_s")
     return (activities.select(*KEY, "total_timer_time_s").join(summary, KEY, "inner")
             .select(*KEY, "samples", "null_timestamps", span.alias("span_seconds"), "total_timer_time_s",
