@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PRESETS = ("this_week", "last_week", "this_month", "last_month", "year_to_date")
 
@@ -33,11 +31,3 @@ def period_bounds(preset: str, as_of: str | dt.date) -> tuple[dt.date, dt.date]:
     if preset == "year_to_date":
         return today.replace(month=1, day=1), today
     raise ValueError(f"unknown period preset {preset!r}")
-
-
-def periods_frame(spark: SparkSession, as_of: str | dt.date,
-                  presets: tuple[str, ...] = PRESETS) -> DataFrame:
-    """One row per preset: a parameter table of five rows."""
-    rows = [F.struct(F.lit(p).alias("preset"), F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
-            for p in presets for start, end in [period_bounds(p, as_of)]]
-    return spark.range(1).select(F.inline(F.array(*rows)))

@@ -116,11 +116,6 @@ def first_running_days(spark, tables_dir):
 
 # Period reports
 
-def period_bounds(spark, tables_dir, as_of=reports.DEFAULT_AS_OF):
-    """The five presets resolved for ``as_of`` (a parameter table; reads no data)."""
-    return reports.period_bounds_frame(spark, as_of)
-
-
 def activities_in_period(spark, tables_dir, lo=reports.DEFAULT_LO, hi=reports.DEFAULT_HI):
     return reports.activities_in_period(_t(spark, tables_dir, "activity_store"), lo, hi)
 
