@@ -11,8 +11,10 @@ over the whole message table:
   of the table, and picks values by message position;
 * a repeated timestamp is two *different* positions with one timestamp
   (min != max), which copies cannot fake;
-* only the laps and records being numbered are de-duplicated, inside the
-  same per-file window that numbers them.
+* only the laps and records being numbered are de-duplicated, by an
+  aggregate on (file, position) that collapses copies map-side before the
+  shuffle, so even a file decoded many times reaches its numbering window
+  as one row per message.
 """
 
 from __future__ import annotations
@@ -113,14 +115,10 @@ def normalize_activities(headers: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _numbered(msgs: DataFrame, files: DataFrame, kind_filter: Column, number_col: str) -> DataFrame:
     """Messages of the given files, one per position, numbered from 1 in
-    file order. Copies of a message share its position; the first is kept.
-    Both windows share one partitioning and sort."""
+    file order. Copies of a message are identical rows at one position."""
     w = Window.partitionBy("path").orderBy("msg_seq")
     picked = msgs.where(kind_filter).drop("athlete_id").join(files, "path", "inner")
-    prev = F.lag("msg_seq").over(w)
-    firsts = picked.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("msg_seq"))).drop("_prev")
-    return firsts.withColumn(number_col, F.row_number().over(w))
+    return picked.dropDuplicates(["path", "msg_seq"]).withColumn(number_col, F.row_number().over(w))
 
 
 def normalize_laps(msgs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -152,9 +150,12 @@ def dedupe_activity_batch(verdicts: DataFrame, stored_activities: DataFrame) ->
     yet stored; every other accepted file is a 'duplicate'."""
     key = ["athlete_id", "activity_id"]
     stored = stored_activities.select(*key).distinct().withColumn("stored", F.lit(True))
-    w = Window.partitionBy(*key)
-    batch = accepted_files(verdicts).join(stored, key, "left").withColumn(
-        "stored", F.coalesce(F.col("stored"), F.lit(False)))
-    first = F.min("path").over(w)
-    status = F.when(~F.col("stored") & (F.col("path") == first), F.lit("imported")).otherwise(F.lit("duplicate"))
+    accepted = accepted_files(verdicts)
+    # The first path per key by a partial aggregate, not a window: many copies
+    # of one activity then never gather in one task.
+    first = accepted.groupBy(*key).agg(F.min("path").alias("_first"))
+    batch = (accepted.join(stored, key, "left").join(first, key, "inner")
+             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
+    status = (F.when(~F.col("stored") & (F.col("path") == F.col("_first")), F.lit("imported"))
+              .otherwise(F.lit("duplicate")))
     return batch.select("path", *key, "stored", status.alias("status"))
