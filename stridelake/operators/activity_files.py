@@ -31,6 +31,12 @@ KEPT_RECORD_FIELDS = ("timestamp", "heart_rate", "cadence", "distance", "power",
                       "enhanced_speed", "enhanced_altitude")
 
 
+# Merged session fields of a header, in output order.
+HEADER_FIELDS = ("start_time", "sport", "total_distance", "total_elapsed_time", "total_timer_time",
+                 "total_calories", "avg_heart_rate", "max_heart_rate", "avg_running_cadence", "total_ascent",
+                 "total_descent", "num_laps", "unknown_193", "unknown_192")
+
+
 def file_name(path: Column) -> Column:
     """The part of a path after its last '/' (linear time, no regular expression)."""
     return F.substring_index(path, "/", -1)
@@ -68,7 +74,7 @@ def activity_headers(msgs: DataFrame) -> DataFrame:
         F.coalesce(session_id, lap_id).alias("activity_id"),
         F.when(session_id.isNotNull(), F.lit("session"))
          .when(lap_id.isNotNull(), F.lit("lap")).alias("id_source"),
-        *[name for name, _ in SESSION_FIELDS], "_has_error")
+        *HEADER_FIELDS, "_has_error")
 
 
 def repeated_timestamp_files(msgs: DataFrame) -> DataFrame:
