@@ -19,6 +19,7 @@ import math
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +32,36 @@ _EPOCH = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=fp.FIT_EPOCH_UNIX)
 
 
 class _Definition:
-    __slots__ = ("kind", "unpack", "size", "fields")
+    __slots__ = ("kind", "unpack", "size", "fields", "record_dtype", "present")
 
     def __init__(self, kind, endian, field_defs, dev_size):
         self.kind = kind
-        codes, fields = [], []
+        codes, fields, names, formats, offsets = [], [], [], [], []
         known = fp.FIELDS.get(kind, {}) if kind else {}
+        offset = 1  # the record header byte precedes the fields
         for number, size, base in field_defs:
             spec = known.get(number)
             base_info = fp.BASE_TYPES.get(base)
             if spec and base_info and base_info[1] == size:
                 codes.append(base_info[0])
                 fields.append((number, spec, base_info))
+                names.append(spec[0])
+                formats.append(np.dtype(base_info[0]).newbyteorder(endian))
+                offsets.append(offset)
             else:
                 codes.append(f"{size}x")
+            offset += size
         if dev_size:
             codes.append(f"{dev_size}x")
         packed = struct.Struct(endian + "".join(codes))
         self.unpack = packed.unpack_from
         self.size = packed.size
         self.fields = fields
+        # One record (header byte plus message) as a NumPy structured type,
+        # for decoding runs of messages of this layout at once.
+        self.record_dtype = np.dtype({"names": names, "formats": formats, "offsets": offsets,
+                                      "itemsize": 1 + self.size})
+        self.present = sorted(names)
 
 
 class _Truncated(Exception):
@@ -76,7 +87,100 @@ def _value(raw, spec, base_info):
     return raw / scale - offset if (scale != 1 or offset) else float(raw)
 
 
+def _column(raw: np.ndarray, spec, base_info) -> np.ndarray:
+    """Decoded values of one field over a run of messages: float64 with NaN
+    for numbers (integers up to 32 bits are exact in float64), datetime64
+    with NaT for times, object with None for enum names."""
+    _, _, scale, offset, how = spec
+    invalid = base_info[2]
+    missing = np.isnan(raw) if invalid is None else raw == invalid
+    if how == "time":
+        values = (raw.astype("int64") + fp.FIT_EPOCH_UNIX).astype("datetime64[s]").astype("datetime64[us]")
+        values[missing] = np.datetime64("NaT")
+        return values
+    if how in ("sport", "lap_trigger"):
+        names = fp.SPORTS if how == "sport" else fp.LAP_TRIGGERS
+        values = np.array([names.get(int(v), str(int(v))) for v in raw], dtype=object)
+        values[missing] = None
+        return values
+    values = raw.astype("float64")
+    if how != "int" and (scale != 1 or offset):
+        values = values / scale - offset
+    values[missing] = np.nan
+    return values
+
+
+def decode_fit_chunks(data: bytes) -> Iterator[dict]:
+    """Like ``decode_fit``, but a run of consecutive messages of one layout
+    comes as one columnar chunk: {"n", "msg_seq", "kind", "present", "error",
+    "columns": {name: values}}."""
+    arr = np.frombuffer(data, dtype=np.uint8)
+    pending = []
+    for item in _decode(data, arr):
+        if isinstance(item, dict):
+            pending.append(item)
+            continue
+        if pending:
+            yield _rows_chunk(pending)
+            pending = []
+        yield item[1]
+    if pending:
+        yield _rows_chunk(pending)
+
+
+def _rows_chunk(rows: list[dict]) -> dict:
+    names = sorted({k for r in rows for k in r} - {"msg_seq", "kind", "present", "error"})
+    return {"n": len(rows), "msg_seq": [r["msg_seq"] for r in rows], "kind": [r["kind"] for r in rows],
+            "present": [r["present"] for r in rows], "error": [r.get("error") for r in rows],
+            "columns": {name: [r.get(name) for r in rows] for name in names}}
+
+
 def decode_fit(data: bytes) -> Iterator[dict]:
+    """Messages of the kinds the ingest names, in file order, as dicts with
+    msg_seq, kind, present and the decoded fields; a final dict with
+    ``error`` when the file is damaged."""
+    arr = np.frombuffer(data, dtype=np.uint8)
+    for item in _decode(data, arr):
+        if isinstance(item, dict):
+            yield item
+            continue
+        chunk = item[1]
+        ints = {spec[0] for kind_fields in fp.FIELDS.values() for spec in kind_fields.values() if spec[4] == "int"}
+        cols = {name: list(values) for name, values in chunk["columns"].items()}
+        for i in range(chunk["n"]):
+            row = {name: _plain(values[i], name in ints) for name, values in cols.items()}
+            row.update(msg_seq=chunk["msg_seq"][i], kind=chunk["kind"], present=list(chunk["present"]), error=None)
+            yield row
+
+
+def _plain(value, integer: bool = False):
+    if value is None:
+        return None
+    if isinstance(value, np.datetime64):
+        return None if np.isnat(value) else value.astype("datetime64[us]").item()
+    if isinstance(value, (float, np.floating)):
+        if math.isnan(value):
+            return None
+        return int(value) if integer else float(value)
+    return value.item() if isinstance(value, np.generic) else value
+
+
+def _run_length(arr: np.ndarray, start: int, stride: int, head: int, most: int) -> int:
+    """How many consecutive records from ``start`` carry header byte ``head``,
+    checking growing blocks so the work stays proportional to the run."""
+    run, block = 0, 64
+    while run < most:
+        limit = min(most - run, block)
+        first = start + run * stride
+        same = arr[first: first + limit * stride: stride] == head
+        if not same.all():
+            return run + int(np.argmin(same))
+        run += limit
+        block *= 4
+    return run
+
+
+def _decode(data: bytes, arr: np.ndarray) -> Iterator[object]:
     """Messages of the kinds the ingest names, in file order, as dicts with
     msg_seq, kind, present and the decoded fields; a final dict with
     ``error`` when the file is damaged."""
@@ -127,6 +231,28 @@ def decode_fit(data: bytes) -> Iterator[dict]:
                 continue
             else:
                 local, compressed = head & 0x0F, None
+                definition = definitions.get(local)
+                if definition is not None and definition.kind is not None:
+                    stride = definition.size + 1
+                    start = pos - 1
+                    most = (available - start) // stride
+                    if most >= 2:
+                        run = _run_length(arr, start, stride, head, most)
+                        if run >= 2:
+                            records = np.frombuffer(data, dtype=definition.record_dtype, count=run, offset=start)
+                            columns = {spec[0]: _column(records[spec[0]], spec, base_info)
+                                       for _, spec, base_info in definition.fields}
+                            for number, spec, base_info in definition.fields:
+                                if number == fp.TIMESTAMP_FIELD:
+                                    valid = records[spec[0]][records[spec[0]] != base_info[2]]
+                                    if len(valid):
+                                        last_ts = int(valid[-1])
+                            yield ("chunk", {"n": run, "msg_seq": list(range(seq, seq + run)),
+                                             "kind": definition.kind, "present": definition.present,
+                                             "error": None, "columns": columns})
+                            seq += run
+                            pos = start + run * stride
+                            continue
             definition = definitions.get(local)
             if definition is None:
                 raise ValueError(f"data message of undefined local type {local}")
@@ -158,32 +284,63 @@ def decode_fit(data: bytes) -> Iterator[dict]:
         yield {"msg_seq": seq, "kind": None, "present": [], "error": "file CRC mismatch"}
 
 
-_PANDAS_TYPES = {"long": "Int64", "int": "Int32", "double": "float64", "timestamp_ntz": "datetime64[us]"}
-
-
-def _typed(rows: list[dict], path: str, athlete_id) -> pd.DataFrame:
-    """The decoded rows of one file as a frame with one typed column per field."""
-    out = {}
-    n = len(rows)
-    for field in schemas.FIT_MESSAGES.fields:
+def file_frame(data: bytes, path: str, athlete_id) -> pd.DataFrame | None:
+    """The decoded messages of one file as a frame in the message-table
+    layout: one preallocated typed array per column, filled chunk by chunk."""
+    chunks = [c for c in decode_fit_chunks(data) if c["n"]]
+    if not chunks:
+        return None
+    starts = np.cumsum([0] + [c["n"] for c in chunks])
+    total = int(starts[-1])
+    out = {"athlete_id": pd.array([athlete_id] * total, dtype="Int64"),
+           "path": np.array([path] * total, dtype=object)}
+    for field in schemas.FIT_MESSAGES.fields[2:]:
         name, kind = field.name, field.dataType.simpleString()
-        if name == "path":
-            out[name] = pd.Series([path] * n, dtype=object)
-        elif name == "athlete_id":
-            out[name] = pd.Series([athlete_id] * n, dtype="Int64")
-        elif kind in _PANDAS_TYPES:
-            out[name] = pd.Series([r.get(name) for r in rows], dtype=_PANDAS_TYPES[kind])
+        pieces = []
+        for chunk, lo in zip(chunks, starts[:-1]):
+            n = chunk["n"]
+            if name in ("msg_seq", "kind", "present", "error"):
+                value = chunk[name]
+                whole = isinstance(value, list) and (name != "present" or isinstance(value[0], list))
+                pieces.append((int(lo), n, value if whole else [value] * n))
+            elif name in chunk["columns"]:
+                pieces.append((int(lo), n, chunk["columns"][name]))
+        if kind in ("double", "int", "bigint"):
+            column = np.full(total, np.nan)
+            for lo, n, values in pieces:
+                column[lo:lo + n] = np.array(values, dtype="float64")
+            if kind == "double":
+                out[name] = column
+            else:
+                missing = np.isnan(column)
+                out[name] = pd.arrays.IntegerArray(
+                    np.where(missing, 0, column).astype("int32" if kind == "int" else "int64"), missing)
+        elif kind == "timestamp_ntz":
+            column = np.full(total, np.datetime64("NaT"), dtype="datetime64[us]")
+            for lo, n, values in pieces:
+                column[lo:lo + n] = np.array(values, dtype="datetime64[us]")
+            out[name] = column
         else:
-            out[name] = pd.Series([r.get(name) for r in rows], dtype=object)
-    return pd.DataFrame(out)
+            column = np.empty(total, dtype=object)
+            for lo, n, values in pieces:
+                column[lo:lo + n] = values if isinstance(values, np.ndarray) else _object_array(values)
+            out[name] = column
+    return pd.DataFrame(out)[COLUMNS]
+
+
+def _object_array(values: list) -> np.ndarray:
+    arr = np.empty(len(values), dtype=object)
+    for i, v in enumerate(values):
+        arr[i] = v
+    return arr
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, athlete_id, content in zip(batch["path"], batch["athlete_id"], batch["content"]):
-            rows = list(decode_fit(bytes(content)))
-            if rows:
-                yield _typed(rows, path, None if pd.isna(athlete_id) else int(athlete_id))
+            frame = file_frame(bytes(content), path, None if pd.isna(athlete_id) else int(athlete_id))
+            if frame is not None:
+                yield frame
 
 
 def landed_fit_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import os
 import struct
 import tempfile
 
+import pytest
+
 from stridelake.sources import fit_profile as fp
 from stridelake.sources.fit import decode_fit, decode_fit_files
 
@@ -77,3 +79,20 @@ def test_spark_job_reads_landing_folder(spark):
     rows = decode_fit_files(spark, root).collect()
     assert {r["path"] for r in rows} == {"landing/fit/athlete_id=42/2025/03/1_ACTIVITY.fit"}
     assert len(rows) == 4 and {r["athlete_id"] for r in rows} == {42}
+
+
+def test_long_runs_in_both_byte_orders():
+    for big in (False, True):
+        fmt = ">" if big else "<"
+        body = definition(3, 20, [(253, 4, 0x86), (3, 1, 0x02), (73, 4, 0x86), (78, 4, 0x86)], big=big)
+        for i in range(1000):
+            hr = 0xFF if i % 7 == 0 else 100 + i % 50
+            body += bytes([0x03]) + struct.pack(fmt + "IBII", T0 + i, hr, 3000 + i, (1300 + 500) * 5 + i)
+        rows = list(decode_fit(fit_file(body)))
+        assert len(rows) == 1000 and [r["msg_seq"] for r in rows] == list(range(1000))
+        for i in (0, 1, 63, 64, 65, 500, 999):
+            r = rows[i]
+            assert r["heart_rate"] == (None if i % 7 == 0 else 100 + i % 50)
+            assert r["enhanced_speed"] == pytest.approx((3000 + i) / 1000)
+            assert r["enhanced_altitude"] == pytest.approx(1300 + i / 5)
+            assert r["timestamp"] == dt.datetime(1989, 12, 31) + dt.timedelta(seconds=T0 + i)
