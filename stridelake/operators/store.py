@@ -79,6 +79,7 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     logged in ``ingest_log`` and rejected files are quarantined."""
     now = now or run_timestamp()
     shared_dir(spark)
+    store.create_tables(spark)
     batch = ActivityBatch.of(messages)
     # One row per file, materialised: the decisions must not change while the store grows.
     outcomes = file_outcomes(batch, store.read(spark, "activity_store")).checkpoint(eager=True)
@@ -154,6 +155,7 @@ def append_new_sleep(spark: SparkSession, sleep_files: DataFrame, store: Trainin
     """Append the newly landed nights; stored nights are never updated."""
     now = now or run_timestamp()
     shared_dir(spark)
+    store.create_tables(spark)
     checked = sl.checked_documents(sleep_files)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         F.lit("sleep").alias("source"), "path", "athlete_id", "reason")

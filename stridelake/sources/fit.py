@@ -7,7 +7,9 @@ Spark already skips names starting with '_' or '.') and decoded by
 at a time, yielding one Arrow batch per file. The decoder follows the public
 FIT protocol: normal and compressed-timestamp record headers, both byte
 orders, developer fields (skipped), invalid-value markers, scale and offset,
-and the file CRC. A file that cannot be read to its end yields the messages
+and the file CRC. Consecutive data messages of one layout are decoded as a
+block with a NumPy structured type; each file becomes one column-wise
+frame. A file that cannot be read to its end yields the messages
 before the fault and then one row carrying the error; a file whose header is
 not a FIT header yields only the error row.
 """

@@ -86,6 +86,15 @@ class TrainingStore:
             out = part if out is None else out.unionByName(part)
         return out
 
+    STORE_TABLES = ("activity_store", "sample_store", "lap_store", "sleep_store", "quarantine", "ingest_log")
+
+    def create_tables(self, spark: SparkSession) -> None:
+        """Create every store table that does not exist yet, empty, with its
+        declared schema; existing tables are left as they are."""
+        for name in self.STORE_TABLES:
+            if not path_exists(spark, os.path.join(self.root, name)):
+                self.append(empty_frame(spark, schemas.TABLES[name]), name)
+
     def read_appended(self, spark: SparkSession, name: str) -> DataFrame:
         """Only the rows this store appended, without the earlier snapshot."""
         own = os.path.join(self.root, name)

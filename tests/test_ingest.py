@@ -182,3 +182,14 @@ def test_sleep_validation_and_merge(spark):
     assert new[dt.date(2025, 3, 5)]["total_sleep_seconds"] == 26000
     assert store.append_new_sleep(spark, files, st).count() == 0
     assert st.read(spark, "sleep_store").count() == 2
+
+
+def test_create_tables_is_idempotent(spark):
+    st = TrainingStore(tempfile.mkdtemp(prefix="store-"))
+    st.create_tables(spark)
+    for name in TrainingStore.STORE_TABLES:
+        assert st.read(spark, name).count() == 0
+        assert st.read(spark, name).schema == schemas.TABLES[name]
+    st.append(st.read(spark, "sleep_store").limit(0), "sleep_store")
+    st.create_tables(spark)
+    assert st.read(spark, "activity_store").columns == [f.name for f in schemas.ACTIVITY_STORE.fields]
