@@ -187,8 +187,8 @@ def ingest_summary(fit_files: DataFrame, messages: DataFrame, stored_activities:
     """
     picked = af.discover_activity_files(fit_files).select("path")
     batch = ActivityBatch.of(messages.join(picked, "path", "left_semi"))
-    decisions = af.dedupe_activity_batch(batch.verdicts, stored_activities).select("path", "status")
-    activity = (picked.join(decisions, "path", "left")
+    per_file = file_outcomes(batch, stored_activities).select("path", "status")
+    activity = (picked.join(per_file, "path", "left")
                 .select(F.lit("activity").alias("source"), "path",
                         F.coalesce(F.col("status"), F.lit("rejected")).alias("status")))
     checked = sl.checked_documents(sleep_files)
