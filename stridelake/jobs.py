@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import activity_files as af
-from stridelake.operators import load, reports, store, volume
+from stridelake.operators import (distribution, forecast, laps, load, personal, quality, recovery, reports, store,
+                                  volume)
+from stridelake.plans.dashboard import dashboard_refresh as refresh
 from stridelake.session import scratch_path
 from stridelake.sources import sleep as sl
 from stridelake.sources.tables import TrainingStore, read_table
+from stridelake.streaming import ingest, stress, validation
+from stridelake.streaming import volume as svolume
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -210,23 +214,19 @@ def ingest_summary(spark, tables_dir):
 # Checks
 
 def late_arrivals(spark, tables_dir, late_after_hours=72.0):
-    from stridelake.operators import quality
     headers = af.activity_headers(_t(spark, tables_dir, "fit_messages"))
     return quality.late_arrivals(_t(spark, tables_dir, "fit_files"), headers, late_after_hours)
 
 
 def activity_totals_check(spark, tables_dir):
-    from stridelake.operators import quality
     return quality.activity_totals_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
 
 
 def orphan_samples_check(spark, tables_dir):
-    from stridelake.operators import quality
     return quality.orphan_samples_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
 
 
 def sample_rate_check(spark, tables_dir):
-    from stridelake.operators import quality
     return quality.sample_rate_check(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
 
 
@@ -237,77 +237,64 @@ def _daily(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
 
 
 def load_vs_recovery(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
-    from stridelake.operators import recovery
     return recovery.load_vs_recovery(_daily(spark, tables_dir, lo, hi), _t(spark, tables_dir, "sleep_store"))
 
 
 def weekly_recovery(spark, tables_dir):
-    from stridelake.operators import recovery
     return recovery.weekly_recovery(_t(spark, tables_dir, "sleep_store"))
 
 
 def load_recovery_correlation(spark, tables_dir):
-    from stridelake.operators import recovery
     return recovery.load_recovery_correlation(load_vs_recovery(spark, tables_dir))
 
 
 def fitness_fatigue(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
-    from stridelake.operators import recovery
     return recovery.fitness_fatigue(_daily(spark, tables_dir, lo, hi), hi)
 
 
 # Personal zones
 
 def athlete_zones(spark, tables_dir):
-    from stridelake.operators import personal
     return personal.athlete_zones(_t(spark, tables_dir, "athletes"))
 
 
 def personal_time_in_zones(spark, tables_dir):
-    from stridelake.operators import personal
     return personal.personal_time_in_zones(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
                                            _t(spark, tables_dir, "sample_store"))
 
 
 def personal_daily_stress(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
-    from stridelake.operators import personal
     return personal.personal_daily_stress(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
                                           _t(spark, tables_dir, "sample_store"), lo, hi)
 
 
 def personal_weekly_zone_volume(spark, tables_dir, as_of=volume.DEFAULT_AS_OF):
-    from stridelake.operators import personal
     return personal.personal_weekly_zone_volume(_t(spark, tables_dir, "athletes"),
                                                 _t(spark, tables_dir, "activity_store"),
                                                 _t(spark, tables_dir, "sample_store"), as_of)
 
 
 def rpe_rescaled_multipliers(spark, tables_dir):
-    from stridelake.operators import personal
     return personal.rpe_rescaled_multipliers(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"))
 
 
 # Distributions
 
 def activity_hr_percentiles(spark, tables_dir):
-    from stridelake.operators import distribution
     return distribution.activity_hr_percentiles(_t(spark, tables_dir, "activity_store"),
                                                 _t(spark, tables_dir, "sample_store"))
 
 
 def athlete_hr_profile(spark, tables_dir):
-    from stridelake.operators import distribution
     return distribution.athlete_hr_profile(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
 
 
 def recovery_model(spark, tables_dir, split="2025-09-01"):
-    from stridelake.operators import forecast
     return forecast.recovery_model(_t(spark, tables_dir, "sleep_store"), _daily(spark, tables_dir, load.DEFAULT_LO, None),
                                    split)
 
 
 def dashboard_refresh(spark, tables_dir, preset="this_month", as_of=reports.DEFAULT_AS_OF):
-    from stridelake.plans.dashboard import dashboard_refresh as refresh
     return refresh(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), preset,
                    as_of).as_long_table()
 
@@ -320,27 +307,23 @@ def _state(spark, state_dir, label):
 
 def streaming_daily_stress(spark, tables_dir, state_dir=None, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
     """Reads sample_store as a stream; the state folder makes later calls incremental."""
-    from stridelake.streaming import stress
     return stress.streaming_daily_stress(spark, f"{tables_dir}/sample_store.parquet",
                                          _t(spark, tables_dir, "activity_store"),
                                          _state(spark, state_dir, "stream-stress"), lo, hi)
 
 
 def streaming_weekly_zone_volume(spark, tables_dir, state_dir=None, as_of=volume.DEFAULT_AS_OF):
-    from stridelake.streaming import volume as svolume
     return svolume.streaming_weekly_zone_volume(spark, f"{tables_dir}/sample_store.parquet",
                                                 _t(spark, tables_dir, "activity_store"),
                                                 _state(spark, state_dir, "stream-volume"), as_of)
 
 
 def streaming_file_validation(spark, tables_dir, state_dir=None):
-    from stridelake.streaming import validation
     return validation.streaming_file_validation(spark, f"{tables_dir}/fit_messages.parquet",
                                                 _state(spark, state_dir, "stream-validation"))
 
 
 def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):
-    from stridelake.streaming import ingest
     target = _store(spark, tables_dir, store_root)
     return ingest.incremental_ingest(spark, f"{tables_dir}/fit_files.parquet", f"{tables_dir}/fit_messages.parquet",
                                      f"{tables_dir}/sleep_files.parquet", target,
@@ -348,5 +331,4 @@ def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):
 
 
 def lap_splits(spark, tables_dir):
-    from stridelake.operators import laps
     return laps.lap_splits_of_messages(_t(spark, tables_dir, "fit_messages"))
