@@ -151,7 +151,7 @@ def activity_headers(spark, tables_dir):
 
 
 def validate_activity_files(spark, tables_dir):
-    return store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages")).verdicts
+    return store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages"), materialize=False).verdicts
 
 
 def normalize_activities(spark, tables_dir):
@@ -160,12 +160,12 @@ def normalize_activities(spark, tables_dir):
 
 
 def normalize_laps(spark, tables_dir):
-    batch = store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages"))
+    batch = store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages"), materialize=False)
     return af.normalize_laps(batch.messages, batch.verdicts)
 
 
 def normalize_records(spark, tables_dir):
-    batch = store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages"))
+    batch = store.ActivityBatch.of(_t(spark, tables_dir, "fit_messages"), materialize=False)
     return af.normalize_records(batch.messages, batch.verdicts)
 
 

@@ -119,17 +119,23 @@ def normalize_activities(headers: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.col("unknown_193").alias("workout_rpe"), F.col("unknown_192").alias("workout_feel"))
 
 
-def _numbered(msgs: DataFrame, files: DataFrame, kind_filter: Column, number_col: str) -> DataFrame:
-    """Messages of the given files, one per position, numbered from 1 in
-    file order. Copies of a message are identical rows at one position."""
+def _numbered(msgs: DataFrame, files: DataFrame, kind_filter: Column, columns: list[str],
+              number_col: str) -> DataFrame:
+    """Messages of the given files, one per position, numbered from 1 in file
+    order. Copies of a message are identical rows at one position; a
+    ``distinct`` over the projected columns (a hash aggregate, combined
+    map-side) keeps one before the per-file window."""
     w = Window.partitionBy("path").orderBy("msg_seq")
-    picked = msgs.where(kind_filter).drop("athlete_id").join(files, "path", "inner")
-    return picked.dropDuplicates(["path", "msg_seq"]).withColumn(number_col, F.row_number().over(w))
+    picked = (msgs.where(kind_filter).select("path", "msg_seq", *columns).distinct()
+              .join(files, "path", "inner"))
+    return picked.withColumn(number_col, F.row_number().over(w))
 
 
 def normalize_laps(msgs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Numbered laps of accepted files, stamped with the file's activity id."""
-    laps = _numbered(msgs, accepted_files(verdicts), F.col("kind") == "lap", "lap_number")
+    fields = ["start_time", "total_distance", "total_elapsed_time", "total_timer_time", "avg_heart_rate",
+              "max_heart_rate", "total_calories", "lap_trigger"]
+    laps = _numbered(msgs, accepted_files(verdicts), F.col("kind") == "lap", fields, "lap_number")
     return laps.select(
         F.col("path").alias("source_path"), "athlete_id", "activity_id", "lap_number",
         F.col("start_time").alias("start_time_gmt"), F.col("total_distance").alias("distance_m"),
@@ -143,25 +149,33 @@ def normalize_records(msgs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Numbered samples of accepted files; a record carrying none of the kept
     fields is dropped before numbering (a carried NULL still counts)."""
     kept = F.arrays_overlap(F.col("present"), F.array(*[F.lit(n) for n in KEPT_RECORD_FIELDS]))
-    records = _numbered(msgs, accepted_files(verdicts),
-                        (F.col("kind") == "record") & F.coalesce(kept, F.lit(False)), "record_number")
+    records = _numbered(msgs, accepted_files(verdicts), (F.col("kind") == "record") & F.coalesce(kept, F.lit(False)),
+                        list(KEPT_RECORD_FIELDS), "record_number")
     return records.select(
         F.col("path").alias("source_path"), "athlete_id", "activity_id", "timestamp",
         "record_number", "heart_rate", "cadence", "power", "distance",
         F.col("enhanced_speed").alias("speed"), F.col("enhanced_altitude").alias("altitude"))
 
 
-def dedupe_activity_batch(verdicts: DataFrame, stored_activities: DataFrame) -> DataFrame:
-    """'imported' for the smallest path (byte order) of each activity key not
-    yet stored; every other accepted file is a 'duplicate'."""
+def file_outcomes(verdicts: DataFrame, stored_activities: DataFrame) -> DataFrame:
+    """Every file's outcome: 'rejected' (with its reason) when validation
+    rejects it; else 'imported' for the smallest path (byte order) of each
+    activity key not yet stored, and 'duplicate' for every other file. Only
+    the key decides, never content."""
     key = ["athlete_id", "activity_id"]
     stored = stored_activities.select(*key).distinct().withColumn("stored", F.lit(True))
-    accepted = accepted_files(verdicts)
     # The first path per key by a partial aggregate, not a window: many copies
     # of one activity then never gather in one task.
-    first = accepted.groupBy(*key).agg(F.min("path").alias("_first"))
-    batch = (accepted.join(stored, key, "left").join(first, key, "inner")
-             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
-    status = (F.when(~F.col("stored") & (F.col("path") == F.col("_first")), F.lit("imported"))
+    first = accepted_files(verdicts).groupBy(*key).agg(F.min("path").alias("_first"))
+    joined = (verdicts.join(stored, key, "left").join(first, key, "left")
+              .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
+    status = (F.when(F.col("status") == "rejected", F.lit("rejected"))
+              .when(~F.col("stored") & (F.col("path") == F.col("_first")), F.lit("imported"))
               .otherwise(F.lit("duplicate")))
-    return batch.select("path", *key, "stored", status.alias("status"))
+    return joined.select("path", *key, "stored", status.alias("status"), "reason")
+
+
+def dedupe_activity_batch(verdicts: DataFrame, stored_activities: DataFrame) -> DataFrame:
+    """'imported' or 'duplicate' for every accepted file."""
+    return (file_outcomes(verdicts, stored_activities).where(F.col("status") != "rejected")
+            .select("path", "athlete_id", "activity_id", "stored", "status"))

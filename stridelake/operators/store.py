@@ -39,25 +39,37 @@ def _ts(value: dt.datetime):
 
 @dataclass
 class ActivityBatch:
-    """All per-file results of one batch of decoded messages."""
+    """All per-file results of one batch of decoded messages.
+
+    With ``materialize`` (the default) the per-file table (merged header,
+    status and reason; one row per file) is built once and checkpointed to
+    the shared folder, and every later step (duplicate check, normalisation,
+    numbering) reads it instead of re-aggregating the message table. Jobs
+    that use the verdicts only once skip the checkpoint.
+    """
 
     messages: DataFrame
     headers: DataFrame
     verdicts: DataFrame
 
     @classmethod
-    def of(cls, messages: DataFrame) -> "ActivityBatch":
+    def of(cls, messages: DataFrame, materialize: bool = True) -> "ActivityBatch":
         headers = af.activity_headers(messages)
-        return cls(messages, headers, af.validate_activity_files(messages, headers))
+        verdicts = af.validate_activity_files(messages, headers)
+        if not materialize:
+            return cls(messages, headers, verdicts)
+        shared_dir(messages.sparkSession)
+        per_file = (headers.drop("athlete_id", "activity_id").join(verdicts, "path", "inner")
+                    .checkpoint(eager=True))
+        header_cols = [c for c in headers.columns]
+        verdict_cols = [c for c in verdicts.columns]
+        return cls(messages, per_file.select(*header_cols), per_file.select(*verdict_cols))
 
 
 def file_outcomes(batch: ActivityBatch, stored_activities: DataFrame) -> DataFrame:
     """One row per file of the batch: 'imported', 'duplicate' or 'rejected' (with its reason)."""
-    decisions = af.dedupe_activity_batch(batch.verdicts, stored_activities).select("path", "status")
-    return (batch.verdicts.select("path", "athlete_id", "activity_id", "reason")
-            .join(decisions, "path", "left")
-            .select("path", "athlete_id", "activity_id",
-                    F.coalesce(F.col("status"), F.lit("rejected")).alias("status"), "reason"))
+    return af.file_outcomes(batch.verdicts, stored_activities).select(
+        "path", "athlete_id", "activity_id", "status", "reason")
 
 
 def _log(store: TrainingStore, outcomes: DataFrame, source: str, now: dt.datetime) -> None:
