@@ -122,3 +122,13 @@ def test_incremental_ingest_restart_equals_one_batch_run(spark, sf001):
     assert sorted((r["source"], r["athlete_id"], r["item_key"]) for r in got.collect()) == keys
     again = ingest.incremental_ingest(spark, fit_path, msg_dir, sleep_dir, target, state)
     assert again.count() == got.count()
+
+
+@pytest.mark.parametrize("streamed, batch", [("streaming_daily_stress", "daily_stress"),
+                                             ("streaming_weekly_zone_volume", "weekly_zone_volume"),
+                                             ("streaming_file_validation", "validate_activity_files")])
+def test_streams_equal_batch_on_odd_tables(spark, data_root, streamed, batch):
+    from stridelake import jobs
+    tables = os.path.join(data_root, "odd")
+    expected = getattr(jobs, batch)(spark, tables)
+    assert _rows(getattr(jobs, streamed)(spark, tables), expected.columns) == _rows(expected)
