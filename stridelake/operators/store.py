@@ -168,7 +168,8 @@ def append_new_sleep(spark: SparkSession, sleep_files: DataFrame, store: Trainin
     now = now or run_timestamp()
     shared_dir(spark)
     store.create_tables(spark)
-    checked = sl.checked_documents(sleep_files)
+    # Parsed once: rejections, new nights and the outcome log all read it.
+    checked = sl.checked_documents(sleep_files).checkpoint(eager=True)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         F.lit("sleep").alias("source"), "path", "athlete_id", "reason")
     _quarantine(store, spark, rejected, now)
@@ -203,7 +204,7 @@ def ingest_summary(fit_files: DataFrame, messages: DataFrame, stored_activities:
     activity = (picked.join(per_file, "path", "left")
                 .select(F.lit("activity").alias("source"), "path",
                         F.coalesce(F.col("status"), F.lit("rejected")).alias("status")))
-    checked = sl.checked_documents(sleep_files)
+    checked = sl.checked_documents(sleep_files).checkpoint(eager=True)
     winners = new_nights(checked, stored_sleep).select(F.col("source_path").alias("path"),
                                                        F.lit(True).alias("_won"))
     sleep = (checked.select("path", "reason").join(winners, "path", "left")

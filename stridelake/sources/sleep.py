@@ -38,8 +38,25 @@ def _reason():
 
 
 def checked_documents(sleep_files: DataFrame) -> DataFrame:
-    """Every candidate document, parsed, with its rejection reason (NULL when accepted)."""
-    return _parsed(sleep_documents(sleep_files)).withColumn("reason", _reason())
+    """Every candidate document, parsed once, as a compact row: path,
+    athlete_id, rejection reason (NULL when accepted), and for accepted
+    documents the night's date and measures."""
+    parsed = _parsed(sleep_documents(sleep_files)).withColumn("reason", _reason())
+    dto = F.col("_dto")
+    measures = {
+        "total_sleep_seconds": dto["sleepTimeSeconds"],
+        "deep_sleep_seconds": dto["deepSleepSeconds"],
+        "light_sleep_seconds": dto["lightSleepSeconds"],
+        "rem_sleep_seconds": dto["remSleepSeconds"],
+        "awake_sleep_seconds": dto["awakeSleepSeconds"],
+        "avg_sleep_stress": dto["avgSleepStress"],
+        "overall_score": dto["sleepScores"]["overall"]["value"],
+        "avg_overnight_hrv": F.col("_doc.avgOvernightHrv"),
+        "resting_heart_rate": F.col("_doc.restingHeartRate"),
+    }
+    accepted = F.col("reason").isNull()
+    return parsed.select("path", "athlete_id", "reason", F.when(accepted, F.col("sleep_id")).alias("sleep_id"),
+                         *[F.when(accepted, value).alias(name) for name, value in measures.items()])
 
 
 def validate_sleep_files(sleep_files: DataFrame) -> DataFrame:
@@ -49,19 +66,13 @@ def validate_sleep_files(sleep_files: DataFrame) -> DataFrame:
                           "reason")
 
 
+NIGHT_COLUMNS = ["path", "athlete_id", "sleep_id", "total_sleep_seconds", "deep_sleep_seconds",
+                 "light_sleep_seconds", "rem_sleep_seconds", "awake_sleep_seconds", "avg_sleep_stress",
+                 "overall_score", "avg_overnight_hrv", "resting_heart_rate"]
+
+
 def nights_of(checked: DataFrame) -> DataFrame:
-    dto = F.col("_dto")
-    return checked.where(F.col("reason").isNull()).select(
-        "path", "athlete_id", "sleep_id",
-        dto["sleepTimeSeconds"].alias("total_sleep_seconds"),
-        dto["deepSleepSeconds"].alias("deep_sleep_seconds"),
-        dto["lightSleepSeconds"].alias("light_sleep_seconds"),
-        dto["remSleepSeconds"].alias("rem_sleep_seconds"),
-        dto["awakeSleepSeconds"].alias("awake_sleep_seconds"),
-        dto["avgSleepStress"].alias("avg_sleep_stress"),
-        dto["sleepScores"]["overall"]["value"].alias("overall_score"),
-        F.col("_doc.avgOvernightHrv").alias("avg_overnight_hrv"),
-        F.col("_doc.restingHeartRate").alias("resting_heart_rate"))
+    return checked.where(F.col("reason").isNull()).select(*NIGHT_COLUMNS)
 
 
 def parse_sleep_files(sleep_files: DataFrame) -> DataFrame:
