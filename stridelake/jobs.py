@@ -244,6 +244,10 @@ def weekly_recovery(spark, tables_dir):
     return recovery.weekly_recovery(_t(spark, tables_dir, "sleep_store"))
 
 
+def weekly_load_vs_recovery(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    return recovery.weekly_load_vs_recovery(weekly_load(spark, tables_dir, lo, hi), weekly_recovery(spark, tables_dir))
+
+
 def load_recovery_correlation(spark, tables_dir):
     return recovery.load_recovery_correlation(load_vs_recovery(spark, tables_dir))
 
