@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 PRESETS = ("this_week", "last_week", "this_month", "last_month", "year_to_date")
 
@@ -31,3 +34,11 @@ def period_bounds(preset: str, as_of: str | dt.date) -> tuple[dt.date, dt.date]:
     if preset == "year_to_date":
         return today.replace(month=1, day=1), today
     raise ValueError(f"unknown period preset {preset!r}")
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal parsed from text, so no time zone of the
+    driver process or the session can shift it."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from stridelake.functions import effort
 from stridelake.functions.ids import activity_id_between, month_between
-from stridelake.functions.periods import as_date
+from stridelake.functions.periods import as_date, ntz_literal
 from stridelake.functions.zones import HR_EDGES, ZONE_WEIGHTS, ZONES, hr_zone, zone_count
 
 KEY = ["athlete_id", "activity_id"]
@@ -27,11 +27,9 @@ def start_in_range(start: Column, lo: str | dt.date, hi: str | dt.date | None) -
     """The start's date lies in [lo, hi] (no upper bound when ``hi`` is None).
     Written as a range on the raw timestamp so that it reaches the Parquet
     scan as a pushed filter."""
-    lo_ts = dt.datetime.combine(as_date(lo), dt.time())
-    cond = start >= F.lit(lo_ts).cast("timestamp_ntz")
+    cond = start >= ntz_literal(as_date(lo))
     if hi is not None:
-        hi_ts = dt.datetime.combine(as_date(hi) + dt.timedelta(days=1), dt.time())
-        cond = cond & (start < F.lit(hi_ts).cast("timestamp_ntz"))
+        cond = cond & (start < ntz_literal(as_date(hi) + dt.timedelta(days=1)))
     return cond
 
 

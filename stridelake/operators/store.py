@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stridelake import schemas
 from stridelake.operators import activity_files as af
+from stridelake.functions.periods import ntz_literal
 from stridelake.session import shared_dir
 from stridelake.sources import sleep as sl
 from stridelake.sources.tables import TrainingStore
@@ -34,7 +35,7 @@ def run_timestamp() -> dt.datetime:
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 @dataclass

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridelake.functions.ids import activity_id_between, month_between
-from stridelake.functions.periods import as_date
+from stridelake.functions.periods import as_date, ntz_literal
 from stridelake.functions.zones import SPEED_EDGES, ZONES, speed_kmh, speed_zone, speed_zone_label
 
 KEY = ["athlete_id", "activity_id"]
@@ -33,7 +33,7 @@ def running_activities(activities: DataFrame, cutoff: dt.date | None) -> DataFra
     """Keys of activities with sport exactly 'running' and a start, from ``cutoff`` on."""
     cond = (F.col("sport") == "running") & F.col("start_time_gmt").isNotNull()
     if cutoff is not None:
-        cond = cond & (F.col("start_time_gmt") >= F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col("start_time_gmt") >= ntz_literal(cutoff))
     return activities.where(cond).select(*KEY)
 
 

@@ -85,3 +85,17 @@ def test_month_partitioned_samples_are_pruned(spark, sf001, tmp_path):
         assert "PartitionFilters: [isnotnull(activity_month" in plan_of(partitioned)
         flat = getattr(jobs, name)(spark, sf001, *args)
         assert sorted(map(tuple, partitioned.collect())) == sorted(map(tuple, flat.collect()))
+
+
+@pytest.mark.parametrize("name", ["daily_stress", "activities_in_period", "distance_deltas", "late_arrivals",
+                                  "sample_rate_check"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    def rows():
+        return sorted(map(tuple, getattr(jobs, name)(spark, sf001).collect()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        far = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert far == rows()
