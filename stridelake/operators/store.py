@@ -102,9 +102,9 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     _quarantine(store, spark, rejected, now)
 
     imported = outcomes.where(F.col("status") == "imported").select("path")
+    # Built only from checkpointed per-file tables, so it stays the same while the store grows.
     new = (af.normalize_activities(batch.headers, batch.verdicts)
-           .join(imported.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
-           .checkpoint(eager=True))
+           .join(imported.withColumnRenamed("path", "source_path"), "source_path", "left_semi"))
     imported_verdicts = batch.verdicts.join(imported, "path", "left_semi")
 
     laps = af.normalize_laps(batch.messages, imported_verdicts)
