@@ -32,8 +32,11 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m stridelake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available_jobs()))
+    listing = "\n".join(f"  {name}: {(fn.__doc__ or '').strip().splitlines()[0]}"
+                        for name, fn in sorted(available_jobs().items()))
+    parser = argparse.ArgumentParser(prog="python -m stridelake", description=__doc__.splitlines()[0],
+                                     epilog="jobs:\n" + listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", choices=sorted(available_jobs()), metavar="JOB")
     parser.add_argument("tables_dir")
     parser.add_argument("--out")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
