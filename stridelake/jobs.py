@@ -72,6 +72,11 @@ def weekly_load(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
                             lo, hi)
 
 
+def training_monotony(spark, tables_dir, lo=load.DEFAULT_LO, hi=load.DEFAULT_HI):
+    """Weekly monotony (mean / sd of the week's daily stress, rest days 0) and strain per athlete."""
+    return load.training_monotony(_daily(spark, tables_dir, lo, hi))
+
+
 def activity_load(spark, tables_dir):
     """Every stored activity with its zTRIMP, NULL when it has no heart-rate sample."""
     return load.activity_load(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))

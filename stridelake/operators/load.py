@@ -141,6 +141,24 @@ def weekly_load(activities: DataFrame, samples: DataFrame,
                 F.sum("activity_stress").alias("weekly_stress")))
 
 
+def training_monotony(daily: DataFrame) -> DataFrame:
+    """Weekly monotony and strain per athlete from daily stress: over the
+    week's seven days, rest days counting as 0, monotony = mean / standard
+    deviation (population; NULL when the deviation is 0) and strain = weekly
+    stress x monotony. Rest days add nothing to the sums, so the week is one
+    aggregate over its scored days."""
+    by_week = daily.groupBy("athlete_id", F.trunc("activity_date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("training_days"),
+        F.sum("daily_stress_score").alias("weekly_stress"),
+        F.sum(F.col("daily_stress_score") * F.col("daily_stress_score")).alias("_sq"))
+    mean = F.col("weekly_stress") / F.lit(7.0)
+    sd = F.sqrt(F.greatest(F.col("_sq") / F.lit(7.0) - mean * mean, F.lit(0.0)))
+    monotony = F.when(sd > 0, mean / sd)
+    return by_week.select("athlete_id", "week_start", "training_days", "weekly_stress",
+                          mean.alias("mean_daily_stress"), sd.alias("sd_daily_stress"),
+                          monotony.alias("monotony"), (F.col("weekly_stress") * monotony).alias("strain"))
+
+
 def activity_load(activities: DataFrame, samples: DataFrame) -> DataFrame:
     """Every stored activity with its zTRIMP; NULL without a heart-rate sample."""
     loads = zone_counts(samples, include_lowest=True).select(*KEY, ztrimp_of_counts().alias("ztrimp"))

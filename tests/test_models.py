@@ -75,3 +75,22 @@ def test_report_labels_match_python_formatting(spark, sf001):
         assert r["distance_label"] == f"{k['total_km']:.2f} km"
         assert r["time_label"] == f"{k['timer_minutes']:.0f} min"
         assert r["sessions_label"] == str(k["sessions"])
+
+
+def test_training_monotony_matches_seven_day_vectors(spark, sf001):
+    import numpy as np
+    daily = {}
+    for r in jobs.daily_stress(spark, sf001).collect():
+        week = r["activity_date"] - dt.timedelta(days=r["activity_date"].weekday())
+        daily.setdefault((r["athlete_id"], week), [0.0] * 7)[r["activity_date"].weekday()] = r["daily_stress_score"]
+    got = {(r["athlete_id"], r["week_start"]): r for r in jobs.training_monotony(spark, sf001).collect()}
+    assert got.keys() == daily.keys()
+    for key, days in daily.items():
+        values = np.array(days)
+        sd = values.std()
+        row = got[key]
+        assert row["weekly_stress"] == pytest.approx(values.sum())
+        assert row["sd_daily_stress"] == pytest.approx(sd, rel=1e-6, abs=1e-9)
+        if sd > 1e-9:
+            assert row["monotony"] == pytest.approx(values.mean() / sd, rel=1e-6)
+            assert row["strain"] == pytest.approx(values.sum() * values.mean() / sd, rel=1e-6)
