@@ -1,12 +1,14 @@
 """Accept or reject activity files while their decoded messages arrive.
 
 One file's messages may be spread over several micro-batches and repeated
-rows may arrive in different ones. Two streaming aggregations keep per-file
-state that is indifferent to both: per file the smallest athlete id, whether
-any row is a decode error and the activity-id candidates (merged session
-start, first lap start), each chosen by message position; and per (file,
-record timestamp) the smallest and largest position carrying it. A copy
-repeats a position and never makes min and max differ.
+rows may arrive in different ones. A single streaming aggregation keeps
+state per (file, record timestamp) — non-record messages and records
+without a timestamp share the file's NULL-timestamp group — holding
+mergeable pieces: the smallest athlete id, whether any row is a decode
+error, the session start with its position, the first lap start with its
+position, and the smallest and largest record position. The read-out
+merges the pieces per file. Copies repeat a position, so they change none
+of these values and never make a timestamp look repeated.
 """
 
 from __future__ import annotations
@@ -21,44 +23,48 @@ from stridelake import schemas
 from stridelake.functions.ids import activity_id_of
 from stridelake.streaming.common import compact, epoch_log_sink, latest_per_key, read_stream, run_available
 
-FILE_STATE = StructType([
-    StructField("path", StringType()), StructField("athlete_id", LongType()),
-    StructField("has_error", BooleanType()), StructField("session_start", TimestampNTZType()),
-    StructField("lap_start", TimestampNTZType())])
-STAMP_STATE = StructType([
+STATE = StructType([
     StructField("path", StringType()), StructField("timestamp", TimestampNTZType()),
+    StructField("athlete_id", LongType()), StructField("has_error", BooleanType()),
+    StructField("session_seq", IntegerType()), StructField("session_start", TimestampNTZType()),
+    StructField("lap_seq", IntegerType()), StructField("lap_start", TimestampNTZType()),
     StructField("lo", IntegerType()), StructField("hi", IntegerType())])
+KEY = ["path", "timestamp"]
 
 
 def update_file_state(spark: SparkSession, messages_path: str, state_dir: str,
                       max_files_per_trigger: int | None = None, compact_after: int = 20) -> None:
     stream = read_stream(spark, messages_path, schemas.FIT_MESSAGES, max_files_per_trigger)
+    is_record = F.col("kind") == "record"
     carried = (F.col("kind") == "session") & F.array_contains("present", "start_time")
-    files = stream.groupBy("path").agg(
+    lap_seq = F.when(F.col("kind") == "lap", F.col("msg_seq"))
+    state = stream.groupBy("path", F.when(is_record, F.col("timestamp")).alias("timestamp")).agg(
         F.min("athlete_id").alias("athlete_id"),
         F.max(F.col("error").isNotNull()).alias("has_error"),
+        F.max(F.when(carried, F.col("msg_seq"))).alias("session_seq"),
         F.max_by("start_time", F.when(carried, F.col("msg_seq"))).alias("session_start"),
-        F.min_by("start_time", F.when(F.col("kind") == "lap", F.col("msg_seq"))).alias("lap_start"))
-    run_available(files, epoch_log_sink(os.path.join(state_dir, "files", "log")),
-                  os.path.join(state_dir, "files", "checkpoint"))
-    stamps = (stream.where((F.col("kind") == "record") & F.col("timestamp").isNotNull())
-              .groupBy("path", "timestamp").agg(F.min("msg_seq").alias("lo"), F.max("msg_seq").alias("hi")))
-    run_available(stamps, epoch_log_sink(os.path.join(state_dir, "stamps", "log")),
-                  os.path.join(state_dir, "stamps", "checkpoint"))
-    compact(spark, os.path.join(state_dir, "files", "log"), ["path"], FILE_STATE, min_new_epochs=compact_after)
-    compact(spark, os.path.join(state_dir, "stamps", "log"), ["path", "timestamp"], STAMP_STATE,
-            min_new_epochs=compact_after)
+        F.min(lap_seq).alias("lap_seq"),
+        F.min_by("start_time", lap_seq).alias("lap_start"),
+        F.min(F.when(is_record, F.col("msg_seq"))).alias("lo"),
+        F.max(F.when(is_record, F.col("msg_seq"))).alias("hi"))
+    log_dir = os.path.join(state_dir, "log")
+    run_available(state, epoch_log_sink(log_dir), os.path.join(state_dir, "checkpoint"))
+    compact(spark, log_dir, KEY, STATE, min_new_epochs=compact_after)
 
 
 def current_verdicts(spark: SparkSession, state_dir: str) -> DataFrame:
-    files = latest_per_key(spark, os.path.join(state_dir, "files", "log"), ["path"], FILE_STATE)
-    stamps = latest_per_key(spark, os.path.join(state_dir, "stamps", "log"), ["path", "timestamp"], STAMP_STATE)
-    repeats = stamps.where(F.col("lo") < F.col("hi")).select("path").distinct().withColumn("_repeat", F.lit(True))
+    pieces = latest_per_key(spark, os.path.join(state_dir, "log"), KEY, STATE)
+    files = pieces.groupBy("path").agg(
+        F.min("athlete_id").alias("athlete_id"),
+        F.max("has_error").alias("has_error"),
+        F.max_by("session_start", "session_seq").alias("session_start"),
+        F.min_by("lap_start", "lap_seq").alias("lap_start"),
+        F.max(F.col("timestamp").isNotNull() & (F.col("lo") < F.col("hi"))).alias("_repeat"))
     activity_id = F.coalesce(activity_id_of(F.col("session_start")), activity_id_of(F.col("lap_start")))
     reason = (F.when(F.col("has_error"), F.lit("decode_error"))
               .when(F.col("activity_id").isNull(), F.lit("no_id"))
-              .when(F.col("_repeat").isNotNull(), F.lit("repeated_timestamp")))
-    return (files.withColumn("activity_id", activity_id).join(repeats, "path", "left")
+              .when(F.col("_repeat"), F.lit("repeated_timestamp")))
+    return (files.withColumn("activity_id", activity_id)
             .select("path", "athlete_id", "activity_id",
                     F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
                     reason.alias("reason")))
