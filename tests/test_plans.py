@@ -55,7 +55,8 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["daily_stress", "weekly_zone_volume", "activity_detail", "dedupe_activity_batch",
-                                  "athlete_hr_profile"])
+                                  "athlete_hr_profile", "training_monotony", "weekly_load_vs_recovery",
+                                  "fitness_fatigue"])
 def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     def rows():
         df = getattr(jobs, name)(spark, sf001)
