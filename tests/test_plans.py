@@ -89,7 +89,8 @@ def test_month_partitioned_samples_are_pruned(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["daily_stress", "activities_in_period", "distance_deltas", "late_arrivals",
-                                  "sample_rate_check"])
+                                  "sample_rate_check", "activity_detail", "period_kpis_all_presets",
+                                  "fitness_fatigue", "validate_sleep_files"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     def rows():
         return sorted(map(tuple, getattr(jobs, name)(spark, sf001).collect()))
