@@ -3,8 +3,8 @@
 Two lines within ``e`` edits share one of the ``e + 1`` segments that the shorter
 is cut into, near the same place. So each distinct line is indexed under its
 segments, and looks up the substrings of its own that could be a segment of a
-line up to ``e`` characters shorter. Pairs that meet are compared with a
-bit-parallel edit distance that follows only the diagonals within ``e``.
+line up to ``e`` characters shorter. Pairs that meet are compared with an edit
+distance that computes only the diagonals within ``e`` and stops beyond it.
 Everything is expressed in column functions.
 """
 
@@ -29,23 +29,23 @@ def _key(k: int, length: Column, text: Column) -> Column:
     return F.xxhash64(F.lit(k), length, text)
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """The keys under which a line is indexed."""
-    length, out = F.char_length(line), []
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
+    """The keys under which a line of ``length`` characters is indexed."""
+    out = []
     for k in range(edits + 1):
         start, size = _segment(length, k, edits + 1)
         out.append(_key(k, length, F.substring(line, start + 1, size)))
     return F.array(*out)
 
 
-def lookup_keys(line: Column, edits: int) -> Column:
-    """The keys under which lines within ``edits``, as long as ``line`` or shorter, may be indexed.
+def lookup_keys(line: Column, length: Column, edits: int) -> Column:
+    """The keys under which lines within ``edits``, of ``length`` characters as ``line`` or shorter, may be indexed.
 
     With ``k`` segments before it and ``edits - k`` after it, a segment that is
     free of edits can have moved by at most ``k`` from the left and, seen from
     the right end, by at most ``edits - k``.
     """
-    length, out = F.char_length(line), []
+    out = []
     for shorter in range(edits + 1):
         other = length - shorter
         for k in range(edits + 1):
@@ -56,49 +56,17 @@ def lookup_keys(line: Column, edits: int) -> Column:
     return F.array_compact(F.array(*out))
 
 
-def within_edits(a: str, b: str, edits: int) -> Column:
-    """Whether columns ``a`` and ``b``, arrays of characters, are within ``edits`` insertions, deletions or substitutions.
+def odd_letters(line: Column) -> Column:
+    """One bit for each letter a to z: whether ``line`` has an odd number of them.
 
-    For each number of errors, a word of ``2 * edits + 1`` bits holds the
-    diagonals that can be reached with it; all words lie side by side in one
-    number, which every character of ``b`` moves on.
+    An edit changes at most two of the bits, so lines within ``e`` edits differ
+    in at most ``2 * e``.
     """
-    width = 2 * edits + 1
-    full = (1 << width) - 1
-
-    def word(state: Column, errors: int) -> Column:
-        return F.shiftright(state, width * errors).bitwiseAND(F.lit(full))
-
-    def joined(words: list[Column]) -> Column:
-        out = words[0]
-        for errors, w in enumerate(words[1:], 1):
-            out = out.bitwiseOR(F.shiftleft(w, width * errors))
-        return out
-
-    first = [1 << edits]
-    for _ in range(edits):
-        first.append((first[-1] | first[-1] << 1) & full)
-    start = sum(w << width * errors for errors, w in enumerate(first))
-
-    def equal(char: Column, i: Column) -> Column:
-        """The diagonals on which the next characters agree."""
-        out = F.lit(0).cast("long")
-        for d in range(width):
-            out = out + F.when(F.get(a, i + (d - edits)) == char, F.lit(1 << d)).otherwise(F.lit(0))
-        return out
-
-    def step(state: Column, same: Column) -> Column:
-        words = [word(state, 0).bitwiseAND(same)]
-        for errors in range(1, edits + 1):
-            less = word(state, errors - 1)
-            replaced_or_inserted = less.bitwiseOR(F.shiftright(less, 1))
-            deleted = F.shiftleft(words[-1], 1).bitwiseAND(F.lit(full))
-            words.append(word(state, errors).bitwiseAND(same).bitwiseOR(replaced_or_inserted).bitwiseOR(deleted))
-        return joined(words)
-
-    end = F.aggregate(F.transform(b, equal), F.lit(start).cast("long"), step)
-    diagonal = F.size(a) - F.size(b) + edits
-    return F.when((diagonal < 0) | (diagonal >= width), False).otherwise(F.getbit(word(end, edits), diagonal) == 1)
+    out = F.lit(0)
+    for i in range(26):
+        rest = F.octet_length(F.replace(line, F.lit(chr(ord("a") + i)), F.lit("")))
+        out = out.bitwiseOR(F.shiftleft((F.octet_length(line) - rest) % 2, i))
+    return out
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -111,17 +79,19 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
 def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Pairs ``a``, ``b`` of hashes of different lines within ``edits``, each pair once."""
     lines = _lines(documents, min_chars)
-    distinct = lines.select("id", "line").distinct()
-    indexed = distinct.select(F.col("id").alias("a"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    looked_up = distinct.select(F.col("id").alias("b"), F.explode(lookup_keys(F.col("line"), edits)).alias("key"))
-    met = indexed.join(looked_up, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    distinct = lines.select("id", "line", F.char_length("line").alias("length"), odd_letters(F.col("line")).alias("letters")).distinct()
+    text = F.col("line"), F.col("length"), edits
+    indexed = distinct.select(F.col("id").alias("a"), F.col("letters").alias("a_letters"), F.explode(segment_keys(*text)).alias("key"))
+    looked_up = distinct.select(F.col("id").alias("b"), F.col("letters").alias("b_letters"), F.explode(lookup_keys(*text)).alias("key"))
+    # Many different lines may share a segment; their letters keep those apart that cannot be within the edits.
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits
+    met = indexed.join(looked_up, (indexed["key"] == looked_up["key"]) & (F.col("a") != F.col("b")) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = materialize(met.distinct(), "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
-    texts = materialize(join_checked(lines.select("id", "line"), wanted, "id", values=F.lit(1)).groupBy("id").agg(
-        F.min("line").alias("line")).select("id", F.regexp_extract_all("line", F.lit("(?s)."), F.lit(0)).alias("chars")), "line-texts")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("chars").alias("a_chars")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("chars").alias("b_chars")), "b")
-    return both.where(within_edits("a_chars", "b_chars", edits)).select("a", "b")
+    texts = materialize(join_checked(lines.select("id", "line"), wanted, "id", values=F.lit(1)).distinct(), "line-texts")
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b")
+    return both.where(F.levenshtein("a_line", "b_line", edits) >= 0).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
