@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stridelake.llm.corpus import join_checked, materialize
 
 SPACES = " \t\x0b\f\r"
+COMMON = 8  # lines that share a segment
 
 
 def _segment(length: Column, k: int, segments: int) -> tuple[Column, Column]:
@@ -77,15 +78,26 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines within ``edits``, each pair once."""
-    lines = _lines(documents, min_chars)
-    distinct = lines.select("id", "line", F.char_length("line").alias("length"), odd_letters(F.col("line")).alias("letters")).distinct()
+    """Pairs ``a``, ``b`` of hashes of different lines within ``edits``, each pair once.
+
+    Lines that share one of the few very common segments meet only if their
+    letters could be within the edits.
+    """
+    lines = _lines(documents, min_chars).withColumn("length", F.char_length("line"))
     text = F.col("line"), F.col("length"), edits
-    indexed = distinct.select(F.col("id").alias("a"), F.col("letters").alias("a_letters"), F.explode(segment_keys(*text)).alias("key"))
-    looked_up = distinct.select(F.col("id").alias("b"), F.col("letters").alias("b_letters"), F.explode(lookup_keys(*text)).alias("key"))
-    # Many different lines may share a segment; their letters keep those apart that cannot be within the edits.
-    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits
-    met = indexed.join(looked_up, (indexed["key"] == looked_up["key"]) & (F.col("a") != F.col("b")) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    common = materialize(lines.select(F.explode(segment_keys(*text)).alias("key")).groupBy("key").count().where(
+        F.col("count") > COMMON).select("key", F.lit(True).alias("common")), "common-segments")
+    distinct = lines.select("id", "line", "length").distinct()
+
+    def keyed(keys: Column) -> DataFrame:
+        """A row for each key; under a common one, with the line's letters."""
+        rows = join_checked(distinct.select("id", "line", F.explode(keys).alias("key")), common, "key", "left")
+        return rows.select("key", "id", F.when(F.col("common"), odd_letters(F.col("line"))).alias("letters"))
+
+    a, b = keyed(segment_keys(*text)).alias("a"), keyed(lookup_keys(*text)).alias("b")
+    alike = F.coalesce(F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))), F.lit(0)) <= 2 * edits
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id")) & alike).select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
     pairs = materialize(met.distinct(), "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
     texts = materialize(join_checked(lines.select("id", "line"), wanted, "id", values=F.lit(1)).distinct(), "line-texts")
