@@ -80,8 +80,8 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
 def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Pairs ``a``, ``b`` of hashes of different lines within ``edits``, each pair once.
 
-    Lines that share one of the few very common segments meet only if their
-    letters could be within the edits.
+    Lines that share one of the few common segments are compared as they meet,
+    so that a segment in very many lines yields no more than their true pairs.
     """
     lines = _lines(documents, min_chars).withColumn("length", F.char_length("line"))
     text = F.col("line"), F.col("length"), edits
@@ -90,13 +90,15 @@ def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) ->
     distinct = lines.select("id", "line", "length").distinct()
 
     def keyed(keys: Column) -> DataFrame:
-        """A row for each key; under a common one, with the line's letters."""
+        """A row for each key; under a common one, with the line and its letters."""
         rows = join_checked(distinct.select("id", "line", F.explode(keys).alias("key")), common, "key", "left")
-        return rows.select("key", "id", F.when(F.col("common"), odd_letters(F.col("line"))).alias("letters"))
+        return rows.select("key", "id", F.when(F.col("common"), odd_letters(F.col("line"))).alias("letters"),
+                           F.when(F.col("common"), F.col("line")).alias("line"))
 
     a, b = keyed(segment_keys(*text)).alias("a"), keyed(lookup_keys(*text)).alias("b")
     alike = F.coalesce(F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))), F.lit(0)) <= 2 * edits
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id")) & alike).select(
+    near = F.coalesce(F.levenshtein("a.line", "b.line", edits), F.lit(0)) >= 0
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id")) & alike & near).select(
         F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
     pairs = materialize(met.distinct(), "line-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
