@@ -1,7 +1,7 @@
 """Passages that repeat text of another document, allowing for small changes.
 
-Sampled word k-mers (the least hash in every run of 16, so that any two equal
-runs of 20 words share one) are joined across documents. The matches of a
+Sampled word k-mers (the least hash in every run of 8, so that any two equal
+runs of 12 words share one) are joined across documents. The matches of a
 document are chained in text order on both sides, a Fenwick tree giving each
 match its best predecessor under a gap cost, and each chain is aligned word by
 word with its source.
@@ -21,7 +21,7 @@ from stridelake.llm.corpus import join_checked, materialize
 from stridelake.llm.near_dedup import mixed, word_hashes
 
 KMER = 5
-RUN = 16
+RUN = 8
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
 MAX_GAP = 40
 MARGIN = 64  # words looked at beyond each end of a chain
@@ -94,18 +94,29 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def extension(same: np.ndarray) -> tuple[int, int]:
+    """How many words to add at an end of a chain, and how many of them are equal.
+
+    ``same`` tells, from the chain outwards, whether words are equal. A changed
+    word is bridged if more than three equal ones follow.
+    """
+    gain = np.cumsum(np.where(same, 1, -3))
+    if not len(gain) or gain.max() <= 0:
+        return 0, 0
+    n = int(np.argmax(gain)) + 1
+    return n, int(same[:n].sum())
+
+
 def aligned(a: np.ndarray, b: np.ndarray, a_from: int, a_to: int, b_from: int, b_to: int) -> tuple[int, int, int, int, float]:
-    """Extend a chain over equal words at both ends; its new ends and the share of words in common."""
+    """Extend a chain at both ends; its new ends and the share of words in common."""
     n = min(a_from, b_from)
-    same = a[a_from - n:a_from] == b[b_from - n:b_from]
-    left = n if same.all() else int(np.argmin(same[::-1]))
+    left, left_same = extension((a[a_from - n:a_from] == b[b_from - n:b_from])[::-1])
     n = min(len(a) - a_to, len(b) - b_to)
-    same = a[a_to:a_to + n] == b[b_to:b_to + n]
-    right = n if same.all() else int(np.argmin(same))
+    right, right_same = extension(a[a_to:a_to + n] == b[b_to:b_to + n])
     inner_a, inner_b = a[a_from:a_to], b[b_from:b_to]
     common = len(inner_a) if np.array_equal(inner_a, inner_b) else common_words(inner_a, inner_b)
     longer = max(len(inner_a), len(inner_b)) + left + right
-    return a_from - left, a_to + right, b_from - left, b_to + right, (common + left + right) / longer
+    return a_from - left, a_to + right, b_from - left, b_to + right, (common + left_same + right_same) / longer
 
 
 def _word_slices(documents: DataFrame, wanted: DataFrame) -> DataFrame:
