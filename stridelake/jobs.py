@@ -351,6 +351,11 @@ def athlete_hr_profile(spark, tables_dir):
     return distribution.athlete_hr_profile(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
 
 
+def zone_edges_from_profile(spark, tables_dir):
+    """Heart-rate zone edges proposed from what each athlete reaches, next to the edges they set."""
+    return distribution.zone_edges_from_profile(_t(spark, tables_dir, "athletes"), athlete_hr_profile(spark, tables_dir))
+
+
 def recovery_model(spark, tables_dir, split="2025-09-01"):
     """Predicted overnight HRV of every test night from earlier nights and recent stress."""
     return forecast.recovery_model(_t(spark, tables_dir, "sleep_store"), _daily(spark, tables_dir, load.DEFAULT_LO, None),

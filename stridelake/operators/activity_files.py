@@ -122,13 +122,13 @@ def normalize_activities(headers: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _numbered(msgs: DataFrame, files: DataFrame, kind_filter: Column, columns: list[str],
               number_col: str) -> DataFrame:
     """Messages of the given files, one per position, numbered from 1 in file
-    order. Copies of a message are identical rows at one position; a
-    ``distinct`` over the projected columns (a hash aggregate, combined
-    map-side) keeps one before the per-file window."""
+    order. Copies of a message share their position, hence their dense rank; one
+    of them is kept. Messages of other files go first, and everything after
+    the join works within a path, so full rows are shuffled once."""
     w = Window.partitionBy("path").orderBy("msg_seq")
-    picked = (msgs.where(kind_filter).select("path", "msg_seq", *columns).distinct()
-              .join(files, "path", "inner"))
-    return picked.withColumn(number_col, F.row_number().over(w))
+    picked = msgs.where(kind_filter).select("path", "msg_seq", *columns).join(files, "path", "inner")
+    numbered = picked.select("*", F.dense_rank().over(w).alias(number_col), F.lag("msg_seq").over(w).alias("_before"))
+    return numbered.where(F.col("_before").isNull() | (F.col("_before") != F.col("msg_seq"))).drop("_before")
 
 
 def normalize_laps(msgs: DataFrame, verdicts: DataFrame) -> DataFrame:

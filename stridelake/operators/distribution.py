@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from stridelake.functions.zones import HR_EDGES
 from pyspark.sql.window import Window
 
 KEY = ["athlete_id", "activity_id"]
@@ -38,6 +40,22 @@ def activity_hr_percentiles(activities: DataFrame, samples: DataFrame) -> DataFr
     return out.select(*KEY, "n_hr", "hr_p50", "hr_p90", "hr_max")
 
 
+def zone_edges_from_profile(athletes: DataFrame, profile: DataFrame) -> DataFrame:
+    """Heart-rate zone edges proposed for each athlete, next to those they set.
+
+    The default edges are scaled so that the highest is the heart rate that the
+    athlete exceeds in one sample of a hundred. There is no proposal without
+    heart rates, or where two edges would fall together.
+    """
+    scaled = F.array(*[F.floor(F.lit(edge) * F.col("hr_p99") / HR_EDGES[-1] + 0.5).cast("int") for edge in HR_EDGES])
+    ascending = F.reduce(F.sequence(F.lit(1), F.lit(len(HR_EDGES) - 1)), F.lit(True),
+                         lambda ok, i: ok & (F.get("_scaled", i) > F.get("_scaled", i - 1)))
+    rows = athletes.select("athlete_id", "hr_zone_edges").join(profile.select("athlete_id", "n_hr", "hr_p99"), "athlete_id", "full")
+    return rows.withColumn("_scaled", scaled).select(
+        "athlete_id", "n_hr", "hr_p99", F.when(F.col("hr_p99").isNotNull() & ascending, F.col("_scaled")).alias("proposed_hr_edges"),
+        F.col("hr_zone_edges").alias("set_hr_edges"))
+
+
 def athlete_hr_profile(activities: DataFrame, samples: DataFrame) -> DataFrame:
     per_activity = (samples.where(F.col("heart_rate") > 0)
                     .groupBy(*KEY, "heart_rate").agg(F.count(F.lit(1)).alias("n"))

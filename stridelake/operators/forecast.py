@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stridelake.functions.periods import as_date
+from stridelake.session import shared_dir
 
 FEATURES = ["hist_mean", "mean7", "prev_hrv", "stress_prev_day", "stress_7d", "nights_before"]
 BLEND_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -102,6 +103,7 @@ def recovery_model(sleep: DataFrame, daily: DataFrame, split: str | dt.date = "2
     """Predicted HRV for every night on or after ``split`` that has an HRV label."""
     split = as_date(split)
     # Materialised once in the shared folder: the model is fitted twice on it.
+    shared_dir(sleep.sparkSession)
     features = night_features(sleep, daily).checkpoint(eager=True)
     weight = choose_weight(features, split)
     train = features.where(F.col("sleep_id") < F.lit(split))

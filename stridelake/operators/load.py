@@ -150,9 +150,12 @@ def training_monotony(daily: DataFrame) -> DataFrame:
     by_week = daily.groupBy("athlete_id", F.trunc("activity_date", "week").alias("week_start")).agg(
         F.count(F.lit(1)).alias("training_days"),
         F.sum("daily_stress_score").alias("weekly_stress"),
-        F.sum(F.col("daily_stress_score") * F.col("daily_stress_score")).alias("_sq"))
+        F.sum(F.col("daily_stress_score") * F.col("daily_stress_score")).alias("_sq"),
+        F.min("daily_stress_score").alias("_least"), F.max("daily_stress_score").alias("_most"))
     mean = F.col("weekly_stress") / F.lit(7.0)
-    sd = F.sqrt(F.greatest(F.col("_sq") / F.lit(7.0) - mean * mean, F.lit(0.0)))
+    # Equal days have no spread; rounding must not give them a tiny one.
+    equal = (F.col("_least") == F.col("_most")) & ((F.col("training_days") == 7) | (F.col("_most") == 0))
+    sd = F.when(equal, F.lit(0.0)).otherwise(F.sqrt(F.greatest(F.col("_sq") / F.lit(7.0) - mean * mean, F.lit(0.0))))
     monotony = F.when(sd > 0, mean / sd)
     return by_week.select("athlete_id", "week_start", "training_days", "weekly_stress",
                           mean.alias("mean_daily_stress"), sd.alias("sd_daily_stress"),
@@ -198,7 +201,6 @@ def notebook_load_report(activities: DataFrame, samples: DataFrame, k: int = 10)
 
 
 def _with_counts(latest: DataFrame, samples: DataFrame) -> DataFrame:
-    """Zone counts of only the selected activities: the samples are first
-    semi-joined to the small selection, then aggregated."""
-    relevant = samples.join(latest.select(*KEY), KEY, "left_semi")
-    return latest.join(zone_counts(relevant, include_lowest=True), KEY, "left")
+    """Zone counts of the selected activities. Samples are counted per activity
+    where they are read, so only one row per activity meets the selection."""
+    return latest.join(zone_counts(samples, include_lowest=True), KEY, "left")

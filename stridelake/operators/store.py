@@ -153,6 +153,7 @@ def ingest_activity_files(spark: SparkSession, fit_files: DataFrame, messages: D
     silent = (picked.join(messages.select("path"), "path", "left_anti")
               .select("path", "athlete_id", F.lit("rejected").alias("status"), F.lit("no_messages").alias("reason")))
     _log(store, silent, "activity", now)
+    _quarantine(store, spark, silent.select(F.lit("activity").alias("source"), "path", "athlete_id", "reason"), now)
     return store.read(spark, "activity_store")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stridelake.functions.periods import period_bounds
 from stridelake.operators import load, reports, volume
 
-FEED_COLUMNS = ["section", "athlete_id", "item_date", "position", "label", "value"]
+FEED_COLUMNS = ["section", "athlete_id", "item_date", "position", "label", "value", "activity_id", "text"]
+ACTIVITY_FIGURES = ["distance_km", "timer_minutes", "total_ascent", "avg_hr", "workout_rpe", "workout_feel"]
 
 
 @dataclass
@@ -32,7 +33,9 @@ class DashboardRefresh:
     activities: DataFrame
 
     def as_long_table(self) -> DataFrame:
-        """One row per shown figure: (section, athlete_id, item_date, position, label, value)."""
+        """One row per shown figure: section, athlete_id, item_date, position,
+        label and value. An activity has a row per figure, each with its
+        ``activity_id``, and rows whose ``text`` is its start and its sport."""
         kpi_cells = F.array(*[F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value"))
                               for n in ("total_km", "sessions", "timer_minutes")])
         kpis = self.kpis.select(F.lit("kpi").alias("section"), "athlete_id",
@@ -46,10 +49,15 @@ class DashboardRefresh:
             F.lit("weekly_volume").alias("section"), "athlete_id", F.col("week_start").alias("item_date"),
             F.col("speed_zone").alias("position"), F.col("zone_label").alias("label"),
             F.col("distance_km").alias("value"))
+        figures = [F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
+                   for n in ACTIVITY_FIGURES]
+        texts = [F.struct(F.lit(n).alias("label"), F.lit(None).cast("double").alias("value"), F.col(n).cast("string").alias("text"))
+                 for n in ("start_time_gmt", "sport")]
         acts = self.activities.select(
             F.lit("activity").alias("section"), "athlete_id", F.to_date("start_time_gmt").alias("item_date"),
-            "position", F.coalesce(F.col("sport"), F.lit("")).alias("label"), F.col("distance_km").alias("value"))
-        return kpis.unionByName(stress).unionByName(weekly).unionByName(acts)
+            "position", "activity_id", F.inline(F.array(*figures, *texts)))
+        feed = kpis.unionByName(stress).unionByName(weekly).unionByName(acts, allowMissingColumns=True)
+        return feed.select(*FEED_COLUMNS)
 
 
 def dashboard_refresh(activities: DataFrame, samples: DataFrame, preset: str = "this_month",

@@ -113,21 +113,6 @@ SLEEP_STORE = StructType(
     + [StructField("source_path", StringType(), True),
        StructField("ingested_at", TimestampNTZType(), True)])
 
-# The part of a nightly sleep document that the ingest reads. The daily
-# object is kept as raw JSON text first so that its shape can be validated.
-SLEEP_DOCUMENT = _struct(
-    ("dailySleepDTO", StringType()),
-    ("avgOvernightHrv", DoubleType()),
-    ("restingHeartRate", IntegerType()),
-)
-SLEEP_DAILY = _struct(
-    ("calendarDate", StringType()),
-    ("sleepTimeSeconds", IntegerType()), ("deepSleepSeconds", IntegerType()),
-    ("lightSleepSeconds", IntegerType()), ("remSleepSeconds", IntegerType()),
-    ("awakeSleepSeconds", IntegerType()), ("avgSleepStress", DoubleType()),
-    ("sleepScores", _struct(("overall", _struct(("value", IntegerType()))))),
-)
-
 QUARANTINE = _struct(
     ("source", StringType()), ("path", StringType()), ("athlete_id", LongType()),
     ("reason", StringType()), ("quarantined_at", TimestampNTZType()),

@@ -45,14 +45,6 @@ def build_session(master: str | None = None, app_name: str = "stridelake",
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime-modifiable defaults on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
-                "spark.sql.adaptive.coalescePartitions.enabled",
-                "spark.sql.adaptive.skewJoin.enabled"):
-        spark.conf.set(key, DEFAULT_CONF[key])
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 

@@ -1,62 +1,85 @@
 """Nightly sleep documents: find, validate and flatten the landed JSON.
 
-The body is parsed with declared schemas; the daily object is first read as
-raw JSON text so that its presence and shape can be checked before its
-fields are read.
+The body is parsed once, as a variant, whose parts are checked for their kind
+before the fields are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators.activity_files import file_name
-from stridelake.schemas import SLEEP_DAILY, SLEEP_DOCUMENT
 
 
-def sleep_documents(sleep_files: DataFrame) -> DataFrame:
-    """Landed files named 'sleep_*.json' (case-sensitive), one row per path."""
-    name = file_name(F.col("path"))
-    picked = sleep_files.where(name.startswith("sleep_") & name.endswith(".json"))
-    return picked.dropDuplicates(["path"])
+def read_sleep_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded sleep documents of a folder, at any depth, as rows of ``sleep_files``.
+
+    ``path`` is relative to the folder; the athlete is the N of a folder
+    ``athlete_id=N`` in it, NULL without one. Files of zero bytes are not
+    listed. The result feeds the sleep ingest.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "sleep_*.json").load(spark_path(folder)))
+    path = F.expr("path").substr(F.locate(root, F.col("path")) + F.lit(len(root)), F.length("path"))
+    return files.select(
+        path.alias("path"), F.regexp_extract("path", "athlete_id=([0-9]+)/", 1).try_cast("long").alias("athlete_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), F.col("content").cast("string").alias("body"))
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
-    doc = F.from_json(F.col("body"), SLEEP_DOCUMENT)
-    return (docs.select("path", "athlete_id", "landed_at",
-                        F.json_object_keys(F.col("body")).alias("_doc_keys"), doc.alias("_doc"))
-            .select("*", F.col("_doc.dailySleepDTO").alias("_dto_text"))
-            .select("*", F.json_object_keys(F.col("_dto_text")).alias("_dto_keys"),
-                    F.from_json(F.col("_dto_text"), SLEEP_DAILY).alias("_dto"))
-            .select("*", F.expr("try_to_date(_dto.calendarDate, 'yyyy-MM-dd')").alias("sleep_id")))
+def spark_path(folder: str) -> str:
+    """A folder name in which Spark takes no character for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
+
+
+def sleep_documents(sleep_files: DataFrame) -> DataFrame:
+    """Landed files named 'sleep_*.json' (case-sensitive); copies are still in."""
+    name = file_name(F.col("path"))
+    return sleep_files.where(name.startswith("sleep_") & name.endswith(".json"))
 
 
-def _reason():
-    return (F.when(F.col("_doc_keys").isNull(), F.lit("invalid_json"))
-            .when(F.col("_dto_keys").isNull() | (F.size("_dto_keys") == 0), F.lit("no_sleep_dto"))
-            .when(F.col("sleep_id").isNull(), F.lit("no_calendar_date")))
+def _number(path: str, kind: str) -> Column:
+    """A number of the document as ``kind``: 27000.0 reads as 27000, text and missing fields as NULL."""
+    return F.try_variant_get("_doc", path, "double").cast(kind)
 
 
 def checked_documents(sleep_files: DataFrame) -> DataFrame:
     """Every candidate document, parsed once, as a compact row: path,
     athlete_id, rejection reason (NULL when accepted), and for accepted
-    documents the night's date and measures."""
-    parsed = _parsed(sleep_documents(sleep_files)).withColumn("reason", _reason())
-    dto = F.col("_dto")
+    documents the night's date and measures.
+
+    The body is parsed as the only element of an array, so text after the
+    document makes it invalid. Copies of a path are dropped after parsing,
+    when a row holds a few numbers instead of the whole body."""
+    parsed = sleep_documents(sleep_files).select(
+        "path", "athlete_id", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("_list"))
+    one = F.try_variant_get("_list", "$[1]", "variant").isNull()
+    parsed = parsed.select("path", "athlete_id", F.when(one, F.try_variant_get("_list", "$[0]", "variant")).alias("_doc"))
+    parsed = parsed.select("*", F.schema_of_variant("_doc").alias("_kind"),
+                           F.schema_of_variant(F.try_variant_get("_doc", "$.dailySleepDTO", "variant")).alias("_dto_kind"),
+                           F.try_to_date(F.try_variant_get("_doc", "$.dailySleepDTO.calendarDate", "string"), "yyyy-MM-dd").alias("sleep_id"))
+    reason = (F.when(~F.coalesce(F.col("_kind").startswith("OBJECT<"), F.lit(False)), F.lit("invalid_json"))
+              .when(~F.coalesce(F.col("_dto_kind").startswith("OBJECT<") & (F.col("_dto_kind") != "OBJECT<>"), F.lit(False)), F.lit("no_sleep_dto"))
+              .when(F.col("sleep_id").isNull(), F.lit("no_calendar_date")))
+    night = "$.dailySleepDTO."
     measures = {
-        "total_sleep_seconds": dto["sleepTimeSeconds"],
-        "deep_sleep_seconds": dto["deepSleepSeconds"],
-        "light_sleep_seconds": dto["lightSleepSeconds"],
-        "rem_sleep_seconds": dto["remSleepSeconds"],
-        "awake_sleep_seconds": dto["awakeSleepSeconds"],
-        "avg_sleep_stress": dto["avgSleepStress"],
-        "overall_score": dto["sleepScores"]["overall"]["value"],
-        "avg_overnight_hrv": F.col("_doc.avgOvernightHrv"),
-        "resting_heart_rate": F.col("_doc.restingHeartRate"),
+        "total_sleep_seconds": _number(night + "sleepTimeSeconds", "int"),
+        "deep_sleep_seconds": _number(night + "deepSleepSeconds", "int"),
+        "light_sleep_seconds": _number(night + "lightSleepSeconds", "int"),
+        "rem_sleep_seconds": _number(night + "remSleepSeconds", "int"),
+        "awake_sleep_seconds": _number(night + "awakeSleepSeconds", "int"),
+        "avg_sleep_stress": _number(night + "avgSleepStress", "double"),
+        "overall_score": _number(night + "sleepScores.overall.value", "int"),
+        "avg_overnight_hrv": _number("$.avgOvernightHrv", "double"),
+        "resting_heart_rate": _number("$.restingHeartRate", "int"),
     }
+    compact = parsed.select("path", "athlete_id", reason.alias("reason"), "sleep_id", *[v.alias(n) for n, v in measures.items()])
     accepted = F.col("reason").isNull()
-    return parsed.select("path", "athlete_id", "reason", F.when(accepted, F.col("sleep_id")).alias("sleep_id"),
-                         *[F.when(accepted, value).alias(name) for name, value in measures.items()])
+    return compact.dropDuplicates(["path"]).select(
+        "path", "athlete_id", "reason", *[F.when(accepted, F.col(c)).alias(c) for c in ("sleep_id", *measures)])
 
 
 def validate_sleep_files(sleep_files: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def run_available(df: DataFrame, sink, checkpoint: str, output_mode: str = "upda
     query.awaitTermination()
 
 
-def _list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The N of every ``<prefix>N`` subfolder of ``folder``."""
     if not path_exists(spark, folder):
         return []
@@ -73,8 +73,8 @@ def _snapshots(log_dir: str) -> str:
 
 def _log_rows(spark: SparkSession, log_dir: str, schema) -> DataFrame | None:
     """Rows of the newest snapshot plus the epochs written after it, with ``epoch``."""
-    epochs = _list_numbers(spark, log_dir, "epoch=")
-    snaps = _list_numbers(spark, _snapshots(log_dir), "upto=")
+    epochs = list_numbers(spark, log_dir, "epoch=")
+    snaps = list_numbers(spark, _snapshots(log_dir), "upto=")
     upto = snaps[-1] if snaps else -1
     parts = []
     if snaps:
@@ -124,8 +124,8 @@ def compact(spark: SparkSession, log_dir: str, key: list[str], schema, owner: bo
     once at least ``min_new_epochs`` epochs were logged after the newest
     snapshot; read-outs then read that snapshot plus later epochs only.
     Nothing is deleted: older epochs and snapshots are simply no longer read."""
-    epochs = _list_numbers(spark, log_dir, "epoch=")
-    snaps = _list_numbers(spark, _snapshots(log_dir), "upto=")
+    epochs = list_numbers(spark, log_dir, "epoch=")
+    snaps = list_numbers(spark, _snapshots(log_dir), "upto=")
     upto = snaps[-1] if snaps else -1
     newer = [e for e in epochs if e > upto]
     if len(newer) < min_new_epochs:

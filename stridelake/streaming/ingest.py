@@ -1,64 +1,72 @@
 """Incremental, restartable ingest of landed activity and sleep files.
 
-Decoded messages and sleep documents are read as file streams; each
-micro-batch runs the batch ingest on what it brought (validation,
-insert-if-absent appends with activities committed last, quarantine of
-rejected files). The file-source checkpoint records which landed files were
-processed, so a restart continues where it stopped; a replayed micro-batch
-appends nothing twice because every append skips stored keys. No watermark
-is used, so no file is dropped for landing late.
-
-A landed activity file's messages arrive together, in one landed file of
-the message stream. The picked-file listing is re-read for each micro-batch,
-so files listed after the stream started are seen.
+Micro-batches only stage what arrives, one folder per epoch that a replay
+overwrites. Once the available input is drained, one append runs over
+everything staged and not yet settled, exactly as the batch ingest would: so
+the smallest path of an activity wins however the files were split, and the
+store gets few files. Messages whose file is not in the listing yet stay
+staged until it is. What is settled is recorded last; a run that stops before
+is repeated by the next one, and every append skips stored keys.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridelake import schemas
 from stridelake.operators import activity_files as af
 from stridelake.operators import store
-from stridelake.sources.tables import TrainingStore
-from stridelake.streaming.common import read_stream, run_available
+from stridelake.sources.tables import TrainingStore, path_exists
+from stridelake.streaming.common import epoch_log_sink, list_numbers, read_stream, run_available
 
 APPENDED_COLUMNS = ["source", "athlete_id", "item_key", "source_path"]
 
 
-def _activity_batch(spark: SparkSession, fit_files_path: str, target: TrainingStore):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        picked = af.discover_activity_files(spark.read.schema(schemas.FIT_FILES).parquet(fit_files_path))
-        messages = batch.join(picked.select("path"), "path", "left_semi").persist()
-        try:
-            store.append_new_activities(spark, messages, target)
-        finally:
-            messages.unpersist()
-    return handle
+def _settle(spark: SparkSession, folder: str, schema: StructType, append: Callable[[DataFrame], DataFrame]) -> None:
+    """Hand ``append`` all staged rows that are not settled; the rows it returns stay staged.
 
-
-def _sleep_batch(spark: SparkSession, target: TrainingStore):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        docs = batch.persist()
-        try:
-            store.append_new_sleep(spark, docs, target)
-        finally:
-            docs.unpersist()
-    return handle
+    ``<folder>/settled/upto=E/step=K`` holds the rows still waiting after the
+    K-th run over the epochs up to E.
+    """
+    epochs = list_numbers(spark, f"{folder}/staged", "epoch=")
+    if not epochs:
+        return
+    finished = [(e, k) for e in list_numbers(spark, f"{folder}/settled", "upto=")
+                for k in list_numbers(spark, f"{folder}/settled/upto={e}", "step=")
+                if path_exists(spark, f"{folder}/settled/upto={e}/step={k}/_SUCCESS")]
+    upto, step = max(finished, default=(-1, -1))
+    paths = [f"{folder}/staged/epoch={e}" for e in epochs if e > upto]
+    if finished:
+        paths.append(f"{folder}/settled/upto={upto}/step={step}")
+    waiting = append(spark.read.schema(schema).parquet(*paths))
+    following = step + 1 if epochs[-1] == upto else 0
+    waiting.write.mode("overwrite").parquet(f"{folder}/settled/upto={epochs[-1]}/step={following}")
 
 
 def ingest_available(spark: SparkSession, fit_files_path: str, messages_path: str, sleep_files_path: str,
                      target: TrainingStore, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Ingest every landed file not yet processed, then stop."""
-    messages = read_stream(spark, messages_path, schemas.FIT_MESSAGES, max_files_per_trigger)
-    run_available(messages, _activity_batch(spark, fit_files_path, target),
-                  os.path.join(state_dir, "activity_checkpoint"), output_mode="append")
-    sleep = read_stream(spark, sleep_files_path, schemas.SLEEP_FILES, max_files_per_trigger)
-    run_available(sleep, _sleep_batch(spark, target), os.path.join(state_dir, "sleep_checkpoint"),
-                  output_mode="append")
+    def append_activities(messages: DataFrame) -> DataFrame:
+        listed = spark.read.schema(schemas.FIT_FILES).parquet(fit_files_path)
+        picked = af.discover_activity_files(listed).select("path")
+        store.append_new_activities(spark, messages.join(picked, "path", "left_semi"), target)
+        return messages.join(listed, "path", "left_anti")
+
+    def append_nights(documents: DataFrame) -> DataFrame:
+        store.append_new_sleep(spark, documents, target)
+        return documents.limit(0)
+
+    for name, path, schema, append in (("activities", messages_path, schemas.FIT_MESSAGES, append_activities),
+                                       ("sleep", sleep_files_path, schemas.SLEEP_FILES, append_nights)):
+        folder = os.path.join(state_dir, name)
+        run_available(read_stream(spark, path, schema, max_files_per_trigger), epoch_log_sink(f"{folder}/staged"),
+                      f"{folder}/checkpoint", output_mode="append")
+        _settle(spark, folder, schema, append)
 
 
 def appended_items(spark: SparkSession, target: TrainingStore) -> DataFrame:

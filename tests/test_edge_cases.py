@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.operators import distribution
 from stridelake import schemas
 from stridelake.functions import effort
 from stridelake.functions.ids import activity_id_of, start_of_activity_id
@@ -138,3 +139,10 @@ def test_report_labels_round_half_even_on_binary_value(spark):
     assert got[2]["distance_label"] == f"{1234.155:.2f} km"
     assert got[2]["time_label"] == f"{95.5:.0f} min"
     assert got[1]["period_label"] == "01/09/2025 au 30/09/2025"
+
+
+def test_zone_edges_scale_with_the_heart_rate_reached(spark):
+    athletes = spark.createDataFrame([(1, [0, 1, 2, 3, 4, 5]), (2, None), (3, None)], "athlete_id long, hr_zone_edges array<int>")
+    profile = spark.createDataFrame([(1, 10, 190), (2, 3, 12), (4, 5, 204)], "athlete_id long, n_hr long, hr_p99 int")
+    got = {r["athlete_id"]: (r["proposed_hr_edges"], r["set_hr_edges"]) for r in distribution.zone_edges_from_profile(athletes, profile).collect()}
+    assert got == {1: ([0, 143, 161, 175, 182, 190], [0, 1, 2, 3, 4, 5]), 2: (None, None), 3: (None, None), 4: ([0, 153, 173, 188, 195, 204], None)}

@@ -4,6 +4,7 @@ test), including repeated decodes, re-exports, corrupt files and re-runs."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -193,3 +194,37 @@ def test_create_tables_is_idempotent(spark):
     st.append(st.read(spark, "sleep_store").limit(0), "sleep_store")
     st.create_tables(spark)
     assert st.read(spark, "activity_store").columns == [f.name for f in schemas.ACTIVITY_STORE.fields]
+
+
+def test_sleep_documents_are_parsed_strictly(spark):
+    night = '{"calendarDate": "2025-03-01", "sleepTimeSeconds": 27000.0}'
+    # Damaged documents made up for the test.
+    bodies = {"a": '{"dailySleepDTO": %s, "restingHeartRate": 48}' % night, "b": '{"dailySleepDTO": %s} trailing' % night,
+              "c": '{"dailySleepDTO": %s}' % json.dumps(night), "d": "{}", "e": '{"dailySleepDTO": {}}', "f": "{}, {}", "g": ""}
+    rows = [(f"landing/sleep_{k}.json", 1, None, body) for k, body in bodies.items()] * 2
+    files = spark.createDataFrame(rows, "path string, athlete_id long, landed_at timestamp_ntz, body string")
+    got = {r["path"][-6]: r for r in sl.checked_documents(files).collect()}
+    assert {k: r["reason"] for k, r in got.items()} == {
+        "a": None, "b": "invalid_json", "c": "no_sleep_dto", "d": "no_sleep_dto", "e": "no_sleep_dto", "f": "invalid_json", "g": "invalid_json"}
+    assert (got["a"]["total_sleep_seconds"], got["a"]["resting_heart_rate"]) == (27000, 48)
+
+
+def test_sleep_files_are_read_from_a_folder_once(spark):
+    root = tempfile.mkdtemp(prefix="sleep files [1] ")
+    def put(name, body):
+        path = os.path.join(root, "athlete_id=7", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+    # Nights made up for the test.
+    put("sleep_2025-03-01 (1).json", '{"dailySleepDTO":\n {"calendarDate": "2025-03-01",\n "sleepTimeSeconds": 100}}')
+    put("sleep_2025-03-02.json", '{"dailySleepDTO": {')
+    put("notes.json", "{}")
+    target = TrainingStore(tempfile.mkdtemp(prefix="store-"))
+    first = store.append_new_sleep(spark, sl.read_sleep_folder(spark, root), target).collect()
+    assert [(r["athlete_id"], str(r["sleep_id"]), r["total_sleep_seconds"], r["source_path"]) for r in first] == [
+        (7, "2025-03-01", 100, "athlete_id=7/sleep_2025-03-01 (1).json")]
+    put("sleep_2025-03-03.json", '{"dailySleepDTO": {"calendarDate": "2025-03-03"}}')
+    second = store.append_new_sleep(spark, sl.read_sleep_folder(spark, root), target).collect()
+    assert [str(r["sleep_id"]) for r in second] == ["2025-03-03"] and target.read(spark, "sleep_store").count() == 2
+    assert [r["reason"] for r in target.read(spark, "quarantine").collect()] == ["invalid_json"]

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from stridelake import jobs
+from stridelake.operators import load
 
 
 def test_fitness_fatigue_matches_the_recursion(spark, sf001):
@@ -63,7 +64,15 @@ def test_dashboard_refresh_sections(spark, sf001):
     counts = {r["section"]: r["count"] for r in feed.groupBy("section").count().collect()}
     assert counts["kpi"] == 3 * jobs.period_kpis(spark, sf001).count()
     assert counts["weekly_volume"] == jobs.weekly_zone_volume(spark, sf001).count()
-    assert counts.get("activity", 0) == jobs.activity_detail(spark, sf001).count()
+    shown = {(r["athlete_id"], r["activity_id"], r["label"]): (r["value"], r["text"], r["position"])
+             for r in feed.where("section = 'activity'").collect()}
+    detail = jobs.activity_detail(spark, sf001).collect()
+    assert detail and len(shown) == 8 * len(detail)
+    for r in detail:
+        for name in ("distance_km", "timer_minutes", "total_ascent", "avg_hr", "workout_rpe", "workout_feel"):
+            assert shown[r["athlete_id"], r["activity_id"], name] == (r[name], None, r["position"])
+        assert shown[r["athlete_id"], r["activity_id"], "sport"] == (None, r["sport"], r["position"])
+        assert shown[r["athlete_id"], r["activity_id"], "start_time_gmt"] == (None, str(r["start_time_gmt"]), r["position"])
     assert counts.get("daily_stress", 0) == jobs.daily_stress(spark, sf001, "2025-09-01", "2025-09-30").count()
 
 
@@ -94,3 +103,10 @@ def test_training_monotony_matches_seven_day_vectors(spark, sf001):
         if sd > 1e-9:
             assert row["monotony"] == pytest.approx(values.mean() / sd, rel=1e-6)
             assert row["strain"] == pytest.approx(values.sum() * values.mean() / sd, rel=1e-6)
+
+
+def test_seven_equal_days_have_no_monotony(spark):
+    days = [(1, dt.date(2025, 3, 3) + dt.timedelta(days=i), 61.7) for i in range(7)] + [(2, dt.date(2025, 3, 3), 61.7)]
+    rows = load.training_monotony(spark.createDataFrame(days, "athlete_id long, activity_date date, daily_stress_score double"))
+    got = {r["athlete_id"]: r["monotony"] for r in rows.collect()}
+    assert got[1] is None and got[2] == pytest.approx(1 / 6 ** 0.5)

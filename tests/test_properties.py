@@ -81,3 +81,12 @@ def test_daily_stress_sums_activity_stress(spark, sf001):
     daily = jobs.daily_stress(spark, sf001).agg(F.sum("daily_stress_score"), F.sum("activities_scored")).first()
     acts = jobs.activity_stress(spark, sf001).agg(F.sum("activity_stress"), F.count(F.lit(1))).first()
     assert abs(daily[0] - acts[0]) < 1e-6 and daily[1] == acts[1]
+
+
+def test_period_bounds_at_calendar_edges():
+    day = dt.date
+    assert period_bounds("last_month", "2025-01-15") == (day(2024, 12, 1), day(2024, 12, 31))
+    assert period_bounds("last_month", "2024-03-31") == (day(2024, 2, 1), day(2024, 2, 29))
+    assert period_bounds("this_week", "2025-03-02") == (day(2025, 2, 24), day(2025, 3, 2))  # a Sunday
+    assert period_bounds("last_week", "2025-01-01") == (day(2024, 12, 23), day(2024, 12, 29))
+    assert period_bounds("year_to_date", "2025-01-01") == (day(2025, 1, 1), day(2025, 1, 1))

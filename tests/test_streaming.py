@@ -70,12 +70,43 @@ def test_weekly_volume_stream_orders_samples_across_batches(spark, sf001):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     files = land_in_parts(samples, landing, 5, seed=7)
     move(files[:3], landing)
-    svolume.update_activity_weeks(spark, landing, activities, state, max_files_per_trigger=2, compact_after=1)
+    svolume.update_activity_weeks(spark, landing, state, max_files_per_trigger=2, compact_after=1)
     move(files[3:], landing)
     got = svolume.streaming_weekly_zone_volume(spark, landing, activities, state, max_files_per_trigger=1)
     assert _rows(got) == _rows(volume.weekly_zone_volume(activities, samples))
 
 
+def test_weekly_volume_counts_samples_that_arrive_before_their_activity(spark, sf001):
+    samples = read_table(spark, sf001, "sample_store")
+    activities = read_table(spark, sf001, "activity_store")
+    path, state = os.path.join(sf001, "sample_store.parquet"), tempfile.mkdtemp(prefix="state-")
+    half = activities.where(F.col("activity_id") % 2 == 0)
+    svolume.streaming_weekly_zone_volume(spark, path, half, state)
+    got = svolume.streaming_weekly_zone_volume(spark, path, activities, state)
+    assert _rows(got) == _rows(volume.weekly_zone_volume(activities, samples))
+
+
+def test_ingest_waits_for_late_listing_and_repeats_an_unfinished_append(spark, sf001):
+    listed = read_table(spark, sf001, "fit_files")
+    messages, sleep = (os.path.join(sf001, f"{n}.parquet") for n in ("fit_messages", "sleep_files"))
+    listing, state = tempfile.mkdtemp(prefix="listing-"), tempfile.mkdtemp(prefix="state-")
+    target = TrainingStore(tempfile.mkdtemp(prefix="store-"), seed_dir=sf001)
+    listed.limit(0).write.mode("append").parquet(listing)
+    ingest.ingest_available(spark, listing, messages, sleep, target, state)
+    assert target.read_appended(spark, "activity_store").count() == 0
+    listed.write.mode("append").parquet(listing)
+    # As if the run had stopped before it recorded what is settled.
+    drop_last_commit(os.path.join(state, "activities", "checkpoint"))
+    os.remove(glob.glob(os.path.join(state, "activities", "settled", "upto=*", "step=0", "_SUCCESS"))[0])
+    ingest.ingest_available(spark, listing, messages, sleep, target, state)
+    got = ingest.incremental_ingest(spark, listing, messages, sleep, target, state)
+    batch_store = TrainingStore(tempfile.mkdtemp(prefix="store-"), seed_dir=sf001)
+    picked = af.discover_activity_files(listed).select("path")
+    store.append_new_activities(spark, read_table(spark, sf001, "fit_messages").join(picked, "path", "left_semi"), batch_store)
+    store.append_new_sleep(spark, read_table(spark, sf001, "sleep_files"), batch_store)
+    assert _rows(got) == _rows(ingest.appended_items(spark, batch_store)) and got.count() > 0
+
+
 def test_file_validation_stream_with_split_files_and_copies(spark, sf001):
     messages = read_table(spark, sf001, "fit_messages")
     copies = messages.unionByName(messages.where(F.col("kind") == "record").limit(50))
