@@ -85,13 +85,15 @@ def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) ->
     """
     lines = _lines(documents, min_chars).withColumn("length", F.char_length("line"))
     text = F.col("line"), F.col("length"), edits
-    common = materialize(lines.select(F.explode(segment_keys(*text)).alias("key")).groupBy("key").count().where(
+    common = materialize(lines.select(segment_keys(*text).alias("keys")).select(F.explode("keys").alias("key")).groupBy("key").count().where(
         F.col("count") > COMMON).select("key", F.lit(True).alias("common")), "common-segments")
     distinct = lines.select("id", "line", "length").distinct()
 
     def keyed(keys: Column) -> DataFrame:
         """A row for each key; under a common one, with the line and its letters."""
-        rows = join_checked(distinct.select("id", "line", F.explode(keys).alias("key")), common, "key", "left")
+        # The keys are a column of their own, since Spark compiles columns but not what stands inside explode().
+        rows = distinct.select("id", "line", keys.alias("keys")).select("id", "line", F.explode("keys").alias("key"))
+        rows = join_checked(rows, common, "key", "left")
         return rows.select("key", "id", F.when(F.col("common"), odd_letters(F.col("line"))).alias("letters"),
                            F.when(F.col("common"), F.col("line")).alias("line"))
 
