@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stridelake.llm.text_pieces import regular_pieces
+from stridelake.llm.text_pieces import regular_pieces, text_groups
 from stridelake.llm.word_pieces import byte_characters
 
 MAX_CACHED_PIECES = 400_000  # bounds a worker's memory; pieces beyond it are merged again
@@ -113,6 +113,9 @@ class PairIndexEncoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        return [ids for group in text_groups(texts) for ids in self._encode(group)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.pieces(text) for text in texts]
         if len(self.known) > MAX_CACHED_PIECES:
             self.known.clear()

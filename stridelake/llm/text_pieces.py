@@ -7,6 +7,9 @@ wherever they stand, so a worker needs to tokenise each distinct piece once.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+
+GROUP_CHARS = 4_000_000  # a worker holds the pieces of so much text at a time
 
 # White space other than single spaces and line breaks groups in ways that depend on its neighbours.
 IRREGULAR = re.compile(r"[^\S \n]|[ \n]{2}|\0")
@@ -17,3 +20,16 @@ def regular_pieces(text: str) -> list[str] | None:
     if IRREGULAR.search(text):
         return None
     return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+
+
+def text_groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``GROUP_CHARS`` characters; a longer text is whole in one list."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= GROUP_CHARS:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group

@@ -8,7 +8,7 @@ of its occurrences without unpacking the rest.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stridelake.llm.corpus import BROADCAST_VALUES
-from stridelake.llm.text_pieces import regular_pieces
+from stridelake.llm.text_pieces import regular_pieces, text_groups
 from stridelake.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 2_000_000
-MAX_CACHED_PIECES = 400_000  # bounds a worker's memory
+MAX_CACHED_PIECES = 1_000_000  # with the next value, bounds a worker's memory
+LONGEST_CACHED = 100
 SHARD_COLUMNS = ("first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
                  "planes array<binary>, ranks array<binary>")
 
@@ -38,15 +39,18 @@ class LibraryEncoder:
     def _ask(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = regular_pieces(text)
-        if pieces is None:
-            return np.frombuffer(self._ask([text])[0], np.uint32)
-        if len(self.known) > MAX_CACHED_PIECES:
-            self.known.clear()
-        new = [p for p in {*pieces} if p not in self.known]
-        self.known.update(zip(new, self._ask(new)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for group in text_groups(texts):
+            cut = [regular_pieces(text) or [text] for text in group]
+            if len(self.known) > MAX_CACHED_PIECES:
+                self.known.clear()
+            new = [p for p in {p for pieces in cut for p in pieces} if p not in self.known]
+            self.known.update(zip(new, self._ask(new)))
+            yield from [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32) for pieces in cut]
+            for piece in new:
+                if len(piece) > LONGEST_CACHED:
+                    del self.known[piece]
 
 
 @functools.lru_cache(maxsize=2)
@@ -73,8 +77,8 @@ def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, doc_ids, tokens, held = encoder_for(tokenizer_file), [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(text or ""), np.uint32(end_id))
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(text or "" for text in batch["text"])):
+                ids = np.append(ids, np.uint32(end_id))
                 if doc_ids and held + len(ids) > shard_tokens:
                     yield _shard(doc_ids, tokens)
                     doc_ids, tokens, held = [], [], 0
