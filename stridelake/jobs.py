@@ -388,10 +388,11 @@ def streaming_weekly_zone_volume(spark, tables_dir, state_dir=None, as_of=volume
                                                 _state(spark, state_dir, "stream-volume"), as_of)
 
 
-def streaming_file_validation(spark, tables_dir, state_dir=None):
-    """File verdicts kept current as decoded messages arrive, in any order and split."""
+def streaming_file_validation(spark, tables_dir, state_dir=None, store_root=None):
+    """File verdicts kept current as decoded messages arrive, in any order and split; rejected files are quarantined."""
     return validation.streaming_file_validation(spark, f"{tables_dir}/fit_messages.parquet",
-                                                _state(spark, state_dir, "stream-validation"))
+                                                _state(spark, state_dir, "stream-validation"),
+                                                store=_store(spark, tables_dir, store_root))
 
 
 def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):

@@ -78,7 +78,7 @@ def _log(store: TrainingStore, outcomes: DataFrame, source: str, now: dt.datetim
                                  _ts(now).alias("run_at")), "ingest_log")
 
 
-def _quarantine(store: TrainingStore, spark: SparkSession, rejected: DataFrame, now: dt.datetime) -> None:
+def quarantine(store: TrainingStore, spark: SparkSession, rejected: DataFrame, now: dt.datetime) -> None:
     """Record rejected files with their reasons, once per (source, path)."""
     known = store.read(spark, "quarantine").select("source", "path")
     new = rejected.join(known, ["source", "path"], "left_anti").withColumn("quarantined_at", _ts(now))
@@ -99,7 +99,7 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     _log(store, outcomes, "activity", now)
     rejected = outcomes.where(F.col("status") == "rejected").select(
         F.lit("activity").alias("source"), "path", "athlete_id", "reason")
-    _quarantine(store, spark, rejected, now)
+    quarantine(store, spark, rejected, now)
 
     imported = outcomes.where(F.col("status") == "imported").select("path")
     # Built only from checkpointed per-file tables, so it stays the same while the store grows.
@@ -153,7 +153,7 @@ def ingest_activity_files(spark: SparkSession, fit_files: DataFrame, messages: D
     silent = (picked.join(messages.select("path"), "path", "left_anti")
               .select("path", "athlete_id", F.lit("rejected").alias("status"), F.lit("no_messages").alias("reason")))
     _log(store, silent, "activity", now)
-    _quarantine(store, spark, silent.select(F.lit("activity").alias("source"), "path", "athlete_id", "reason"), now)
+    quarantine(store, spark, silent.select(F.lit("activity").alias("source"), "path", "athlete_id", "reason"), now)
     return store.read(spark, "activity_store")
 
 
@@ -174,7 +174,7 @@ def append_new_sleep(spark: SparkSession, sleep_files: DataFrame, store: Trainin
     checked = sl.checked_documents(sleep_files).checkpoint(eager=True)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         F.lit("sleep").alias("source"), "path", "athlete_id", "reason")
-    _quarantine(store, spark, rejected, now)
+    quarantine(store, spark, rejected, now)
     new = new_nights(checked, store.read(spark, "sleep_store")).checkpoint(eager=True)
     won = new.select(F.col("source_path").alias("path"), F.lit(True).alias("_won"))
     outcomes = (checked.select("path", "athlete_id", "reason").join(won, "path", "left")

@@ -11,6 +11,7 @@ latest epoch that emitted it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,12 @@ def latest_per_key(spark: SparkSession, log_dir: str, key: list[str], schema) ->
     return _latest(rows, key, schema).select(*[f.name for f in schema.fields])
 
 
+def merged_rows(spark: SparkSession, log_dir: str, schema, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An epoch log of partial results, put together by ``merge``."""
+    rows = _log_rows(spark, log_dir, schema)
+    return empty_frame(spark, schema) if rows is None else merge(rows)
+
+
 def latest_epoch_rows(spark: SparkSession, log_dir: str, owner: list[str], schema) -> DataFrame:
     """All rows that an owner key (e.g. an activity) emitted in its latest
     epoch: for outputs where one owner emits several rows at a time."""
@@ -119,10 +126,11 @@ def latest_epoch_rows(spark: SparkSession, log_dir: str, owner: list[str], schem
 
 
 def compact(spark: SparkSession, log_dir: str, key: list[str], schema, owner: bool = False,
-            min_new_epochs: int = 1) -> bool:
+            min_new_epochs: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None) -> bool:
     """Write the current rows as a snapshot ``<log>_snapshots/upto=<epoch>``
     once at least ``min_new_epochs`` epochs were logged after the newest
-    snapshot; read-outs then read that snapshot plus later epochs only.
+    snapshot; read-outs then read that snapshot plus later epochs only. A log
+    of partial results names the ``merge`` that puts them together.
     Nothing is deleted: older epochs and snapshots are simply no longer read."""
     epochs = list_numbers(spark, log_dir, "epoch=")
     snaps = list_numbers(spark, _snapshots(log_dir), "upto=")
@@ -131,6 +139,9 @@ def compact(spark: SparkSession, log_dir: str, key: list[str], schema, owner: bo
     if len(newer) < min_new_epochs:
         return False
     rows = _log_rows(spark, log_dir, schema)
-    current = _latest_of_owner(rows, key) if owner else _latest(rows, key, schema)
+    if merge:
+        current = merge(rows)
+    else:
+        current = _latest_of_owner(rows, key) if owner else _latest(rows, key, schema)
     current.write.mode("overwrite").parquet(os.path.join(_snapshots(log_dir), f"upto={newer[-1]}"))
     return True

@@ -109,14 +109,22 @@ def test_ingest_waits_for_late_listing_and_repeats_an_unfinished_append(spark, s
 
 def test_file_validation_stream_with_split_files_and_copies(spark, sf001):
     messages = read_table(spark, sf001, "fit_messages")
+    # An error made up for the test, so that one file is rejected.
+    broken = F.col("path") == messages.agg(F.min("path")).first()[0]
+    messages = messages.withColumn("error", F.when(broken, F.lit("bad checksum")).otherwise(F.col("error")))
     copies = messages.unionByName(messages.where(F.col("kind") == "record").limit(50))
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     files = land_in_parts(copies, landing, 4, seed=11)
     move(files[:1], landing)
     validation.update_file_state(spark, landing, state, max_files_per_trigger=1, compact_after=1)
     move(files[1:], landing)
-    got = validation.streaming_file_validation(spark, landing, state, max_files_per_trigger=1)
+    target = TrainingStore(tempfile.mkdtemp(prefix="store-"))
+    validation.streaming_file_validation(spark, landing, state, max_files_per_trigger=1, store=target)
+    drop_last_commit(os.path.join(state, "checkpoint"))
+    got = validation.streaming_file_validation(spark, landing, state, store=target)
     assert _rows(got) == _rows(af.validate_activity_files(messages))
+    rejected = got.where("status = 'rejected'").select("path", "reason")
+    assert rejected.count() > 0 and _rows(target.read(spark, "quarantine"), ["path", "reason"]) == _rows(rejected)
 
 
 def test_incremental_ingest_restart_equals_one_batch_run(spark, sf001):
