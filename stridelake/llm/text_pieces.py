@@ -6,18 +6,17 @@ wherever they stand, so a worker needs to tokenise each distinct piece once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 GROUP_CHARS = 4_000_000  # a worker holds the pieces of so much text at a time
 
 # White space other than single spaces and line breaks groups in ways that depend on its neighbours.
-IRREGULAR = re.compile(r"[^\S \n]|[ \n]{2}|\0")
+IRREGULAR = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
 def regular_pieces(text: str) -> list[str] | None:
     """The pieces of ``text``, or None if its white space needs the tokenizer's own split."""
-    if IRREGULAR.search(text):
+    if any(map(text.__contains__, IRREGULAR)):
         return None
     return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 

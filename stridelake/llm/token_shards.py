@@ -34,20 +34,33 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ask(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new regular pieces as the lines of one text: a line break always is a token of its own."""
+        line_break = self._ask("\n")
+        self.known |= {piece: self._ask(piece).tobytes() for piece in ("", " ", "\n")}
+        pieces = [piece for piece in pieces if piece not in ("", " ", "\n")]
+        ids = self._ask("\n".join([*pieces, ""]))
+        ends = (np.flatnonzero(ids == line_break) * 4).tolist()
+        ids = ids.tobytes()
+        self.known.update((piece, ids[begin:end]) for piece, begin, end in zip(pieces, [0, *(end + 4 for end in ends)], ends, strict=False))
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for group in text_groups(texts):
-            cut = [regular_pieces(text) or [text] for text in group]
+            # Special tokens take their text out before it is split, so texts that spell one are left whole.
+            cut = [None if any(map(text.__contains__, self.special)) else regular_pieces(text) for text in group]
             if len(self.known) > MAX_CACHED_PIECES:
                 self.known.clear()
-            new = [p for p in {p for pieces in cut for p in pieces} if p not in self.known]
-            self.known.update(zip(new, self._ask(new)))
-            yield from [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32) for pieces in cut]
+            new = list(set().union(*filter(None, cut)) - self.known.keys())
+            self._learn(new)
+            for text, pieces in zip(group, cut):
+                yield self._ask(text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
             for piece in new:
                 if len(piece) > LONGEST_CACHED:
                     del self.known[piece]
