@@ -8,6 +8,7 @@ of its occurrences without unpacking the rest.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from stridelake.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 2_000_000
 MAX_CACHED_PIECES = 1_000_000  # with the next value, bounds a worker's memory
 LONGEST_CACHED = 100
+ASKED_TOGETHER = 200  # pieces; the library is slower on longer texts and needs far more memory
 SHARD_COLUMNS = ("first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
                  "planes array<binary>, ranks array<binary>")
 
@@ -40,15 +42,15 @@ class LibraryEncoder:
     def _ask(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new regular pieces as the lines of one text: a line break always is a token of its own."""
+    def _learn(self, pieces: Iterable[str]) -> None:
+        """Encode new regular pieces as the lines of short texts: a line break always is a token of its own."""
         line_break = self._ask("\n")
         self.known |= {piece: self._ask(piece).tobytes() for piece in ("", " ", "\n")}
-        pieces = [piece for piece in pieces if piece not in ("", " ", "\n")]
-        ids = self._ask("\n".join([*pieces, ""]))
-        ends = (np.flatnonzero(ids == line_break) * 4).tolist()
-        ids = ids.tobytes()
-        self.known.update((piece, ids[begin:end]) for piece, begin, end in zip(pieces, [0, *(end + 4 for end in ends)], ends, strict=False))
+        for lines in itertools.batched((piece for piece in pieces if piece not in ("", " ", "\n")), ASKED_TOGETHER):
+            ids = self._ask("\n".join([*lines, ""]))
+            ends = (np.flatnonzero(ids == line_break) * 4).tolist()
+            ids = ids.tobytes()
+            self.known.update((piece, ids[begin:end]) for piece, begin, end in zip(lines, [0, *(end + 4 for end in ends)], ends))
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
