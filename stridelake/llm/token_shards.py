@@ -59,7 +59,7 @@ class LibraryEncoder:
             cut = [None if any(map(text.__contains__, self.special)) else regular_pieces(text) for text in group]
             if len(self.known) > MAX_CACHED_PIECES:
                 self.known.clear()
-            new = list(set().union(*filter(None, cut)) - self.known.keys())
+            new = set().union(*filter(None, cut)).difference(self.known)
             self._learn(new)
             for text, pieces in zip(group, cut):
                 yield self._ask(text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
