@@ -8,7 +8,9 @@ markup remains, encodings and repeated words fall outside those bands.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,8 +57,8 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
     """How many words stand in a window that occurs twice or more in the text."""
     if len(words) <= window:
         return 0
-    number: dict[bytes, int] = {}
-    ids = np.array([number.setdefault(w, len(number)) for w in words], np.int64)
+    number = dict(zip({*words}, itertools.count()))
+    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     n = len(words) - window + 1
     codes = ids[:n]
     for k in range(1, window):
@@ -89,9 +91,9 @@ class FertilityMeter:
         """Number of tokens, of single-byte tokens, and the entropy of the tokens in bits."""
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = [w for w in {*words} if w not in self.known]
+        new = list({*words}.difference(self.known))
         found = self.model.encode([w.decode() for w in new], num_threads=1)
-        self.known.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in found)))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in found)))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
         if not len(ids):
             return 0, 0, 0.0
