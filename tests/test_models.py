@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pandas as pd
 import pytest
 
 from stridelake import jobs
-from stridelake.operators import load
+from stridelake.operators import forecast, load
 
 
 def test_fitness_fatigue_matches_the_recursion(spark, sf001):
@@ -110,3 +111,20 @@ def test_seven_equal_days_have_no_monotony(spark):
     rows = load.training_monotony(spark.createDataFrame(days, "athlete_id long, activity_date date, daily_stress_score double"))
     got = {r["athlete_id"]: r["monotony"] for r in rows.collect()}
     assert got[1] is None and got[2] == pytest.approx(1 / 6 ** 0.5)
+
+
+def test_recovery_model_finds_an_effect_of_stress(spark):
+    """Nights made up for this test, in which a hard day lowers the next night's HRV."""
+    rng, start = random.Random(8), dt.date(2025, 5, 1)
+    days, nights = [], []
+    for athlete in range(6):
+        for i in range(150):
+            stress = rng.choice([0.0, 50.0, 100.0])
+            days.append((athlete, start + dt.timedelta(days=i), stress))
+            nights.append((athlete, start + dt.timedelta(days=i + 1), 60.0 + 5 * athlete - 0.2 * stress + rng.gauss(0, 1)))
+    got = forecast.recovery_model(
+        spark.createDataFrame(nights, "athlete_id long, sleep_id date, avg_overnight_hrv double"),
+        spark.createDataFrame(days, "athlete_id long, activity_date date, daily_stress_score double")).toPandas()
+    mean = pd.DataFrame([n for n in nights if n[1] < dt.date(2025, 9, 1)]).groupby(0)[2].mean()
+    error = (got["predicted_hrv"] - got["avg_overnight_hrv"]).abs().mean()
+    assert error < 0.5 * (got["athlete_id"].map(mean) - got["avg_overnight_hrv"]).abs().mean()
