@@ -112,6 +112,8 @@ class TrainingStore:
         if name in MONTH_PARTITIONED:
             out = out.withColumn(MONTH, activity_month(F.col("activity_id")))
             writer_cols = [MONTH]
+            # Brings a month together, so that not every task writes to every month; large months are split again.
+            out = out.hint("rebalance", F.col(MONTH))
         if name in SORT_KEYS:
             out = out.sortWithinPartitions(*writer_cols, *SORT_KEYS[name])
         out.write.mode("append").partitionBy(*writer_cols).parquet(os.path.join(self.root, name))
