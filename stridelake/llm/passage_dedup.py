@@ -2,9 +2,9 @@
 
 Sampled word k-mers (the least hash in every run of 8, so that any two equal
 runs of 12 words share one) are joined across documents. The matches of a
-document are chained in text order on both sides, a Fenwick tree giving each
-match its best predecessor under a gap cost, and each chain is aligned word by
-word with its source.
+document are chained in text order on both sides, each match following the best
+one within reach under a gap cost, and each chain is aligned word by word with
+its source.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from stridelake.llm.near_dedup import mixed, word_hashes
 KMER = 5
 RUN = 8
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
-MAX_GAP = 40
+REACH = 48  # words from one match of a chain to the next, on either side
 MARGIN = 64  # words looked at beyond each end of a chain
 GRID = 32  # slices of text start and end at multiples, so that copies of a passage ask for the same slice
 
@@ -46,30 +46,24 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Chain matches at words ``own`` of a text and ``source`` of another; first and last match of each chain.
 
-    Matches are visited by place in the text. The tree holds, by rank of the
-    source place, the best score of a chain ending there, with the gap cost
-    that depends on its own end already added, so the best predecessor is a
-    maximum over a prefix.
+    Matches are visited by place in the text. Each continues the best chain
+    that ends at most ``REACH`` words before it on both sides. Only matches
+    within that reach are compared, so a high score further back never hides them.
     """
-    order = np.lexsort((-source, own))
+    order = np.lexsort((source, own))
     own, source = own[order].tolist(), source[order].tolist()
-    rank = {place: i + 1 for i, place in enumerate(sorted({*source}))}
-    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(rank) + 1)
-    score, before = [], []
+    score, before, low = [], [], 0
     for i, (x, y) in enumerate(zip(own, source)):
-        best, k = (0.0, -1), rank[y] - 1
-        while k:
-            best = max(best, tree[k])
-            k &= k - 1
-        gain = best[0] - GAP_COST * (x + y)
-        j = best[1]
-        follows = j >= 0 and gain > 0 and own[j] < x and x - own[j] <= MAX_GAP + RUN and y - source[j] <= MAX_GAP + RUN
-        score.append(1.0 + gain if follows else 1.0)
-        before.append(j if follows else -1)
-        entry, k = (score[i] + GAP_COST * (x + y), i), rank[y]
-        while k < len(tree):
-            tree[k] = max(tree[k], entry)
-            k += k & -k
+        while x - own[low] > REACH:
+            low += 1
+        best, follows = 0.0, -1
+        for j in range(low, i):
+            if own[j] < x and 0 < y - source[j] <= REACH:
+                gain = score[j] - GAP_COST * (x - own[j] + y - source[j])
+                if gain >= best:
+                    best, follows = gain, j
+        score.append(1.0 + best)
+        before.append(follows)
     used, out = set(), []
     for end in sorted(range(len(score)), key=lambda i: (-score[i], i)):
         i, start = end, None

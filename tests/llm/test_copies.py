@@ -109,6 +109,15 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passage_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_apart_in_both_texts_are_all_found(spark):
+    rng = random.Random(4)
+    head, foot = prose(rng, 60), prose(rng, 60)
+    texts = [" ".join(head + prose(rng, gap) + foot) for gap in (100, 100, 300, 500)]
+    rows = sorted(passage_dedup.repeated_passages(table(spark, texts)).collect())
+    assert [(r["doc_id"], r["start_word"], r["end_word"]) for r in rows] == [
+        (1, 0, 60), (1, 160, 220), (2, 0, 60), (2, 360, 420), (3, 0, 60), (3, 560, 620)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(100):
