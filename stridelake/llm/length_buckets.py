@@ -2,7 +2,8 @@
 
 A batch is padded to the upper boundary of its length bucket. The boundaries
 that waste the fewest padding tokens over the whole corpus are found by dynamic
-programming over the histogram of lengths, which is all the driver sees.
+programming over the histogram of lengths, which is all the driver sees. It
+stays small: ``n`` distinct lengths take at least ``n * n / 2`` tokens.
 """
 
 from __future__ import annotations
@@ -14,11 +15,6 @@ from pyspark.sql import functions as F
 SLICE_DOCUMENTS = 50_000
 
 
-def histogram_step(longest: int, cells: int = 8192) -> int:
-    """Lengths are rounded up to a multiple of this step, so that the histogram has at most ``cells`` cells."""
-    return max(1, -(-longest // cells))
-
-
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
     """Upper boundaries of at most ``n_buckets`` buckets that minimise total padding.
 
@@ -26,7 +22,8 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) ->
     ``T`` the running token count, a bucket over cells i..j-1 costs
     ``lengths[j-1] * (C[j]-C[i]) - (T[j]-T[i])`` padding tokens. The best start
     of the last bucket never moves left as its end moves right, so each layer
-    is filled by halving the range of ends and of possible starts.
+    is filled by halving the range of ends and of possible starts, all ranges of
+    one size at a time.
     """
     n = len(lengths)
     if n == 0:
@@ -37,17 +34,19 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) ->
     choices = []
     for _ in range(min(n_buckets, n) - 1):
         layer, choice = best.copy(), np.zeros(n + 1, dtype=np.int64)
-        spans = [(1, n, 0, n - 1)]
-        while spans:
-            lo, hi, first, last = spans.pop()
-            if lo > hi:
-                continue
-            end = (lo + hi) // 2
-            starts = np.arange(first, min(last, end - 1) + 1)
-            costs = best[starts] + lengths[end - 1] * (count[end] - count[starts])
-            at = int(np.argmin(costs))
-            layer[end], choice[end] = costs[at], starts[at]
-            spans += [(lo, end - 1, first, int(starts[at])), (end + 1, hi, int(starts[at]), last)]
+        low, high, first, last = (np.array([v]) for v in (1, n, 0, n - 1))
+        while len(low):
+            end = (low + high) // 2
+            size = np.minimum(last, end - 1) - first + 1
+            offset = np.cumsum(size) - size
+            starts = np.arange(size.sum()) + np.repeat(first - offset, size)
+            costs = best[starts] + np.repeat(lengths[end - 1], size) * (np.repeat(count[end], size) - count[starts])
+            layer[end] = np.minimum.reduceat(costs, offset)
+            least = np.flatnonzero(costs == np.repeat(layer[end], size))
+            at = choice[end] = starts[least[np.searchsorted(least, offset)]]
+            low, high, first, last = (np.concatenate(v) for v in ((low, end + 1), (end - 1, high), (first, at), (at, last)))
+            some = low <= high
+            low, high, first, last = low[some], high[some], first[some], last[some]
         best = layer
         choices.append(choice)
     ends, end = [], n
@@ -78,9 +77,7 @@ def pack(lengths: DataFrame, token_budget: int = 65_536, n_buckets: int = 16) ->
     tokens. Repeated rows take places of their own.
     """
     rows = lengths.select("doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
-    step = histogram_step(rows.agg(F.max("n_tokens")).first()[0] or 0)
-    cell = F.ceil(F.col("n_tokens") / step) * step
-    histogram = rows.groupBy(cell.alias("length")).count().orderBy("length").toPandas()
+    histogram = rows.groupBy(F.col("n_tokens").alias("length")).count().orderBy("length").toPandas()
     sizes, counts = histogram["length"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
     empty = int(counts[sizes == 0].sum())
     bounds = best_boundaries(sizes[sizes > 0], counts[sizes > 0], n_buckets)

@@ -83,6 +83,12 @@ def test_batches_hold_every_document_within_the_budget(spark):
     assert length_buckets.pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
 
 
+def test_a_very_long_document_leaves_the_other_boundaries_exact(spark):
+    lengths = [5, 7, 11, 5_000_000]
+    packed = length_buckets.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n_tokens long"), 1000, 4)
+    assert sorted(r["padded_tokens"] for r in packed.collect()) == lengths
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     rng = np.random.default_rng(2)
     for size, high in ((0, 1), (1, 1), (700, 3), (3000, 60000), (513 * 8, 300)):
