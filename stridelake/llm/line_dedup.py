@@ -71,19 +71,22 @@ def odd_letters(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """The lines that take part, trimmed: ``doc_id``, ``line_no`` (from 0), ``line`` and its hash ``id``."""
+    """The lines that take part, trimmed: ``doc_id``, ``line_no`` (from 0), ``line`` and its hash ``id``.
+
+    Those are all of ``min_chars`` characters or more, and shorter ones with a letter or digit.
+    """
     split = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = split.select("doc_id", "line_no", F.btrim("line", F.lit(SPACES)).alias("line"))
-    return trimmed.where(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return trimmed.where((F.char_length("line") >= min_chars) | F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("id", F.xxhash64("line"))
 
 
 def similar_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines within ``edits``, each pair once.
+    """Pairs ``a``, ``b`` of hashes of different lines of ``min_chars`` or more within ``edits``, each pair once.
 
     Lines that share one of the few common segments are compared as they meet,
     so that a segment in very many lines yields no more than their true pairs.
     """
-    lines = _lines(documents, min_chars).withColumn("length", F.char_length("line"))
+    lines = _lines(documents, min_chars).withColumn("length", F.char_length("line")).where(F.col("length") >= min_chars)
     text = F.col("line"), F.col("length"), edits
     common = materialize(lines.select(F.explode(segment_keys(*text)).alias("key")).groupBy("key").count().where(
         F.col("count") > COMMON).select("key", F.lit(True).alias("common")), "common-segments")
@@ -113,9 +116,10 @@ def repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20) ->
 
     Lines are ordered by ``doc_id``, then by place. A line repeats an earlier one
     if the two are equal or within ``edits``, white space at the ends aside. So
-    the earliest line of any group of like lines always stays. Lines under
-    ``min_chars`` characters, such as headings and closing brackets, carry too
-    little to call them copies, and take no part.
+    the earliest line of any group of like lines always stays. In lines under
+    ``min_chars`` characters a few edits make another word, so only equal ones
+    are copies. Short lines without a letter or digit, such as closing brackets,
+    are layout and always stay.
     """
     lines = _lines(documents, min_chars).select("id", "doc_id", "line_no")
     at = F.struct("doc_id", "line_no")

@@ -83,8 +83,8 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     for i, text in enumerate(texts):
         gone = []
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= 20:
-                if any(edit_distance(line, other) <= 2 for other in seen):
+            if line:
+                if any(line == other or min(len(line), len(other)) >= 20 and edit_distance(line, other) <= 2 for other in seen):
                     gone.append(k)
                 seen.append(line)
         assert got[i]["repeated_lines"] == gone
@@ -92,6 +92,12 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     assert line_dedup.without_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_short_lines_go_only_as_exact_copies_with_a_word(spark):
+    texts = ["Read more\n}\n漢字", "Read mode\n Read more \n}\n\n漢字", "7\n--\n7\n--"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "Read mode\n}\n", 2: "7\n--\n--"}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = random.Random(8)
     passage = prose(rng, 60)
