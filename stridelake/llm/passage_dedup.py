@@ -141,18 +141,29 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
     document; other columns are ignored.
     """
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The first place that a batch has each seed at; its other places are matched to that one right here."""
+        """The first place that a batch has each seed at, with ``more`` places in the same document.
+
+        Places in the batch's other documents are matched to the first one right here.
+        """
         for batch in batches:
             batch = batch.sort_values("doc_id")
             found = [seeds(word_hashes(text)) for text in batch["text"]]
             places, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
             docs = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
             distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-            yield pd.DataFrame({"seed": distinct.view(np.int64), "doc": docs[first], "place": places[first],
+            again = docs[first][inverse] == docs
+            again[first] = False
+            again = np.flatnonzero(again)
+            again = again[np.argsort(inverse[again], kind="stable")]
+            repeated, starts = np.unique(inverse[again], return_index=True)
+            more = np.full(len(first), None, object)
+            for seed, own in zip(repeated, np.split(places[again], starts[1:])):
+                more[seed] = own
+            yield pd.DataFrame({"seed": distinct.view(np.int64), "doc": docs[first], "place": places[first], "more": more,
                                 "source": pd.array([None] * len(first), "Int64"), "source_place": pd.array([None] * len(first), "Int64")})
             source, source_place = docs[first][inverse], places[first][inverse]
             other = source != docs
-            yield pd.DataFrame({"seed": mixed(docs[other].view(np.uint64)).view(np.int64), "doc": docs[other], "place": places[other],
+            yield pd.DataFrame({"seed": mixed(docs[other].view(np.uint64)).view(np.int64), "doc": docs[other], "place": places[other], "more": None,
                                 "source": pd.array(source[other], "Int64"), "source_place": pd.array(source_place[other], "Int64")})
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,12 +192,13 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "common"])
 
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    met = rows.mapInPandas(index, "seed long, doc long, place long, source long, source_place long")
+    met = rows.mapInPandas(index, "seed long, doc long, place long, more array<long>, source long, source_place long")
     # Each seed now has few rows, however common it is. They meet at the first document that has it.
     order = Window.partitionBy("seed").orderBy(F.col("source").isNotNull(), "doc", "place").rowsBetween(Window.unboundedPreceding, 0)
     first = met.withColumns({"first": F.first("doc").over(order), "first_place": F.first("place").over(order)})
     inside = F.col("source").isNotNull()
-    matches = first.where(inside | (F.col("doc") != F.col("first"))).select(
+    places = F.concat(F.array("place"), F.coalesce("more", F.array().cast("array<long>")))
+    matches = first.where(inside | (F.col("doc") != F.col("first"))).withColumn("place", F.explode(places)).select(
         "doc", F.struct(F.when(inside, F.col("source")).otherwise(F.col("first")).alias("source"), "place",
                         F.when(inside, F.col("source_place")).otherwise(F.col("first_place")).alias("source_place")).alias("match"))
     chained = matches.groupBy("doc").agg(F.sort_array(F.collect_set("match")).alias("matches")).mapInArrow(

@@ -124,6 +124,20 @@ def test_passages_apart_in_both_texts_are_all_found(spark):
         (1, 0, 60), (1, 160, 220), (2, 0, 60), (2, 360, 420), (3, 0, 60), (3, 560, 620)]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_a_passage_that_stands_twice_is_found_twice(spark, batch_rows):
+    rng, setting = random.Random(9), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    passage = prose(rng, 60)
+    docs = table(spark, [" ".join(passage), " ".join(passage + prose(rng, 100) + passage)])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        rows = sorted(passage_dedup.repeated_passages(docs).collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r["doc_id"], r["start_word"], r["end_word"]) for r in rows] == [(1, 0, 60), (1, 160, 220)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(100):
