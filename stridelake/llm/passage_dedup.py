@@ -43,8 +43,8 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chain matches at words ``own`` of a text and ``source`` of another; first and last match of each chain.
+def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """Chain matches at words ``own`` of a text and ``source`` of another; both places of each chain's matches.
 
     Matches are visited by place in the text. Each continues the best chain
     that ends at most ``REACH`` words before it on both sides. Only matches
@@ -66,12 +66,13 @@ def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int, int
         before.append(follows)
     used, out = set(), []
     for end in sorted(range(len(score)), key=lambda i: (-score[i], i)):
-        i, start = end, None
+        i, path = end, []
         while i >= 0 and i not in used:
             used.add(i)
-            i, start = before[i], i
-        if start is not None and start != end:
-            out.append((own[start], own[end], source[start], source[end]))
+            path.append(i)
+            i = before[i]
+        if len(path) > 1:
+            out.append(([own[i] for i in reversed(path)], [source[i] for i in reversed(path)]))
     return out
 
 
@@ -113,6 +114,31 @@ def aligned(a: np.ndarray, b: np.ndarray, a_from: int, a_to: int, b_from: int, b
     return a_from - left, a_to + right, b_from - left, b_to + right, (common + left_same + right_same) / longer
 
 
+def passages(a: np.ndarray, b: np.ndarray, own: np.ndarray, source: np.ndarray, min_words: int,
+             min_common: float) -> list[tuple[int, int, int, int, float]]:
+    """The passages of a chain that are long enough and have enough words in common, as ``aligned`` returns them.
+
+    A chain with too few words in common is split at its widest gap, and each
+    part is judged alone. Parts extend no further than to the next match.
+    """
+    out, parts = [], [(0, len(own))]
+    while parts:
+        i, j = parts.pop()
+        a_from, a_to, b_from, b_to = int(own[i]), int(own[j - 1]) + KMER, int(source[i]), int(source[j - 1]) + KMER
+        a_low, b_low = (min(int(own[i - 1]) + KMER, a_from), min(int(source[i - 1]) + KMER, b_from)) if i else (0, 0)
+        a_high, b_high = (max(int(own[j]), a_to), max(int(source[j]), b_to)) if j < len(own) else (len(a), len(b))
+        start, end, source_start, source_end, common = aligned(
+            a[a_low:a_high], b[b_low:b_high], a_from - a_low, a_to - a_low, b_from - b_low, b_to - b_low)
+        if end - start < min_words:
+            continue
+        if common >= min_common:
+            out.append((a_low + start, a_low + end, b_low + source_start, b_low + source_end, common))
+        elif j - i > 1:
+            cut = i + 1 + int(np.argmax(np.maximum(np.diff(own[i:j]), np.diff(source[i:j]))))
+            parts += [(i, cut), (cut, j)]
+    return out
+
+
 def _word_slices(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc``, ``low``, ``high`` and ``words``, the hashes of those words, for each distinct row of ``wanted``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,19 +202,18 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
                 cuts = np.flatnonzero(np.diff(source[low:high])) + 1 + low
                 for a, b in zip([low, *cuts], [*cuts, high]):
                     if b - a > 1:
-                        out += [(doc, int(source[a]), *ends_) for ends_ in chains(own[a:b], place[a:b])]
-            names = ["doc", "source", "first", "last", "source_first", "source_last"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 6)], names)
+                        out += [(doc, int(source[a]), *places) for places in chains(own[a:b], place[a:b])]
+            types = {"doc": pa.int64(), "source": pa.int64(), "places": pa.list_(pa.int32()), "source_places": pa.list_(pa.int32())}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types.values())], [*types])
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for r in batch.itertuples():
                 a, b = np.frombuffer(r.words, np.uint64), np.frombuffer(r.source_words, np.uint64)
-                start, end, source_start, source_end, common = aligned(
-                    a, b, r.first - r.low, r.last - r.low + KMER, r.source_first - r.source_low, r.source_last - r.source_low + KMER)
-                if end - start >= min_words and common >= min_common:
-                    out.append((r.doc, r.low + start, r.low + end, r.source, r.source_low + source_start, r.source_low + source_end, common))
+                found = passages(a, b, r.places - r.low, r.source_places - r.source_low, min_words, min_common)
+                out += [(r.doc, r.low + start, r.low + end, r.source, r.source_low + source_start, r.source_low + source_end, common)
+                        for start, end, source_start, source_end, common in found]
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "common"])
 
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
@@ -202,16 +227,16 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
         "doc", F.struct(F.when(inside, F.col("source")).otherwise(F.col("first")).alias("source"), "place",
                         F.when(inside, F.col("source_place")).otherwise(F.col("first_place")).alias("source_place")).alias("match"))
     chained = matches.groupBy("doc").agg(F.sort_array(F.collect_set("match")).alias("matches")).mapInArrow(
-        chain, "doc long, source long, first long, last long, source_first long, source_last long")
+        chain, "doc long, source long, places array<int>, source_places array<int>")
 
     def low(c: str):
-        return F.greatest(F.lit(0), F.floor((F.col(c) - MARGIN) / GRID) * GRID)
+        return F.greatest(F.lit(0), F.floor((F.element_at(c, 1) - MARGIN) / GRID) * GRID)
 
     def high(c: str):
-        return F.ceil((F.col(c) + KMER + MARGIN) / GRID) * GRID
+        return F.ceil((F.element_at(c, -1) + KMER + MARGIN) / GRID) * GRID
 
-    spans = materialize(chained.select("*", low("first").alias("low"), high("last").alias("high"), low("source_first").alias("source_low"),
-                                       high("source_last").alias("source_high")), "chains")
+    spans = materialize(chained.select("*", low("places").alias("low"), high("places").alias("high"), low("source_places").alias("source_low"),
+                                       high("source_places").alias("source_high")), "chains")
     words = _word_slices(rows, spans.select("doc", "low", "high").union(
         spans.select("source", "source_low", "source_high")))
     sources = words.withColumnsRenamed({"doc": "source", "low": "source_low", "high": "source_high", "words": "source_words"})

@@ -124,6 +124,14 @@ def test_passages_apart_in_both_texts_are_all_found(spark):
         (1, 0, 60), (1, 160, 220), (2, 0, 60), (2, 360, 420), (3, 0, 60), (3, 560, 620)]
 
 
+def test_passages_with_a_changed_part_between_them_are_judged_alone(spark):
+    rng = random.Random(3)
+    head, foot = prose(rng, 52), prose(rng, 52)
+    docs = table(spark, [" ".join(head + prose(rng, 30) + foot) for _ in range(2)])
+    rows = sorted(passage_dedup.repeated_passages(docs).collect())
+    assert [(r["start_word"], r["end_word"], r["source_start"], r["common"]) for r in rows] == [(0, 52, 0, 1.0), (82, 134, 82, 1.0)]
+
+
 @pytest.mark.parametrize("batch_rows", [1, 10_000])
 def test_a_passage_that_stands_twice_is_found_twice(spark, batch_rows):
     rng, setting = random.Random(9), "spark.sql.execution.arrow.maxRecordsPerBatch"
