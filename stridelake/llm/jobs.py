@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm import (
-    fertility, length_buckets, line_dedup, near_dedup, order_minhash, pair_bpe, passage_dedup, token_shards, url_rules, word_pieces,
+    conversation_repair, fertility, length_buckets, line_dedup, near_dedup, order_minhash, pair_bpe, passage_dedup, ranked_search,
+    source_mixing, token_shards, url_rules, word_pieces,
 )
 from stridelake.llm.corpus import materialize, read_table
 from stridelake.session import scratch_path
@@ -103,3 +104,23 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat those of an earlier document."""
     return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of one and a half times all words takes each document: sources weigh 3, 1, 2 in turn and at most double."""
+    documents = read_table(spark, tables_dir, "documents")
+    number = source_mixing.numbered_sources(documents)
+    weights = number.select("source", F.element_at(F.array(*map(F.lit, (3, 1, 2))), (F.col("number") % 3 + 1).cast("int")).alias("weight"))
+    mixed = source_mixing.copies_to_take(documents, weights, share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What it takes to repair the turns of every conversation: faults, edits, their cost and a digest of the result."""
+    turns = read_table(spark, tables_dir, "conversations")
+    return conversation_repair.repair_reports(conversation_repair.repaired_turns(turns))
