@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import activity_files as af
-from stridelake.operators import (distribution, forecast, laps, load, personal, quality, recovery, reports, store,
-                                  volume)
+from stridelake.operators import (distribution, efforts, forecast, laps, load, overlaps, personal, phases, quality,
+                                  recovery, reports, speed_summaries, spikes, store, upkeep, volume)
 from stridelake.plans.dashboard import dashboard_refresh as refresh
 from stridelake.session import scratch_path
 from stridelake.sources import sleep as sl
@@ -222,8 +222,19 @@ def ingest_activity_files(spark, tables_dir, store_root=None):
                                        _store(spark, tables_dir, store_root))
 
 
+def refresh_stress_after_ingest(spark, tables_dir, store_root=None):
+    """Ingest landed files, update the stored daily stress and return the days that changed, before and after."""
+    return upkeep.refresh_stress_after_ingest(spark, _t(spark, tables_dir, "fit_files"), _t(spark, tables_dir, "fit_messages"),
+                                              _store(spark, tables_dir, store_root))
+
+
 # Sleep
 
+def ingest_sleep_folder(spark, folder, tables_dir=None, store_root=None):
+    """Append the nights of a folder of downloaded sleep documents to the store; returns the nights added."""
+    return store.append_new_sleep(spark, sl.read_sleep_folder(spark, folder), _store(spark, tables_dir, store_root))
+
+
 def validate_sleep_files(spark, tables_dir):
     """Accepted or rejected per landed sleep document, with the reason."""
     return sl.validate_sleep_files(_t(spark, tables_dir, "sleep_files"))
@@ -406,3 +417,59 @@ def incremental_ingest(spark, tables_dir, store_root=None, state_dir=None):
 def lap_splits(spark, tables_dir):
     """Pace, speed and heart-rate drift from the first lap, per lap of accepted files."""
     return laps.lap_splits_of_messages(_t(spark, tables_dir, "fit_messages"))
+
+
+def lap_samples(spark, tables_dir):
+    """Each lap's own distance and heart rate next to those of the samples recorded during it."""
+    return laps.lap_samples_of_messages(_t(spark, tables_dir, "fit_messages"))
+
+
+# Within activities
+
+def best_efforts(spark, tables_dir, targets=efforts.DISTANCES):
+    """Each athlete's fastest 1, 5 and 10 km, half marathon and marathon, anywhere within a run."""
+    return efforts.best_efforts(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), targets)
+
+
+def second_by_second_samples(spark, tables_dir, max_gap_s=10):
+    """Samples filled to one row a second; longer gaps are pauses and stay empty."""
+    return efforts.second_by_second_samples(_t(spark, tables_dir, "sample_store"), max_gap_s)
+
+
+def heart_rate_spikes(spark, tables_dir, spikes_folder=None, min_bpm=10, factor=5):
+    """Zone minutes per activity with and without sensor errors; the samples found to be errors are written to ``spikes_folder``."""
+    activities, samples = _t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store")
+    folder = spikes_folder or scratch_path(spark, "spikes")
+    found = spikes.spike_samples(activities, samples, min_bpm, factor)
+    found.write.mode("overwrite").parquet(folder)
+    return spikes.zone_minutes_without_spikes(activities, samples, spark.read.schema(found.schema).parquet(folder))
+
+
+def overlapping_activities(spark, tables_dir):
+    """The group of recordings that overlap each activity, and the longest of each group."""
+    return overlaps.overlapping_activities(_t(spark, tables_dir, "activity_store"))
+
+
+# Long-term development
+
+def recovery_baseline(spark, tables_dir, window_days=28, min_nights=7):
+    """How far each night's HRV and resting heart rate depart from the athlete's recent normal, next to carried fatigue."""
+    return recovery.recovery_baseline(_t(spark, tables_dir, "sleep_store"), fitness_fatigue(spark, tables_dir), window_days, min_nights)
+
+
+def speed_at_heart_rate(spark, tables_dir):
+    """Mean running speed per month in each personal heart-rate zone, with its change."""
+    return personal.speed_at_heart_rate(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
+                                        _t(spark, tables_dir, "sample_store"))
+
+
+def speed_percentiles(spark, tables_dir, as_of=reports.DEFAULT_AS_OF, summaries_folder=None):
+    """Running speed percentiles per athlete and period preset, from one small summary per run kept in ``summaries_folder``."""
+    folder = summaries_folder or scratch_path(spark, "speed-summaries")
+    speed_summaries.summarise_new_runs(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), folder)
+    return speed_summaries.speed_percentiles(speed_summaries.read_summaries(spark, folder), speed_summaries.preset_periods(as_of))
+
+
+def training_phases(spark, tables_dir, min_weeks=3):
+    """Phases of steady weekly load per athlete, with start, end and mean."""
+    return phases.training_phases(weekly_load(spark, tables_dir), min_weeks)

@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stridelake.functions import effort
-from stridelake.functions.zones import HR_EDGES, SPEED_EDGES, ZONES, hr_zone, speed_zone, zone_count
+from stridelake.functions.zones import HR_EDGES, SPEED_EDGES, ZONES, hr_zone, speed_kmh, speed_zone, zone_count
 from stridelake.operators import load, volume
 
 KEY = ["athlete_id", "activity_id"]
@@ -110,6 +111,24 @@ def personal_weekly_zone_volume(athletes: DataFrame, activities: DataFrame, samp
     return volume.zone_rows(volume.keep_weeks(volume.weekly_zone_sums(deltas, zone), weeks))
 
 
+def speed_at_heart_rate(athletes: DataFrame, activities: DataFrame, samples: DataFrame) -> DataFrame:
+    """Mean running speed per month in each personal heart-rate zone, and its change since the last month with data.
+
+    Samples are first summed per activity and heart rate, a few hundred rows an
+    activity at most; edges and months are attached to those.
+    """
+    kmh = speed_kmh(F.col("speed"))
+    sums = (samples.where((F.col("heart_rate") > 0) & (F.col("speed") > 0) & (kmh < SPEED_EDGES[-1]))
+            .groupBy(*KEY, "heart_rate").agg(F.count(F.lit(1)).alias("_n"), F.sum(kmh).alias("_kmh")))
+    runs = activities.where((F.col("sport") == "running") & F.col("start_time_gmt").isNotNull()).select(
+        *KEY, F.trunc(F.to_date("start_time_gmt"), "month").alias("month"))
+    zoned = sums.join(_with_edges(runs, athletes, "hr", HR_EDGES), KEY).withColumn("hr_zone", hr_zone(F.col("heart_rate"), _edge_cols("hr")))
+    monthly = (zoned.where(F.col("hr_zone").isNotNull()).groupBy("athlete_id", "month", "hr_zone")
+               .agg(F.sum("_n").alias("samples"), (F.sum("_kmh") / F.sum("_n")).alias("avg_speed_kmh")))
+    earlier = Window.partitionBy("athlete_id", "hr_zone").orderBy("month")
+    return monthly.select("*", (F.col("avg_speed_kmh") - F.lag("avg_speed_kmh").over(earlier)).alias("change_kmh"))
+
+
 def rpe_rescaled_multipliers(athletes: DataFrame, activities: DataFrame) -> DataFrame:
     """Multipliers with RPE brought to 1-10 where the watch stores it times ten."""
     scales = athletes.select("athlete_id", "rpe_scale")

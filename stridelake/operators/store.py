@@ -131,6 +131,27 @@ def append_new_activities(spark: SparkSession, messages: DataFrame, store: Train
     return new.select(*NORMALIZED_ACTIVITY_COLUMNS)
 
 
+def append_late_parts(spark: SparkSession, late: DataFrame, earlier: DataFrame, store: TrainingStore,
+                      now: dt.datetime | None = None) -> None:
+    """Append the laps and samples of files whose first part is already stored as an activity.
+
+    ``late`` holds the messages that came since, ``earlier`` those that came
+    before. Numbers go on where the earlier part ended, so a file that
+    arrives in its own order gets the numbers it would have got at once. They
+    depend on the messages alone, and stored numbers are skipped: a repeated
+    call adds nothing. The activity's own row is never updated.
+    """
+    files = late.select("path").distinct()
+    stored = store.read(spark, "activity_store").select(F.col("source_path").alias("path"), *ACTIVITY_KEY).join(files, "path", "left_semi")
+    accepted = stored.withColumn("status", F.lit("accepted"))
+    for normalize, number, table in ((af.normalize_laps, "lap_number", "lap_store"), (af.normalize_records, "record_number", "sample_store")):
+        before = normalize(earlier, accepted).groupBy("source_path").agg(F.max(number).alias("_before"))
+        rows = normalize(late, accepted).join(before, "source_path", "left")
+        rows = rows.withColumn(number, F.col(number) + F.coalesce("_before", F.lit(0))).withColumn("ingested_at", _ts(now or run_timestamp()))
+        known = store.read(spark, table).select(*ACTIVITY_KEY, number).join(stored.select(*ACTIVITY_KEY), ACTIVITY_KEY, "left_semi")
+        store.append(rows.join(known, [*ACTIVITY_KEY, number], "left_anti"), table)
+
+
 def run_summary(spark: SparkSession, store: TrainingStore, run_at: dt.datetime | None = None) -> DataFrame:
     """Files per (source, status) of the run logged at ``run_at`` (the latest run when None)."""
     log = store.read(spark, "ingest_log")

@@ -7,6 +7,7 @@ before the fields are read.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,23 @@ from stridelake.operators.activity_files import file_name
 def read_sleep_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded sleep documents of a folder, at any depth, as rows of ``sleep_files``.
 
-    ``path`` is relative to the folder; the athlete is the N of a folder
-    ``athlete_id=N`` in it, NULL without one. Files of zero bytes are not
-    listed. The result feeds the sleep ingest.
+    ``path`` is relative to the folder and spelled as the file system does; the
+    athlete is the N of a folder ``athlete_id=N`` in it, NULL without one, which
+    rejects the document. Files of zero bytes are listed too, with an empty body
+    and no ``landed_at``: Spark finds them but makes no row of them, so they are
+    told by their names. The result feeds the sleep ingest.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "sleep_*.json").load(spark_path(folder)))
-    path = F.expr("path").substr(F.locate(root, F.col("path")) + F.lit(len(root)), F.length("path"))
-    return files.select(
-        path.alias("path"), F.regexp_extract("path", "athlete_id=([0-9]+)/", 1).try_cast("long").alias("athlete_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), F.col("content").cast("string").alias("body"))
+    below = F.col("path").substr(F.locate(root, F.col("path")) + F.lit(len(root)), F.length("path"))
+    read = files.select(below.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+                        F.col("content").cast("string").alias("body"))
+    found = ((unquote(urlsplit(name).path)[len(root):],) for name in files.inputFiles())
+    empty = spark.createDataFrame(found, "path string").join(files.select(below.alias("path")), "path", "left_anti")
+    listed = read.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    athlete = F.regexp_extract("path", "(?:^|/)athlete_id=([0-9]+)/", 1).try_cast("long")
+    return listed.select("path", athlete.alias("athlete_id"), "landed_at", "body")
 
 
 def spark_path(folder: str) -> str:
@@ -42,8 +49,24 @@ def sleep_documents(sleep_files: DataFrame) -> DataFrame:
 
 
 def _number(path: str, kind: str) -> Column:
-    """A number of the document as ``kind``: 27000.0 reads as 27000, text and missing fields as NULL."""
-    return F.try_variant_get("_doc", path, "double").cast(kind)
+    """A number of the document as ``kind``: 27000.0 and "27000" read as 27000, and NULL stands for a missing
+    field, other text, lists and objects, and a number too large for ``kind``."""
+    return F.try_variant_get("_doc", path, "double").try_cast(kind)
+
+
+def _parsed(body: Column, documents: DataFrame) -> DataFrame:
+    """``documents`` with the parsed body as ``_list``. JSON may repeat a name in an object; the last one counts.
+
+    Spark reads whether it may from a setting when the expression is built, so
+    the session's own value is put back at once.
+    """
+    conf, setting = documents.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        return documents.select("path", "athlete_id", F.try_parse_json(body).alias("_list"))
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
 
 
 def checked_documents(sleep_files: DataFrame) -> DataFrame:
@@ -54,8 +77,7 @@ def checked_documents(sleep_files: DataFrame) -> DataFrame:
     The body is parsed as the only element of an array, so text after the
     document makes it invalid. Copies of a path are dropped after parsing,
     when a row holds a few numbers instead of the whole body."""
-    parsed = sleep_documents(sleep_files).select(
-        "path", "athlete_id", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("_list"))
+    parsed = _parsed(F.concat(F.lit("["), "body", F.lit("]")), sleep_documents(sleep_files))
     one = F.try_variant_get("_list", "$[1]", "variant").isNull()
     parsed = parsed.select("path", "athlete_id", F.when(one, F.try_variant_get("_list", "$[0]", "variant")).alias("_doc"))
     parsed = parsed.select("*", F.schema_of_variant("_doc").alias("_kind"),
@@ -63,7 +85,8 @@ def checked_documents(sleep_files: DataFrame) -> DataFrame:
                            F.try_to_date(F.try_variant_get("_doc", "$.dailySleepDTO.calendarDate", "string"), "yyyy-MM-dd").alias("sleep_id"))
     reason = (F.when(~F.coalesce(F.col("_kind").startswith("OBJECT<"), F.lit(False)), F.lit("invalid_json"))
               .when(~F.coalesce(F.col("_dto_kind").startswith("OBJECT<") & (F.col("_dto_kind") != "OBJECT<>"), F.lit(False)), F.lit("no_sleep_dto"))
-              .when(F.col("sleep_id").isNull(), F.lit("no_calendar_date")))
+              .when(F.col("sleep_id").isNull(), F.lit("no_calendar_date"))
+              .when(F.col("athlete_id").isNull(), F.lit("no_athlete")))
     night = "$.dailySleepDTO."
     measures = {
         "total_sleep_seconds": _number(night + "sleepTimeSeconds", "int"),

@@ -107,6 +107,35 @@ def test_ingest_waits_for_late_listing_and_repeats_an_unfinished_append(spark, s
     assert _rows(got) == _rows(ingest.appended_items(spark, batch_store)) and got.count() > 0
 
 
+def test_a_file_that_arrives_in_parts_loses_no_sample(spark, data_root):
+    """Each part is ingested by a call of its own: laps and samples are those of one batch run."""
+    tables = os.path.join(data_root, "sf0.1")
+    listing, sleep = (os.path.join(tables, f"{n}.parquet") for n in ("fit_files", "sleep_files"))
+    messages = read_table(spark, tables, "fit_messages")
+    new = read_table(spark, tables, "activity_store").select(F.col("source_path").alias("path"))
+    paths = [r[0] for r in messages.join(new, "path", "left_anti").where("kind = 'session' and start_time is not null").select("path").distinct()
+             .orderBy("path").limit(3).collect()]
+    messages = messages.where(F.col("path").isin(paths)).cache()
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    target, whole = (TrainingStore(tempfile.mkdtemp(prefix="store-")) for _ in range(2))
+    # The first file comes with its laps and session first; the second is not one before its last part; the third comes in order but once.
+    last = messages.groupBy("path").agg(F.max("msg_seq").alias("_last"))
+    share = F.col("msg_seq") / F.col("_last")
+    part = (F.when((F.col("path") == paths[0]) & (F.col("kind") != "record"), 0).when(F.col("path") == paths[2], 1)
+            .otherwise(F.least(F.floor(share * 3), F.lit(2))))
+    parts = messages.join(last, "path").withColumn("_part", part).drop("_last")
+    for number in range(3):
+        parts.where(F.col("_part") == number).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+        ingest.ingest_available(spark, listing, landing, sleep, target, state)
+    ingest.ingest_available(spark, listing, landing, sleep, target, state)
+    store.append_new_activities(spark, messages, whole)
+    # The row of the second activity was written before its session came, and rows are never updated: only its key is compared.
+    columns = {"sample_store": ["*"], "lap_store": ["*"], "activity_store": ["athlete_id", "activity_id", "source_path"]}
+    for name, compared in columns.items():
+        got, expected = (_rows(t.read(spark, name).drop("ingested_at").select(F.to_json(F.struct(*compared)))) for t in (target, whole))
+        assert got == expected and got, name
+
+
 def test_file_validation_stream_with_split_files_and_copies(spark, sf001):
     messages = read_table(spark, sf001, "fit_messages")
     # An error made up for the test, so that one file is rejected.
