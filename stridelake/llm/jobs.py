@@ -7,7 +7,6 @@ path must be valid on every executor.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -51,16 +50,9 @@ def packed_batches(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    def sha256(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_tokens": [len(ids) // 4 for ids in batch["ids"]],
-                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in batch["ids"]],
-                "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in batch["text"]]})
-
-    file = vocabulary(BYTE_LEVEL, tokenizer_dir)
-    decoded = pair_bpe.decode_documents(pair_bpe.encode_documents(read_table(spark, tables_dir, "documents"), file), file)
-    return decoded.mapInPandas(sha256, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = pair_bpe.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary(BYTE_LEVEL, tokenizer_dir), decode=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

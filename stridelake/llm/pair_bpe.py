@@ -3,7 +3,7 @@
 All new words of a batch are laid out in one sequence. The index maps every
 mergeable pair to the places where it stands. Merges are applied in ascending
 rank, each at all of its places at once; only the lists of the pairs that a
-merge creates next to it are updated.
+merge creates next to it are updated. Each word is merged once.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import functools
 import heapq
 import json
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -22,9 +22,10 @@ from tokenizers import Tokenizer
 from stridelake.llm.text_pieces import regular_pieces, text_groups
 from stridelake.llm.word_pieces import byte_characters
 
-MAX_CACHED_PIECES = 400_000  # bounds a worker's memory; pieces beyond it are merged again
-MERGED_TOGETHER = 50_000  # pieces in one index
-GAP = -1
+MAX_CACHED_WORDS = 400_000  # bounds a worker's memory; words beyond it are merged again
+LONGEST_CACHED = 100
+SENTENCE_MARKS = ".,;:!?"
+GAP = 0xFF  # a byte that UTF-8 never uses; sets words apart
 
 
 class PairIndexEncoder:
@@ -37,69 +38,83 @@ class PairIndexEncoder:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         vocabulary = spec["model"]["vocab"]
-        as_byte = byte_characters()
+        self.as_byte = as_byte = byte_characters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.width = 1 + max([*vocabulary.values(), *self.special.values()])
         self.bytes_of = {i: bytes(as_byte[c] for c in piece) for piece, i in vocabulary.items()}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
-        self.first = {c: vocabulary[c] for c in as_byte}
-        self.merges = []  # by rank: left id, right id, merged id
-        self.rank = {}
-        for pair in spec["model"]["merges"]:
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            a, b = vocabulary[left], vocabulary[right]
-            self.rank[a * self.width + b] = len(self.merges)
-            self.merges.append((a, b, vocabulary[left + right]))
+        # Two more symbols than ids: the gap between words and a place that was merged away.
+        ids = 1 + max([*vocabulary.values(), *self.special.values()])
+        self.gap, self.gone, self.width = ids, ids + 1, ids + 2
+        self.first = np.zeros(256, np.int64)
+        for character, byte in as_byte.items():
+            self.first[byte] = vocabulary[character]
+        self.first[GAP] = self.gap
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        self.merges = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])  # by rank
+        keys = self.merges[:, 0] * self.width + self.merges[:, 1]
+        self.rank = np.argsort(keys)
+        self.keys = keys[self.rank]
         self.split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
-        self.known: dict[str, bytes] = {}
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Apply all merges to a sequence whose words are set apart by ``GAP``; merged-away places become None."""
-        rank, width = self.rank, self.width
-        following = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = {}
-        for i in range(len(symbols) - 1):
-            found = rank.get(symbols[i] * width + symbols[i + 1]) if symbols[i] >= 0 <= symbols[i + 1] else None
-            if found is not None:
-                places.setdefault(found, []).append(i)
-        active = list(places)
-        heapq.heapify(active)
+        self.known: dict[bytes, bytes] = {}
+
+    def _merge(self, symbols: np.ndarray) -> None:
+        """Apply all merges to a sequence that begins and ends with a gap."""
+        following, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        index: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            """Add to the index those places where a mergeable pair begins."""
+            keys = symbols[places] * self.width + symbols[following[places]]
+            at = np.searchsorted(self.keys, keys)
+            at[at == len(self.keys)] = 0
+            held = self.keys[at] == keys
+            ranks, places = self.rank[at[held]], places[held]
+            order = np.argsort(ranks, kind="stable")
+            ranks, places = ranks[order], places[order]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            for begin, end in zip(cuts, [*cuts[1:], len(ranks)]):
+                rank = int(ranks[begin])
+                if rank not in index:
+                    index[rank] = []
+                    heapq.heappush(active, rank)
+                index[rank].append(places[begin:end])
+
+        note(np.arange(len(symbols) - 1))
         while active:
-            now = heapq.heappop(active)
-            a, b, merged = self.merges[now]
-            for i in sorted(places.pop(now)):
-                j = following[i]
-                if symbols[i] != a or symbols[j] != b:
-                    continue  # an earlier merge took one of the two
-                symbols[i], symbols[j] = merged, None
-                after = following[i] = following[j]
-                before[after] = i
-                for at, left, right in ((before[i], symbols[before[i]], merged), (i, merged, symbols[after])):
-                    if left >= 0 <= right and (found := rank.get(left * width + right)) is not None:
-                        if found not in places:
-                            places[found] = []
-                            heapq.heappush(active, found)
-                        places[found].append(at)
-        return symbols
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode pieces that are not known yet."""
-        pieces = list(pieces)
-        for start in range(0, len(pieces), MERGED_TOGETHER):
-            block = pieces[start:start + MERGED_TOGETHER]
-            symbols, ends = [GAP], []
-            for piece in block:
-                for word, _ in self.split(piece):
-                    symbols += map(self.first.__getitem__, word)
-                    symbols.append(GAP)
-                ends.append(len(symbols))
-            self._merge(symbols)
-            begin = 1
-            for piece, end in zip(block, ends):
-                self.known[piece] = array("I", [s for s in symbols[begin:end] if s is not None and s >= 0]).tobytes()
-                begin = end
+            rank = heapq.heappop(active)
+            left, right, merged = self.merges[rank]
+            lists = index.pop(rank)
+            at = np.unique(np.concatenate(lists)) if len(lists) > 1 else lists[0]
+            then = following[at]
+            held = (symbols[at] == left) & (symbols[then] == right)  # an earlier merge may have taken one of the two
+            at, then = at[held], then[held]
+            if left == right and len(at) > 1:  # in a run of one symbol, every other place
+                place = np.arange(len(at))
+                run = np.maximum.accumulate(np.where(np.append(True, at[1:] != then[:-1]), place, 0))
+                at, then = at[(place - run) % 2 == 0], then[(place - run) % 2 == 0]
+            after = following[then]
+            symbols[at], symbols[then] = merged, self.gone
+            following[at], before[after] = after, at
+            note(np.concatenate([before[at], at]))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words that are not known yet, all in one index."""
+        symbols = self.first[np.frombuffer(bytes([GAP]).join([b"", *words, b""]), np.uint8)]
+        self._merge(symbols)
+        left = symbols[symbols != self.gone]
+        gaps = np.flatnonzero(left == self.gap)
+        ids = left.astype(np.uint32).tobytes()
+        ends = (gaps * 4).tolist()
+        self.known.update((word, ids[begin + 4:end]) for word, begin, end in zip(words, ends, ends[1:]))
+
+    def _words(self, piece: str) -> tuple[bytes, ...]:
+        """The words of a piece. Letters with a space before them are one, and sentence marks after them another."""
+        word = piece.rstrip(SENTENCE_MARKS)
+        if word.removeprefix(" ").isalpha():
+            return (word.encode(), piece[len(word):].encode()) if len(word) < len(piece) else (word.encode(),)
+        return tuple(bytes(map(self.as_byte.__getitem__, word)) for word, _ in self.split(piece))
 
     def pieces(self, text: str) -> list[str]:
         out = []
@@ -117,11 +132,18 @@ class PairIndexEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.pieces(text) for text in texts]
-        if len(self.known) > MAX_CACHED_PIECES:
+        if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        self.known |= {content: array("I", [i]).tobytes() for content, i in self.special.items()}
-        self.learn(p for p in {p for pieces in cut for p in pieces} if p not in self.known)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        words = {piece: self._words(piece) for piece in set().union(*cut).difference(self.special)}
+        new = list({word for found in words.values() for word in found}.difference(self.known))
+        if new:
+            self._learn(new)
+        ids = {piece: b"".join(map(self.known.__getitem__, found)) for piece, found in words.items()}
+        ids |= {content: np.uint32(i).tobytes() for content, i in self.special.items()}
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
@@ -133,20 +155,22 @@ def encoder_for(tokenizer_file: str) -> PairIndexEncoder:
     return PairIndexEncoder(tokenizer_file)
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and its token ``ids`` as a binary of unsigned 32-bit integers.
 
-    A null or empty text has no ids. Special tokens written out in a text get
-    their own id. Repeated rows are encoded each on their own, a null
+    With ``decode`` there is also ``text``, decoded from those ids in the same
+    pass. A null or empty text has no ids. Special tokens written out in a text
+    get their own id. Repeated rows are encoded each on their own, a null
     ``doc_id`` is passed on and other columns are ignored.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(tokenizer_file)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": encoder.encode(t or "" for t in batch["text"])})
+            out = pd.DataFrame({"doc_id": batch["doc_id"], "ids": encoder.encode(t or "" for t in batch["text"])})
+            yield out.assign(text=[*map(encoder.decode, out["ids"])]) if decode else out
 
     rows = documents.select("doc_id", "text")
-    return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary" + ", text string" * decode)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -158,5 +182,3 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInPandas(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, text string")
-
-
