@@ -7,6 +7,7 @@ markup remains, encodings and repeated words fall outside those bands.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import itertools
 import math
@@ -107,6 +108,16 @@ def meter_for(model_file: str) -> FertilityMeter:
     return FertilityMeter(model_file)
 
 
+@contextlib.contextmanager
+def meter_for_task(model_file: str) -> Iterator[FertilityMeter]:
+    """The worker's meter. Its words are forgotten when the task ends, as later stages share the worker's memory."""
+    meter = meter_for(model_file)
+    try:
+        yield meter
+    finally:
+        meter.known.clear()
+
+
 class Verdict(NamedTuple):
     base_failed: bool
     n_tokens: int
@@ -143,12 +154,12 @@ def judge_quality(documents: DataFrame, model_file: str, bands: dict[str, Band]
     bands = BANDS if bands is None else bands
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        meter = meter_for(model_file)
-        for batch in batches:
-            langs = batch["lang"] if "lang" in batch else [None] * len(batch)
-            found = [judge_text(text, bands.get(lang, DEFAULT_BAND), meter) for text, lang in zip(batch["text"], langs)]
-            yield pd.DataFrame([base + verdict for base, verdict in found], columns=[*WordStatistics._fields, *Verdict._fields]).assign(
-                doc_id=batch["doc_id"].array)
+        with meter_for_task(model_file) as meter:
+            for batch in batches:
+                langs = batch["lang"] if "lang" in batch else [None] * len(batch)
+                found = [judge_text(text, bands.get(lang, DEFAULT_BAND), meter) for text, lang in zip(batch["text"], langs)]
+                yield pd.DataFrame([base + verdict for base, verdict in found], columns=[*WordStatistics._fields, *Verdict._fields]).assign(
+                    doc_id=batch["doc_id"].array)
 
     rows = documents.select("doc_id", "text", *(["lang"] if "lang" in documents.columns else []))
     measured = rows.mapInPandas(
@@ -163,10 +174,10 @@ def good_documents(documents: DataFrame, model_file: str, bands: dict[str, Band]
     bands = BANDS if bands is None else bands
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = meter_for(model_file)
-        for batch in batches:
-            langs = batch.column("lang").to_pylist() if "lang" in batch.schema.names else [None] * len(batch)
-            yield batch.filter(pa.array([judge_text(text, bands.get(lang, DEFAULT_BAND), meter)[1].kept
-                                         for text, lang in zip(batch.column("text").to_pylist(), langs)], pa.bool_()))
+        with meter_for_task(model_file) as meter:
+            for batch in batches:
+                langs = batch.column("lang").to_pylist() if "lang" in batch.schema.names else [None] * len(batch)
+                yield batch.filter(pa.array([judge_text(text.as_py(), bands.get(lang, DEFAULT_BAND), meter)[1].kept
+                                             for text, lang in zip(batch.column("text"), langs)], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

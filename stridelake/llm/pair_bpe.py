@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 from stridelake.llm.text_pieces import regular_pieces, text_groups
 from stridelake.llm.word_pieces import byte_characters
 
-MAX_CACHED_WORDS = 400_000  # bounds a worker's memory; words beyond it are merged again
+MAX_CACHED_PIECES = 400_000  # bounds a worker's memory; pieces beyond it are encoded again
 LONGEST_CACHED = 100
+GROUP_CHARS = 8_000_000  # texts whose new words are merged in one index
 SENTENCE_MARKS = ".,;:!?"
 GAP = 0xFF  # a byte that UTF-8 never uses; sets words apart
 
@@ -56,7 +57,7 @@ class PairIndexEncoder:
         self.rank = np.argsort(keys)
         self.keys = keys[self.rank]
         self.split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _merge(self, symbols: np.ndarray) -> None:
         """Apply all merges to a sequence that begins and ends with a gap."""
@@ -99,15 +100,14 @@ class PairIndexEncoder:
             following[at], before[after] = after, at
             note(np.concatenate([before[at], at]))
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words that are not known yet, all in one index."""
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word, all merged in one index."""
         symbols = self.first[np.frombuffer(bytes([GAP]).join([b"", *words, b""]), np.uint8)]
         self._merge(symbols)
         left = symbols[symbols != self.gone]
-        gaps = np.flatnonzero(left == self.gap)
+        ends = (np.flatnonzero(left == self.gap) * 4).tolist()
         ids = left.astype(np.uint32).tobytes()
-        ends = (gaps * 4).tolist()
-        self.known.update((word, ids[begin + 4:end]) for word, begin, end in zip(words, ends, ends[1:]))
+        return {word: ids[begin + 4:end] for word, begin, end in zip(words, ends, ends[1:])}
 
     def _words(self, piece: str) -> tuple[bytes, ...]:
         """The words of a piece. Letters with a space before them are one, and sentence marks after them another."""
@@ -117,6 +117,8 @@ class PairIndexEncoder:
         return tuple(bytes(map(self.as_byte.__getitem__, word)) for word, _ in self.split(piece))
 
     def pieces(self, text: str) -> list[str]:
+        if not any(map(text.__contains__, self.special)) and (found := regular_pieces(text)) is not None:
+            return found
         out = []
         for part in self.special_split.split(text) if self.special else [text]:
             if part in self.special:
@@ -126,24 +128,31 @@ class PairIndexEncoder:
                 out += found if found is not None else [part[a:b] for _, (a, b) in self.split(part)]
         return out
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        return [ids for group in text_groups(texts) for ids in self._encode(group)]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(text) for text in texts]
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        words = {piece: self._words(piece) for piece in set().union(*cut).difference(self.special)}
-        new = list({word for found in words.values() for word in found}.difference(self.known))
-        if new:
-            self._learn(new)
-        ids = {piece: b"".join(map(self.known.__getitem__, found)) for piece, found in words.items()}
-        ids |= {content: np.uint32(i).tobytes() for content, i in self.special.items()}
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del self.known[word]
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces that are not known yet."""
+        words = {piece: self._words(piece) for piece in pieces}
+        ids = self._encode_words(list({word for found in words.values() for word in found}))
+        self.known.update((piece, ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))) for piece, found in words.items())
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        Texts are cut twice, so that no list of all pieces of a group is held.
+        """
+        for group in text_groups(texts, GROUP_CHARS):
+            if len(self.known) > MAX_CACHED_PIECES:
+                self.known.clear()
+            self.known |= {content: np.uint32(i).tobytes() for content, i in self.special.items()}
+            new: set[str] = set()
+            for text in group:
+                new.update(self.pieces(text))
+            new.difference_update(self.known)
+            self.learn(new)
+            for text in group:
+                yield b"".join(map(self.known.__getitem__, self.pieces(text)))
+            for piece in new:
+                if len(piece) > LONGEST_CACHED:
+                    del self.known[piece]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
@@ -166,7 +175,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, decode: bool = F
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(tokenizer_file)
         for batch in batches:
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "ids": encoder.encode(t or "" for t in batch["text"])})
+            out = pd.DataFrame({"doc_id": batch["doc_id"], "ids": [*encoder.encode(t or "" for t in batch["text"])]})
             yield out.assign(text=[*map(encoder.decode, out["ids"])]) if decode else out
 
     rows = documents.select("doc_id", "text")

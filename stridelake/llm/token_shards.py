@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ SHARD_TOKENS = 2_000_000
 MAX_CACHED_PIECES = 1_000_000  # with the next value, bounds a worker's memory
 LONGEST_CACHED = 100
 ASKED_TOGETHER = 200  # pieces; the library is slower on longer texts and needs far more memory
-SHARD_COLUMNS = ("first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
+SHARD_COLUMNS = ("part int, number int, first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
                  "planes array<binary>, ranks array<binary>")
 
 
@@ -73,9 +74,11 @@ def encoder_for(tokenizer_file: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_file)
 
 
-def _shard(doc_ids: list[int], tokens: list[np.ndarray]) -> pd.DataFrame:
+def _shard(number: int, doc_ids: list[int], tokens: list[np.ndarray]) -> pd.DataFrame:
+    """One row. ``part`` and ``number`` give its place among all shards, the parts being ranges of ``doc_id``."""
     matrix = WaveletMatrix.build(np.concatenate(tokens))
     return pd.DataFrame({
+        "part": [TaskContext.get().partitionId()], "number": [number],
         "first_doc": [doc_ids[0]], "n_documents": [len(doc_ids)], "n_tokens": [matrix.length],
         "doc_ids": [np.array(doc_ids, np.int64).tobytes()], "lengths": [np.array([*map(len, tokens)], np.int64).tobytes()],
         "planes": [[p.tobytes() for p in matrix.planes]], "ranks": [[r.tobytes() for r in matrix.ranks]]})
@@ -90,18 +93,18 @@ def write_shards(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     place in the order and are left out; repeated rows follow each other.
     """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, doc_ids, tokens, held = encoder_for(tokenizer_file), [], [], 0
+        encoder, number, doc_ids, tokens, held = encoder_for(tokenizer_file), 0, [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(text or "" for text in batch["text"])):
                 ids = np.append(ids, np.uint32(end_id))
                 if doc_ids and held + len(ids) > shard_tokens:
-                    yield _shard(doc_ids, tokens)
-                    doc_ids, tokens, held = [], [], 0
+                    yield _shard(number, doc_ids, tokens)
+                    number, doc_ids, tokens, held = number + 1, [], [], 0
                 doc_ids.append(doc_id)
                 tokens.append(ids)
                 held += len(ids)
         if doc_ids:
-            yield _shard(doc_ids, tokens)
+            yield _shard(number, doc_ids, tokens)
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -115,11 +118,11 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     The running sum goes over one small row for each shard, not over documents.
     """
     shards = spark.read.schema(SHARD_COLUMNS).parquet(path)
-    order = Window.orderBy("first_doc", "n_documents", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = shards.select("first_doc", "n_documents", "n_tokens")
-    starts = sizes.select("first_doc", "n_documents", "n_tokens", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("start"))
+    order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = shards.select("part", "number", "n_tokens")
+    starts = sizes.select("part", "number", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("start"))
     few = sizes.count() * 4 <= BROADCAST_VALUES
-    return shards.join(F.broadcast(starts) if few else starts, ["first_doc", "n_documents", "n_tokens"])
+    return shards.join(F.broadcast(starts) if few else starts, ["part", "number"])
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

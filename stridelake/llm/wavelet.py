@@ -24,6 +24,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         planes, ranks = [], []
+        if values.max(initial=0) < 1 << 16:
+            values = values.astype(np.uint16)
         for bit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
             ones = (values >> bit & 1).astype(bool)
             plane = np.packbits(ones)
@@ -91,11 +93,11 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, put back in order plane by plane from the last."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[k], count=self.length).astype(bool)
             above = np.empty_like(out)
             above[~ones] = out[:self.zeros[k]]
-            above[ones] = out[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            above[ones] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
             out = above
-        return out
+        return out.astype(np.uint32)

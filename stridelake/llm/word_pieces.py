@@ -71,12 +71,12 @@ class LongestMatchCounter:
 
 
 @functools.lru_cache(maxsize=2)
-def counter_for(vocabulary_file: str) -> tuple[LongestMatchCounter, dict[bytes, int]]:
-    """The counter of a byte-level vocabulary file, and this process's cache of word counts."""
+def counter_for(vocabulary_file: str) -> LongestMatchCounter:
+    """The counter of a byte-level vocabulary file, built once in each worker."""
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = json.load(f)["model"]["vocab"]
     as_byte = byte_characters()
-    return LongestMatchCounter(bytes(as_byte[c] for c in piece) for piece in vocabulary), {}
+    return LongestMatchCounter(bytes(as_byte[c] for c in piece) for piece in vocabulary)
 
 
 def token_counts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -89,7 +89,7 @@ def token_counts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     columns are ignored.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, known = counter_for(vocabulary_file)
+        counter, known = counter_for(vocabulary_file), {}
         for batch in batches:
             n_words, n_tokens = [], []
             for text in batch["text"]:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stridelake.llm import fertility, length_buckets, pair_bpe, token_shards, word_pieces
@@ -105,14 +106,18 @@ def test_wavelet_matrix_answers_like_the_plain_sequence():
 
 def test_shards_give_every_document_back_in_order(spark, documents):
     path = os.path.join(tempfile.mkdtemp(prefix="shards-"), "out")
-    token_shards.write_shards(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary(BYTE_LEVEL), path, shard_tokens=50)
-    got = sorted(token_shards.read_documents(spark, path).collect())
-    start = 0
-    for row, text in zip(got, TEXTS, strict=True):
+    rows = documents.union(documents.where("doc_id in (3, 9)"))  # equal rows, and shards that are equal
+    token_shards.write_shards(rows, vocabulary(BYTE_LEVEL), path, shard_tokens=50)
+    got = sorted(token_shards.read_documents(spark, path).collect(), key=lambda row: row["start"])
+    start, expected = 0, sorted((r["doc_id"], r["text"]) for r in rows.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect())
+    for row, (doc_id, text) in zip(got, expected, strict=True):
+        assert row["doc_id"] == doc_id
         ids = np.array(library_ids(text) + [0], np.uint32)
         assert row["start"] == start and zlib.crc32(row["ids"]) == zlib.crc32(ids.tobytes())
         start += len(ids)
     assert spark.read.parquet(path).count() > 3
+    token_shards.write_shards(documents.limit(0), vocabulary(BYTE_LEVEL), path + "-empty")
+    assert token_shards.read_documents(spark, path + "-empty").count() == 0
 
 
 def test_word_statistics_equal_a_plain_count():
