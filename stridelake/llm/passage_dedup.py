@@ -1,7 +1,9 @@
 """Passages that repeat text of another document, allowing for small changes.
 
 Sampled word k-mers (the least hash in every run of 8, so that any two equal
-runs of 12 words share one) are joined across documents. The matches of a
+runs of 12 words share one) are joined across documents, each with one earlier
+holder. That holder may have only a part of a passage, so sampled runs of 50
+words are joined too: their holders have all 50. The matches of a
 document are chained in text order on both sides, each match following the best
 one within reach under a gap cost, and each chain is aligned word by word with
 its source.
@@ -22,14 +24,23 @@ from stridelake.llm.near_dedup import mixed, word_hashes
 
 KMER = 5
 RUN = 8
+LONG = 50  # words in a long seed
+LONG_RUN = 12  # of so many places in a row one begins a long seed, so equal passages of 61 words share one
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
 REACH = 48  # words from one match of a chain to the next, on either side
 MARGIN = 64  # words looked at beyond each end of a chain
+LONG_FACTORS = np.random.default_rng(7).integers(1, 2**63, LONG, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 GRID = 32  # slices of text start and end at multiples, so that copies of a passage ask for the same slice
 
 
+def sampled(hashes: np.ndarray, run: int) -> np.ndarray:
+    """Places that are least in some run of ``run``; the later one of equals."""
+    runs = np.lib.stride_tricks.sliding_window_view(hashes, min(run, len(hashes)))
+    return np.unique(np.arange(len(runs)) + runs.shape[1] - 1 - np.argmin(runs[:, ::-1], axis=1))
+
+
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the k-mers that are least in some run of ``RUN``; the later one of equals."""
+    """Places and hashes of sampled k-mers and of sampled long runs. Hashes of long ones are odd, others even."""
     n = len(words) - KMER + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -37,10 +48,13 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(1, KMER):
         hashes = mixed(hashes) + words[k:k + n]
     hashes = mixed(hashes)
-    runs = np.lib.stride_tricks.sliding_window_view(hashes, min(RUN, n))
-    width = runs.shape[1]
-    places = np.unique(np.arange(len(runs)) + width - 1 - np.argmin(runs[:, ::-1], axis=1))
-    return places, hashes[places]
+    places = sampled(hashes, RUN)
+    short = hashes[places] & ~np.uint64(1)
+    if len(words) < LONG:
+        return places, short
+    begins = sampled(hashes[:len(words) - LONG + 1], LONG_RUN)
+    long = mixed((words[begins[:, None] + np.arange(LONG)] * LONG_FACTORS).sum(axis=1, dtype=np.uint64)) | np.uint64(1)
+    return np.concatenate([places, begins]), np.concatenate([short, long])
 
 
 def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[list[int], list[int]]]:
@@ -189,7 +203,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
                                 "source": pd.array([None] * len(first), "Int64"), "source_place": pd.array([None] * len(first), "Int64")})
             source, source_place = docs[first][inverse], places[first][inverse]
             other = source != docs
-            yield pd.DataFrame({"seed": mixed(docs[other].view(np.uint64)).view(np.int64), "doc": docs[other], "place": places[other], "more": None,
+            salted = mixed(docs[other].view(np.uint64)) & ~np.uint64(1) | hashes[other] & np.uint64(1)
+            yield pd.DataFrame({"seed": salted.view(np.int64), "doc": docs[other], "place": places[other], "more": None,
                                 "source": pd.array(source[other], "Int64"), "source_place": pd.array(source_place[other], "Int64")})
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,9 +238,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
     first = met.withColumns({"first": F.first("doc").over(order), "first_place": F.first("place").over(order)})
     inside = F.col("source").isNotNull()
     places = F.concat(F.array("place"), F.coalesce("more", F.array().cast("array<long>")))
-    matches = first.where(inside | (F.col("doc") != F.col("first"))).withColumn("place", F.explode(places)).select(
-        "doc", F.struct(F.when(inside, F.col("source")).otherwise(F.col("first")).alias("source"), "place",
-                        F.when(inside, F.col("source_place")).otherwise(F.col("first_place")).alias("source_place")).alias("match"))
+    # A long seed matches at both its ends, so that it makes a chain by itself.
+    ends = F.when(F.col("seed") % 2 != 0, F.array(F.lit(0), F.lit(LONG - KMER))).otherwise(F.array(F.lit(0)))
+    matches = first.where(inside | (F.col("doc") != F.col("first"))).withColumn("place", F.explode(places)).withColumn("end", F.explode(ends)).select(
+        "doc", F.struct(F.when(inside, F.col("source")).otherwise(F.col("first")).alias("source"), (F.col("place") + F.col("end")).alias("place"),
+                        (F.when(inside, F.col("source_place")).otherwise(F.col("first_place")) + F.col("end")).alias("source_place")).alias("match"))
     chained = matches.groupBy("doc").agg(F.sort_array(F.collect_set("match")).alias("matches")).mapInArrow(
         chain, "doc long, source long, places array<int>, source_places array<int>")
 

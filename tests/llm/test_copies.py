@@ -132,6 +132,33 @@ def test_passages_with_a_changed_part_between_them_are_judged_alone(spark):
     assert [(r["start_word"], r["end_word"], r["source_start"], r["common"]) for r in rows] == [(0, 52, 0, 1.0), (82, 134, 82, 1.0)]
 
 
+@pytest.mark.parametrize("rows_a_batch", [1, 2, 10_000])
+def test_every_long_copy_is_found_though_earlier_documents_hold_parts(spark, rows_a_batch):
+    """All words in runs of 61 that an earlier document has too lie in reported passages, as a search over all pairs says."""
+    rng = random.Random(21)
+    passages = [prose(rng, 85) for _ in range(4)]
+    texts = []
+    for i in range(48):
+        passage, kind = passages[i % 4], i // 4 % 6
+        part = {0: passage[:45], 1: passage[41:], 2: passage, 3: passage, 4: passage[20:], 5: passage[:20] + prose(rng, 3) + passage[20:]}[kind]
+        texts.append(prose(rng, rng.randrange(40)) + part + prose(rng, rng.randrange(40)))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_a_batch)
+    try:
+        found = passage_dedup.repeated_passages(table(spark, [" ".join(t) for t in texts]).repartition(3)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    reported = {(r["doc_id"], w) for r in found for w in range(r["start_word"], r["end_word"])}
+    earlier, expected = set(), set()
+    for doc, words in enumerate(texts):
+        runs = [tuple(words[i:i + 61]) for i in range(len(words) - 60)]
+        expected |= {(doc, i + k) for i, run in enumerate(runs) if run in earlier for k in range(61)}
+        earlier.update(runs)
+    assert len(expected) > 1500 and not expected - reported
+    assert all(r["source_id"] < r["doc_id"] and r["common"] >= 0.8 for r in found)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 10_000])
 def test_a_passage_that_stands_twice_is_found_twice(spark, batch_rows):
     rng, setting = random.Random(9), "spark.sql.execution.arrow.maxRecordsPerBatch"
