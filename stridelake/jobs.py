@@ -431,6 +431,11 @@ def best_efforts(spark, tables_dir, targets=efforts.DISTANCES):
     return efforts.best_efforts(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), targets)
 
 
+def power_curve(spark, tables_dir, durations=efforts.DURATIONS):
+    """Each athlete's highest mean power over 5 seconds to 60 minutes, per sport."""
+    return efforts.power_curve(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"), durations)
+
+
 def second_by_second_samples(spark, tables_dir, max_gap_s=10):
     """Samples filled to one row a second; longer gaps are pauses and stay empty."""
     return efforts.second_by_second_samples(_t(spark, tables_dir, "sample_store"), max_gap_s)
@@ -457,6 +462,17 @@ def recovery_baseline(spark, tables_dir, window_days=28, min_nights=7):
     return recovery.recovery_baseline(_t(spark, tables_dir, "sleep_store"), fitness_fatigue(spark, tables_dir), window_days, min_nights)
 
 
+def late_training_sleep(spark, tables_dir):
+    """Sleep and HRV by the local hour at which the day's training ended, against days without training."""
+    return recovery.late_training_sleep(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),
+                                        _t(spark, tables_dir, "sleep_store"))
+
+
+def load_recovery_days(spark, tables_dir, min_nights=28):
+    """How many days training weighs on each athlete's recovery."""
+    return recovery.load_recovery_days(_daily(spark, tables_dir), _t(spark, tables_dir, "sleep_store"), load.DEFAULT_HI, min_nights)
+
+
 def speed_at_heart_rate(spark, tables_dir):
     """Mean running speed per month in each personal heart-rate zone, with its change."""
     return personal.speed_at_heart_rate(_t(spark, tables_dir, "athletes"), _t(spark, tables_dir, "activity_store"),

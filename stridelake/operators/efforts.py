@@ -40,6 +40,38 @@ def best_efforts(activities: DataFrame, samples: DataFrame, targets: Sequence[fl
             .select("athlete_id", "target_m", seconds_of(F.col("best.took")).alias("seconds"), "best.activity_id", "best.started_at"))
 
 
+#: Seconds that a power curve is measured over.
+DURATIONS = (5, 60, 300, 1200, 3600)
+
+
+def power_curve(activities: DataFrame, samples: DataFrame, durations: Sequence[int] = DURATIONS, max_gap_s: int = 10) -> DataFrame:
+    """Each athlete's highest mean power over every duration, per sport, anywhere within an activity.
+
+    Works on samples filled to one a second. Seconds with power that follow each
+    other form a run, and a stretch lies within one run, so it never spans a
+    pause or a dropout. Within a run the power of a stretch is the difference of
+    two running sums, whatever its length.
+    """
+    sports = activities.where(F.col("sport").isNotNull()).select(*KEY, "sport")
+    powered = second_by_second_samples(samples.join(sports, KEY, "left_semi"), max_gap_s).where(F.col("power").isNotNull())
+    in_time = Window.partitionBy(*KEY).orderBy("second")
+    number = seconds_of(F.col("second") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long") - F.row_number().over(in_time)
+    run = Window.partitionBy(*KEY, "_run").orderBy("second")
+    summed = powered.select(*KEY, "second", "power", number.alias("_run")).select(
+        *KEY, "second", F.row_number().over(run).alias("_n"), F.sum("power").over(run.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"), "_run")
+    before = {d: F.coalesce(F.lag("_sum", d).over(run), F.lit(0)) for d in durations}
+    stretches = summed.select(*KEY, "second", "_n", *((before[d] - F.col("_sum")).alias(f"_{d}") for d in durations))
+    # The negative sum comes first, so the least is the most power, then the smallest id and the earliest start.
+    per_activity = stretches.groupBy(*KEY).agg(*(
+        F.min(F.when(F.col("_n") >= d, F.struct(F.col(f"_{d}").alias("less"), "activity_id", F.col("second").alias("last")))).alias(f"_{d}")
+        for d in durations))
+    best = per_activity.join(sports, KEY).groupBy("athlete_id", "sport").agg(*(F.min(f"_{d}").alias(f"_{d}") for d in durations))
+    rows = F.array(*(F.struct(F.lit(d).alias("duration_s"), F.col(f"_{d}").alias("best")) for d in durations))
+    return best.select("athlete_id", "sport", F.inline(rows)).where(F.col("best").isNotNull()).select(
+        "athlete_id", "sport", "duration_s", (-F.col("best.less") / F.col("duration_s")).alias("avg_power"), "best.activity_id",
+        after_seconds(F.col("best.last"), F.lit(1) - F.col("duration_s")).alias("started_at"))
+
+
 SAMPLE_VALUES = ("record_number", "heart_rate", "cadence", "power", "distance", "speed", "altitude")
 
 

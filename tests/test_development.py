@@ -8,6 +8,7 @@ import os
 import random
 import statistics
 from collections import defaultdict
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
@@ -44,6 +45,63 @@ def test_recovery_baseline_equals_a_plain_loop(spark):
     assert any(r["hrv_mean"] and r["hrv_deviation"] is None and r["avg_overnight_hrv"] for r in got)  # equal values
 
 
+def test_sleep_by_the_hour_training_ended_equals_a_plain_loop(spark):
+    """Over both changes to and from summer time, with unknown and missing zones."""
+    rng, zones = random.Random(6), {1: "Europe/Berlin", 2: "America/New_York", 3: None, 4: "Mars/Base"}
+    acts = [(a, i, dt.datetime(2025, rng.choice([3, 10]), rng.randrange(20, 31), rng.randrange(24), 30), rng.choice([None, 0.0, 3600.0, 9000.5]))
+            for a in (1, 2, 3, 4, 5) for i in range(14)] + [(1, 99, None, 50.0)]
+    nights = [(a, dt.date(2025, m, d), rng.choice([None, 25_000, 30_000]), rng.choice([None, 50.0, 62.5]))
+              for a in (1, 2, 3, 4, 5, 6) for m in (3, 10) for d in range(18, 32)]
+    ends = defaultdict(list)
+    for a, _, start, lasts in acts:
+        if start:
+            end = (start + dt.timedelta(seconds=lasts or 0)).replace(tzinfo=dt.timezone.utc)
+            local = end.astimezone(ZoneInfo(zones[a] if a in (1, 2) else "UTC")).replace(tzinfo=None)
+            ends[a, local.date()].append(local)
+    groups = defaultdict(list)
+    for a, night, slept, hrv in nights:
+        day = ends.get((a, night - DAY))
+        groups[a, max(day).hour if day else None].append((slept, hrv))
+
+    def means(rows):
+        slept, hrv = ([r[i] for r in rows if r[i] is not None] for i in (0, 1))
+        return statistics.fmean(slept) / 3600 if slept else None, statistics.fmean(hrv) if hrv else None
+
+    expected = {}
+    for (a, hour), rows in groups.items():
+        if hour is not None:
+            rest = means(groups.get((a, None), []))
+            expected[a, hour] = (len(rows), *means(rows), *(None if None in (x, y) else x - y for x, y in zip(means(rows), rest)))
+    got = recovery.late_training_sleep(
+        spark.createDataFrame([*zones.items()], "athlete_id long, home_tz string"),
+        spark.createDataFrame(acts, "athlete_id long, activity_id long, start_time_gmt timestamp_ntz, total_elapsed_time_s double"),
+        spark.createDataFrame(nights, "athlete_id long, sleep_id date, total_sleep_seconds int, avg_overnight_hrv double")).collect()
+    assert {tuple(r)[:2] for r in got} == expected.keys() and expected
+    for r in got:
+        assert tuple(r)[2:] == pytest.approx(expected[tuple(r)[:2]], abs=1e-9)
+
+
+def test_load_recovery_days_equal_a_plain_search(spark):
+    rng, end = random.Random(13), dt.date(2025, 6, 30)
+    daily = [(a, NIGHT + DAY * d, float(rng.randrange(20, 200))) for a in (1, 2, 3, 4) for d in range(120) if rng.random() < 0.5 and a != 4]
+    nights = [(a, NIGHT + DAY * d, 60.0 if a == 3 else rng.choice([None, 50.0, 55.5, 61.0, 70.0])) for a in (1, 2, 3, 4) for d in range(-5, 125 if a != 2 else 30)]
+    frames = (spark.createDataFrame(daily, "athlete_id long, activity_date date, daily_stress_score double"),
+              spark.createDataFrame(nights, "athlete_id long, sleep_id date, avg_overnight_hrv double"))
+    got = {r["athlete_id"]: r for r in recovery.load_recovery_days(*frames, end).collect()}
+    by_span = {n: {(r["athlete_id"], r["day"]): r["fatigue"] for r in recovery.fitness_fatigue(frames[0], end, fatigue_days=n).collect()} for n in (1, 3, 7, 20, 42)}
+    assert {*got} == {1, 3}
+    for a, row in got.items():
+        pairs = {n: [(f[a, d - DAY], h) for b, d, h in nights if b == a and h is not None and (a, d - DAY) in f] for n, f in by_span.items()}
+        assert row["nights"] == len(pairs[7])
+        if a == 3:  # equal values have no correlation
+            assert row["load_days"] is None and row["correlation"] is None and row["correlation_7"] is None
+            continue
+        r = {n: statistics.correlation(*zip(*p)) for n, p in pairs.items()}
+        assert row["correlation_7"] == pytest.approx(r[7], abs=1e-9)
+        assert row["correlation"] <= min(r.values()) + 1e-9 and 1 <= row["load_days"] <= 42
+        assert row["correlation"] == pytest.approx(r.get(row["load_days"], row["correlation"]), abs=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_speed_at_heart_rate_equals_a_plain_loop(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

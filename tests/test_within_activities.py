@@ -112,6 +112,32 @@ def test_samples_fill_every_second_but_pauses(spark, max_gap):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_power_curve_equals_trying_every_stretch(spark):
+    rng, rows = random.Random(12), []
+    for activity in range(1, 9):
+        at = 0
+        for n in range(120):
+            at += rng.choice([1, 1, 1, 2, 3, 15 if n % 40 == 0 else 1])
+            rows.append({"athlete_id": activity % 2, "activity_id": activity, "record_number": n, "timestamp": second(at + 0.25),
+                         "power": rng.choice([None, 0, 200, 210] if rng.random() < 0.2 else [150, 200, 250])})
+    samples = table(spark, "sample_store", rows)
+    sports = {a: None if a == 8 else "cycling" if a % 4 else "Cycling" for a in range(1, 9)}
+    activities = table(spark, "activity_store", [{"athlete_id": a % 2, "activity_id": a, "sport": s} for a, s in sports.items()])
+    powers = defaultdict(dict)
+    for r in efforts.second_by_second_samples(samples).collect():
+        powers[r["athlete_id"], r["activity_id"]][r["second"]] = r["power"]
+    best = {}
+    for (athlete, activity), by_second in powers.items():
+        for start in by_second if sports[activity] else ():
+            for d in (1, 5, 20):
+                stretch = [by_second.get(start + dt.timedelta(seconds=i)) for i in range(d)]
+                if None not in stretch:
+                    key, found = (athlete, sports[activity], d), (-sum(stretch) / d, activity, start)
+                    best[key] = min(best.get(key, found), found)
+    got = {tuple(r)[:3]: (-r["avg_power"], r["activity_id"], r["started_at"]) for r in efforts.power_curve(activities, samples, (1, 5, 20, 5000)).collect()}
+    assert got == best and len(best) > 6
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_spikes_equal_a_plain_version(spark, data_root, folder, tmp_path):
     tables = os.path.join(data_root, folder)
