@@ -11,6 +11,7 @@ its source.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,11 @@ KMER = 5
 RUN = 8
 LONG = 50  # words in a long seed
 LONG_RUN = 12  # of so many places in a row one begins a long seed, so equal passages of 61 words share one
+DENSE = 7  # with a match in so few words on average, some nine in ten words are equal
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
 REACH = 48  # words from one match of a chain to the next, on either side
 MARGIN = 64  # words looked at beyond each end of a chain
-LONG_FACTORS = np.random.default_rng(7).integers(1, 2**63, LONG, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LONG_FACTORS = np.random.default_rng(7).integers(1, 2**63, LONG // KMER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 GRID = 32  # slices of text start and end at multiples, so that copies of a passage ask for the same slice
 
 
@@ -53,7 +55,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(words) < LONG:
         return places, short
     begins = sampled(hashes[:len(words) - LONG + 1], LONG_RUN)
-    long = mixed((words[begins[:, None] + np.arange(LONG)] * LONG_FACTORS).sum(axis=1, dtype=np.uint64)) | np.uint64(1)
+    long = mixed((hashes[begins[:, None] + np.arange(0, LONG, KMER)] * LONG_FACTORS).sum(axis=1, dtype=np.uint64)) | np.uint64(1)
     return np.concatenate([places, begins]), np.concatenate([short, long])
 
 
@@ -90,6 +92,21 @@ def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[list[int], list[in
     return out
 
 
+def telling_chains(found: list[tuple[int, list[int], list[int]]], min_words: int) -> list[tuple[int, list[int], list[int]]]:
+    """The chains of a text without those inside a longer one that is dense with matches there.
+
+    A chain is its source's id and both places of its matches. Near copies share
+    a passage with many documents; one of those is enough.
+    """
+    kept: list[tuple[int, list[int], list[int]]] = []
+    for chain in sorted(found, key=lambda c: (-len(c[1]), c[0], c[1])):
+        first, last = chain[1][0], chain[1][-1]
+        if not any(own[0] <= first and last <= own[-1] and own[-1] + KMER - own[0] >= min_words
+                   and (bisect_right(own, last) - bisect_left(own, first)) * DENSE >= last + KMER - first for _, own, _ in kept):
+            kept.append(chain)
+    return kept
+
+
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, its table's rows kept as the bits of one number."""
     where: dict[int, int] = {}
@@ -215,9 +232,9 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
             source, own, place = (np.asarray(matches.values.field(k)) for k in range(3))
             for doc, low, high in zip(batch.column("doc").to_pylist(), ends[:-1], ends[1:]):
                 cuts = np.flatnonzero(np.diff(source[low:high])) + 1 + low
-                for a, b in zip([low, *cuts], [*cuts, high]):
-                    if b - a > 1:
-                        out += [(doc, int(source[a]), *places) for places in chains(own[a:b], place[a:b])]
+                found = [(int(source[a]), *places) for a, b in zip([low, *cuts], [*cuts, high]) if b - a > 1
+                         for places in chains(own[a:b], place[a:b])]
+                out += [(doc, *chain) for chain in telling_chains(found, min_words)]
             types = {"doc": pa.int64(), "source": pa.int64(), "places": pa.list_(pa.int32()), "source_places": pa.list_(pa.int32())}
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types.values())], [*types])
 

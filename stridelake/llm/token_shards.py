@@ -23,7 +23,7 @@ from stridelake.llm.text_pieces import regular_pieces, text_groups
 from stridelake.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 2_000_000
-MAX_CACHED_PIECES = 1_000_000  # with the next value, bounds a worker's memory
+MAX_CACHED_PIECES = 400_000  # with the next value, bounds a worker's memory
 LONGEST_CACHED = 100
 ASKED_TOGETHER = 200  # pieces; the library is slower on longer texts and needs far more memory
 SHARD_COLUMNS = ("part int, number int, first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
