@@ -26,7 +26,7 @@ from stridelake.llm.near_dedup import mixed, word_hashes
 KMER = 5
 RUN = 8
 LONG = 50  # words in a long seed
-LONG_RUN = 12  # of so many places in a row one begins a long seed, so equal passages of 61 words share one
+LONG_RUN = 24  # of so many places in a row one begins a long seed, so equal passages of 73 words share one
 DENSE = 7  # with a match in so few words on average, some nine in ten words are equal
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
 REACH = 48  # words from one match of a chain to the next, on either side
@@ -41,22 +41,26 @@ def sampled(hashes: np.ndarray, run: int) -> np.ndarray:
     return np.unique(np.arange(len(runs)) + runs.shape[1] - 1 - np.argmin(runs[:, ::-1], axis=1))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of sampled k-mers and of sampled long runs. Hashes of long ones are odd, others even."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of sampled k-mers and of sampled long runs.
+
+    Third, how far on in a long run its last sampled k-mer begins; 0 for a k-mer itself.
+    """
     n = len(words) - KMER + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     hashes = words[:n]
     for k in range(1, KMER):
         hashes = mixed(hashes) + words[k:k + n]
     hashes = mixed(hashes)
     places = sampled(hashes, RUN)
-    short = hashes[places] & ~np.uint64(1)
+    short, none = hashes[places], np.zeros(len(places), np.int64)
     if len(words) < LONG:
-        return places, short
+        return places, short, none
     begins = sampled(hashes[:len(words) - LONG + 1], LONG_RUN)
-    long = mixed((hashes[begins[:, None] + np.arange(0, LONG, KMER)] * LONG_FACTORS).sum(axis=1, dtype=np.uint64)) | np.uint64(1)
-    return np.concatenate([places, begins]), np.concatenate([short, long])
+    long = mixed((hashes[begins[:, None] + np.arange(0, LONG, KMER)] * LONG_FACTORS).sum(axis=1, dtype=np.uint64))
+    last = places[np.searchsorted(places, begins + LONG - KMER, "right") - 1]
+    return np.concatenate([places, begins]), np.concatenate([short, long]), np.concatenate([none, last - begins])
 
 
 def chains(own: np.ndarray, source: np.ndarray) -> list[tuple[list[int], list[int]]]:
@@ -205,7 +209,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
         for batch in batches:
             batch = batch.sort_values("doc_id")
             found = [seeds(word_hashes(text)) for text in batch["text"]]
-            places, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+            places, hashes, ends = (np.concatenate([f[k] for f in found]) for k in range(3))
             docs = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
             distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
             again = docs[first][inverse] == docs
@@ -216,12 +220,12 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
             more = np.full(len(first), None, object)
             for seed, own in zip(repeated, np.split(places[again], starts[1:])):
                 more[seed] = own
-            yield pd.DataFrame({"seed": distinct.view(np.int64), "doc": docs[first], "place": places[first], "more": more,
+            yield pd.DataFrame({"seed": distinct.view(np.int64), "doc": docs[first], "place": places[first], "end": ends[first], "more": more,
                                 "source": pd.array([None] * len(first), "Int64"), "source_place": pd.array([None] * len(first), "Int64")})
             source, source_place = docs[first][inverse], places[first][inverse]
             other = source != docs
-            salted = mixed(docs[other].view(np.uint64)) & ~np.uint64(1) | hashes[other] & np.uint64(1)
-            yield pd.DataFrame({"seed": salted.view(np.int64), "doc": docs[other], "place": places[other], "more": None,
+            yield pd.DataFrame({"seed": mixed(docs[other].view(np.uint64)).view(np.int64), "doc": docs[other], "place": places[other],
+                                "end": ends[other], "more": None,
                                 "source": pd.array(source[other], "Int64"), "source_place": pd.array(source_place[other], "Int64")})
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,14 +253,14 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_common: flo
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "common"])
 
     rows = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    met = rows.mapInPandas(index, "seed long, doc long, place long, more array<long>, source long, source_place long")
+    met = rows.mapInPandas(index, "seed long, doc long, place long, end long, more array<long>, source long, source_place long")
     # Each seed now has few rows, however common it is. They meet at the first document that has it.
     order = Window.partitionBy("seed").orderBy(F.col("source").isNotNull(), "doc", "place").rowsBetween(Window.unboundedPreceding, 0)
     first = met.withColumns({"first": F.first("doc").over(order), "first_place": F.first("place").over(order)})
     inside = F.col("source").isNotNull()
     places = F.concat(F.array("place"), F.coalesce("more", F.array().cast("array<long>")))
-    # A long seed matches at both its ends, so that it makes a chain by itself.
-    ends = F.when(F.col("seed") % 2 != 0, F.array(F.lit(0), F.lit(LONG - KMER))).otherwise(F.array(F.lit(0)))
+    # A long seed matches at its first and its last k-mer, so that it makes a chain by itself.
+    ends = F.when(F.col("end") > 0, F.array(F.lit(0), "end")).otherwise(F.array(F.lit(0)))
     matches = first.where(inside | (F.col("doc") != F.col("first"))).withColumn("place", F.explode(places)).withColumn("end", F.explode(ends)).select(
         "doc", F.struct(F.when(inside, F.col("source")).otherwise(F.col("first")).alias("source"), (F.col("place") + F.col("end")).alias("place"),
                         (F.when(inside, F.col("source_place")).otherwise(F.col("first_place")) + F.col("end")).alias("source_place")).alias("match"))

@@ -134,7 +134,7 @@ def test_passages_with_a_changed_part_between_them_are_judged_alone(spark):
 
 @pytest.mark.parametrize("rows_a_batch", [1, 2, 10_000])
 def test_every_long_copy_is_found_though_earlier_documents_hold_parts(spark, rows_a_batch):
-    """All words in runs of 61 that an earlier document has too lie in reported passages, as a search over all pairs says."""
+    """All words in runs of 73 that an earlier document has too lie in reported passages, as a search over all pairs says."""
     rng = random.Random(21)
     passages = [prose(rng, 85) for _ in range(4)]
     texts = []
@@ -152,10 +152,10 @@ def test_every_long_copy_is_found_though_earlier_documents_hold_parts(spark, row
     reported = {(r["doc_id"], w) for r in found for w in range(r["start_word"], r["end_word"])}
     earlier, expected = set(), set()
     for doc, words in enumerate(texts):
-        runs = [tuple(words[i:i + 61]) for i in range(len(words) - 60)]
-        expected |= {(doc, i + k) for i, run in enumerate(runs) if run in earlier for k in range(61)}
+        runs = [tuple(words[i:i + 73]) for i in range(len(words) - 72)]
+        expected |= {(doc, i + k) for i, run in enumerate(runs) if run in earlier for k in range(73)}
         earlier.update(runs)
-    assert len(expected) > 1500 and not expected - reported
+    assert len(expected) > 1000 and not expected - reported
     assert all(r["source_id"] < r["doc_id"] and r["common"] >= 0.8 for r in found)
 
 
