@@ -27,7 +27,7 @@ KMER = 5
 RUN = 8
 LONG = 50  # words in a long seed
 LONG_RUN = 24  # of so many places in a row one begins a long seed, so equal passages of 73 words share one
-DENSE = 7  # with a match in so few words on average, some nine in ten words are equal
+DENSE = 10  # with a match in so few words on average, some 85 in 100 words are equal
 GAP_COST = 0.01  # for each word skipped on either side; a match gains 1
 REACH = 48  # words from one match of a chain to the next, on either side
 MARGIN = 64  # words looked at beyond each end of a chain
