@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import activity_files as af
-from stridelake.operators import (distribution, efforts, forecast, laps, load, overlaps, personal, phases, quality,
-                                  recovery, reports, speed_summaries, spikes, store, upkeep, volume)
+from stridelake.operators import (completion, distribution, efforts, erasure, forecast, laps, load, overlaps, personal, phases, quality,
+                                  recovery, reports, speed_summaries, spikes, sports, store, upkeep, volume)
 from stridelake.plans.dashboard import dashboard_refresh as refresh
 from stridelake.session import scratch_path
 from stridelake.sources import sleep as sl
@@ -489,3 +489,20 @@ def speed_percentiles(spark, tables_dir, as_of=reports.DEFAULT_AS_OF, summaries_
 def training_phases(spark, tables_dir, min_weeks=3):
     """Phases of steady weekly load per athlete, with start, end and mean."""
     return phases.training_phases(weekly_load(spark, tables_dir), min_weeks)
+
+
+# Care of the store
+
+def activity_sports(spark, tables_dir):
+    """The sport of every activity as its samples suggest, next to the stored one."""
+    return sports.activity_sports(_t(spark, tables_dir, "activity_store"), _t(spark, tables_dir, "sample_store"))
+
+
+def complete_stored_activities(spark, tables_dir, store_root=None):
+    """Fill in stored activities that lack sport, start or measures; returns those that gained a value."""
+    return completion.complete_stored_activities(spark, _store(spark, tables_dir, store_root))
+
+
+def erase_athletes(spark, tables_dir, athlete_ids=erasure.CLOSED_ACCOUNTS, store_root=None, remaining_dir=None):
+    """Write all tables to a new folder without these athletes; returns the rows erased and kept per table."""
+    return erasure.erase_athletes(spark, tables_dir, athlete_ids, remaining_dir or scratch_path(spark, "remaining"), store_root)

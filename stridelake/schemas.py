@@ -123,6 +123,10 @@ INGEST_LOG = _struct(
     ("status", StringType()), ("reason", StringType()), ("run_at", TimestampNTZType()),
 )
 
+# Values found later for activities that were stored without them.
+ACTIVITY_COMPLETIONS = StructType([f for f in ACTIVITY_COLUMNS.fields if f.name in (
+    "athlete_id", "activity_id", "sport", "start_time_gmt", "distance_m", "total_elapsed_time_s", "total_timer_time_s", "avg_hr", "max_hr")])
+
 TABLES = {
     "athletes": ATHLETES,
     "fit_files": FIT_FILES,
@@ -134,5 +138,6 @@ TABLES = {
     "lap_store": LAP_STORE,
     "quarantine": QUARANTINE,
     "ingest_log": INGEST_LOG,
+    "activity_completions": ACTIVITY_COMPLETIONS,
 }
 

@@ -41,6 +41,7 @@ SORT_KEYS = {
 # is the activity id (yyyyMMddHHmmss) divided by 10^8.
 MONTH_PARTITIONED = ("activity_store", "sample_store", "lap_store")
 MONTH = "activity_month"
+COMPLETED = [f.name for f in schemas.ACTIVITY_COMPLETIONS.fields if f.name not in ("athlete_id", "activity_id")]
 
 
 def activity_month(activity_id):
@@ -57,7 +58,8 @@ class TrainingStore:
     appends, so a table only ever grows; the activities table is written
     last by an ingest and acts as its commit mark. Activities, samples and
     laps are appended in folders by start month (``activity_month``), so a
-    filter on that column prunes whole folders.
+    filter on that column prunes whole folders. Activities are read with the
+    values that ``activity_completions`` adds where they have none.
     """
 
     root: str
@@ -84,7 +86,16 @@ class TrainingStore:
                 part = part.withColumn(MONTH, activity_month(F.col("activity_id")))
             part = part.select(*columns, *([MONTH] if keep_month else []))
             out = part if out is None else out.unionByName(part)
-        return out
+        return self._completed(spark, out) if name == "activity_store" else out
+
+    def _completed(self, spark: SparkSession, activities: DataFrame) -> DataFrame:
+        if not any(path_exists(spark, path) for path in (os.path.join(self.root, "activity_completions"),
+                                                         os.path.join(self.seed_dir or self.root, "activity_completions.parquet"))):
+            return activities
+        # A value is found once, so each column has at most one per activity.
+        found = self.read(spark, "activity_completions").groupBy("athlete_id", "activity_id").agg(*[F.max(c).alias(f"_{c}") for c in COMPLETED])
+        return activities.join(found, ["athlete_id", "activity_id"], "left").select(
+            *[F.coalesce(c, f"_{c}").alias(c) if c in COMPLETED else c for c in activities.columns])
 
     STORE_TABLES = ("activity_store", "sample_store", "lap_store", "sleep_store", "quarantine", "ingest_log")
 
