@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from stridelake import jobs
+from stridelake.operators import spikes
 
 ANALYTIC = ["daily_stress", "time_in_zones", "weekly_zone_volume", "activity_detail", "period_kpis_all_presets",
             "personal_time_in_zones", "activity_hr_percentiles", "validate_activity_files", "parse_sleep_files",
@@ -49,6 +50,12 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
     assert "partial_sum" in plan
 
 
+def test_medians_are_sorted_only_for_samples_that_may_be_spikes(spark, sf001):
+    tables = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("activity_store", "sample_store"))
+    plan = spikes.spike_samples(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.rindex("array_sort(") < plan.index("Generate explode(") < plan.index("Window [")
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(jobs.latest_activity_load(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
