@@ -30,6 +30,8 @@ PLACES = CHUNKS * WIDTH
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Shingles that one task compares at once; larger clusters are dealt over several tasks.
 TASK_SHINGLES = 4_000_000
+#: Documents that a worker signs or indexes together. Each has over a hundred keys, so a whole batch would take much memory.
+PART_ROWS = 1000
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,6 +125,31 @@ def component_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -
         open_ &= ~new
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, at most ``PART_ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), PART_ROWS):
+            yield batch.iloc[start:start + PART_ROWS]
+
+
+def key_meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From ``node`` and ``signature``: a row (key, node, null) for the least node that some rows have under each key.
+
+    The other nodes of these rows under the key are linked to it here, as rows
+    with both ends, so a key shared by very many documents stays small.
+    """
+    for batch in in_parts(batches):
+        order = np.argsort(batch["node"].to_numpy(np.int64))
+        nodes, by_node = batch["node"].to_numpy(np.int64)[order], batch["signature"].to_numpy()[order]
+        keys = chunk_keys(np.frombuffer(b"".join(by_node), np.uint16).reshape(-1, PLACES)).ravel()
+        owners = np.repeat(nodes, PLACES)
+        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        least = owners[first]
+        yield pd.DataFrame({"key": distinct.view(np.int64), "a": least, "b": pd.array([None] * len(least), "Int64")})
+        met = np.unique(np.stack([least[inverse], owners])[:, least[inverse] != owners], axis=1)
+        yield pd.DataFrame({"key": met[1], "a": met[0], "b": pd.array(met[1], "Int64")})
+
+
 def _joined_labels(groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """``node`` and ``component`` within each (``cluster``, ``tile``) of rows with ``node``, ``label`` and ``text``."""
     def join(rows: pd.DataFrame) -> pd.DataFrame:
@@ -146,37 +173,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     columns are ignored.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(text, shingle_words) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [*map(len, sets)],
                 "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "signature": [signature(s).tobytes() if len(s) else None for s in sets]})
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row (key, node, null) for the least node that a batch has under each key.
-
-        The batch's other nodes under the key are linked to it here, as rows
-        with both ends, so a key shared by very many documents stays small.
-        """
-        for batch in batches:
-            nodes = np.sort(batch["node"].to_numpy(np.int64))
-            by_node = batch["signature"].to_numpy()[np.argsort(batch["node"].to_numpy(np.int64))]
-            keys = chunk_keys(np.frombuffer(b"".join(by_node), np.uint16).reshape(-1, PLACES)).ravel()
-            owners = np.repeat(nodes, PLACES)
-            distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-            least = owners[first]
-            yield pd.DataFrame({"key": distinct.view(np.int64), "a": least, "b": pd.array([None] * len(least), "Int64")})
-            met = np.unique(np.stack([least[inverse], owners])[:, least[inverse] != owners], axis=1)
-            yield pd.DataFrame({"key": met[1], "a": met[0], "b": pd.array(met[1], "Int64")})
-
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(rows.mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, signature binary"), "signatures")
 
     # Equal sets are one node from here on, named by the smallest doc_id.
     nodes = materialize(signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "nodes")
-    met = nodes.select("node", "signature").mapInPandas(index, "key long, a long, b long")
+    met = nodes.select("node", "signature").mapInPandas(key_meetings, "key long, a long, b long")
     least = F.min(F.when(F.col("b").isNull(), F.col("a"))).over(Window.partitionBy("key"))
     meetings = met.withColumn("least", least).where("b is not null or a != least").select(
         F.when(F.col("b").isNull(), F.col("least")).otherwise(F.col("b")).alias("b"), "a")

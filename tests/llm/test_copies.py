@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in rows) == [(0, 0, True), (5, 5, True), (5, 5, True), (9, 5, False)]
 
 
+def test_memory_to_index_signatures_does_not_grow_with_the_batch():
+    signatures = np.random.default_rng(1).integers(0, 1 << 16, (10_000, near_dedup.PLACES), np.uint16)
+    batch = pd.DataFrame({"node": range(10_000), "signature": [s.tobytes() for s in signatures]})
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in near_dedup.key_meetings(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows >= 10_000 * near_dedup.PLACES and peak < 40_000_000
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
