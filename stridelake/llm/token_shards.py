@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,19 +20,48 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stridelake.llm.corpus import BROADCAST_VALUES
-from stridelake.llm.text_pieces import regular_pieces, text_groups
+from stridelake.llm.text_pieces import regular_pieces
 from stridelake.llm.wavelet import WaveletMatrix
 from stridelake.llm.word_pieces import byte_characters
 
 SHARD_TOKENS = 2_000_000
 MAX_CACHED_PIECES = 400_000  # with the next value, bounds a worker's memory
 LONGEST_CACHED = 100
-ASKED_TOGETHER = 200  # pieces; the library is slower on longer texts and needs far more memory
 SENTENCE_MARKS = (".", ",", ";", ":", "!", "?")
 SHARD_COLUMNS = ("part int, number int, first_doc long, n_documents long, n_tokens long, doc_ids binary, lengths binary, "
                  "planes array<binary>, ranks array<binary>")
 
 
+class PieceIds(dict[str, bytes]):
+    """The ids of regular pieces; the tokenizers library is asked for a piece when it is first looked up.
+
+    A word of letters, with the space before it, is one word to the tokenizer
+    too, so it goes straight to the model. So does the word before a sentence
+    mark. The whole tokenizer splits and encodes all others.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        self.spelling = {byte: character for character, byte in byte_characters().items()}
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.removeprefix(" ").isalpha():
+            spelled = piece.encode().decode("latin-1").translate(self.spelling)
+            ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        elif piece[-1:] in SENTENCE_MARKS and piece[:-1].removeprefix(" ").isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = self.ask(piece)
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = ids
+        return ids
+
+    def ask(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
 class LibraryEncoder:
     """Encodes with the tokenizers library, asking it once for each distinct piece of text."""
 
@@ -39,58 +69,18 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Tokenizer(self.tokenizer.model)  # takes single words, spelled in the characters that stand for bytes
-        self.characters = np.zeros(256, np.uint16)
-        for character, byte in byte_characters().items():
-            self.characters[byte] = ord(character)
-        self.line_break = chr(self.characters[ord("\n")])
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _ask(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode new regular pieces: words of letters without splitting them again, the rest as the lines of short texts."""
-        line_break = self._ask("\n")[0]
-        self.known |= {piece: self._ask(piece).tobytes() for piece in ("", " ", "\n", *SENTENCE_MARKS)}
-        marked, words, others = [], set(), []
-        for piece in pieces:
-            word = piece[:-1] if piece[-1:] in SENTENCE_MARKS else piece
-            if word.removeprefix(" ").isalpha():
-                words.add(word)
-                if word is not piece:
-                    marked.append(piece)
-            elif piece not in self.known:
-                others.append(piece)
-        for some in itertools.batched(words.difference(self.known), ASKED_TOGETHER):
-            spelled = self.characters[np.frombuffer("\n".join(some).encode(), np.uint8)].tobytes().decode("utf-16-le")
-            separated = [part for word in spelled.split(self.line_break) for part in (word, self.line_break)]
-            self._keep(some, self.words.encode_batch_fast([separated], is_pretokenized=True, add_special_tokens=False)[0].ids, line_break)
-        for some in itertools.batched(others, ASKED_TOGETHER):
-            self._keep(some, self._ask("\n".join([*some, ""])), line_break)
-        self.known.update((piece, self.known[piece[:-1]] + self.known[piece[-1]]) for piece in marked)
-
-    def _keep(self, pieces: Sequence[str], ids: Sequence[int], line_break: int) -> None:
-        """Store the ids of ``pieces``, each closed by a line break, which always is a token of its own."""
-        ids = np.asarray(ids, np.uint32)
-        ends = (np.flatnonzero(ids == line_break) * 4).tolist()
-        ids = ids.tobytes()
-        self.known.update((piece, ids[begin:end]) for piece, begin, end in zip(pieces, [0, *(end + 4 for end in ends)], ends))
+        self.known = PieceIds(self.tokenizer)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for group in text_groups(texts):
+        for text in texts:
             # Special tokens take their text out before it is split, so texts that spell one are left whole.
-            cut = [None if any(map(text.__contains__, self.special)) else regular_pieces(text) for text in group]
+            pieces = None if any(map(text.__contains__, self.special)) else regular_pieces(text)
+            ids = self.known.ask(text) if pieces is None else b"".join(map(self.known.__getitem__, pieces))
+            yield np.frombuffer(ids, np.uint32)
             if len(self.known) > MAX_CACHED_PIECES:  # frequent pieces mostly are among the first ones met
-                self.known = dict(itertools.islice(self.known.items(), MAX_CACHED_PIECES // 2))
-            new = set(itertools.filterfalse(self.known.__contains__, itertools.chain.from_iterable(filter(None, cut))))
-            self._learn(new)
-            for text, pieces in zip(group, cut):
-                yield self._ask(text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
-            for piece in new:
-                if len(piece) > LONGEST_CACHED:
+                for piece in list(itertools.islice(self.known, MAX_CACHED_PIECES // 2, None)):
                     del self.known[piece]
 
 

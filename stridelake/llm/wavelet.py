@@ -7,6 +7,11 @@ import numpy as np
 BLOCK = 64  # bytes between two stored ranks
 
 
+def split_places(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the zeros and of the ones. On random bits, moving values by place is much faster than by mask."""
+    return np.flatnonzero(~ones), np.flatnonzero(ones)
+
+
 class WaveletMatrix:
     """Plane ``k`` holds one bit of every value, highest bit first.
 
@@ -27,13 +32,13 @@ class WaveletMatrix:
         if values.max(initial=0) < 1 << 16:
             values = values.astype(np.uint16)
         for bit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
-            ones = (values >> bit & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << bit)) != 0
             plane = np.packbits(ones)
             starts = np.arange(0, len(plane), BLOCK)
             held = np.add.reduceat(np.bitwise_count(plane), starts, dtype=np.uint32) if len(plane) else starts
             planes.append(plane.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(held)]).astype(np.uint32).tobytes())
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values.take(places) for places in split_places(ones)])
         return cls(len(values), planes, ranks)
 
     def _ones(self, k: int, end: int) -> int:
@@ -95,9 +100,9 @@ class WaveletMatrix:
         """The whole sequence, put back in order plane by plane from the last."""
         out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[k], count=self.length).astype(bool)
-            above = np.empty_like(out)
-            above[~ones] = out[:self.zeros[k]]
-            above[ones] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
+            ones = np.unpackbits(self.planes[k], count=self.length).view(bool)
+            above, (low, high) = np.empty_like(out), split_places(ones)
+            above[low] = out[:self.zeros[k]]
+            above[high] = out[self.zeros[k]:] | out.dtype.type(1 << (len(self.planes) - 1 - k))
             out = above
         return out.astype(np.uint32)

@@ -120,6 +120,36 @@ def test_shards_give_every_document_back_in_order(spark, documents):
     assert token_shards.read_documents(spark, path + "-empty").count() == 0
 
 
+def test_new_words_go_straight_to_the_model(monkeypatch):
+    class Counting:
+        """The library's tokenizer, with a count of the texts that pass through all its steps."""
+
+        texts = 0
+
+        def __init__(self, model):
+            self.inner = Tokenizer(model)
+
+        @classmethod
+        def from_file(cls, path):
+            out = cls.__new__(cls)
+            out.inner = Tokenizer.from_file(path)
+            return out
+
+        def encode_batch_fast(self, texts, **options):
+            Counting.texts += len(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+    monkeypatch.setattr(token_shards, "Tokenizer", Counting)
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeiourstlnéß漢", k=rng.randrange(1, 12))) + rng.choice(["", "", ".", ","]) for _ in range(3000)]
+    text = " ".join(words)
+    ids = next(token_shards.LibraryEncoder(vocabulary(BYTE_LEVEL)).encode([text]))
+    assert ids.tolist() == library_ids(text) and Counting.texts <= 2  # the two marks
+
+
 def test_word_statistics_equal_a_plain_count():
     rng = random.Random(9)
     for _ in range(200):
